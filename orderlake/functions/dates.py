@@ -6,28 +6,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally followed by ' HH:mm:ss' or 'THH:mm:ss' and a fraction,
-# with surrounding whitespace allowed. Anything else is not a date.
-_DATE_TEXT = r"^\s*(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?))?\s*$"
+# with surrounding whitespace allowed; group 1 is the date text without it.
+_DATE_TEXT = r"^\s*(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?)\s*$"
 
 
 def parse_text_timestamp(text: Column) -> Column:
     """Parse export date text as a UTC instant; malformed or impossible dates give null.
 
-    The shape is checked first, so lenient forms such as ``2022-1-5`` or a zone
-    suffix are rejected; the cast then rejects impossible calendar dates such as
-    ``2022-02-30``. Appending ``Z`` makes the result independent of the session
-    time zone.
+    Surrounding whitespace is trimmed. The shape is checked first, so lenient
+    forms such as ``2022-1-5`` or a zone suffix are rejected (they extract as
+    '', which no cast accepts); the cast then rejects impossible calendar
+    dates such as ``2022-02-30``. Appending ``Z`` makes the result independent
+    of the session time zone. The text is matched once.
     """
-    day = F.regexp_extract(text, _DATE_TEXT, 1)
-    clock = F.regexp_extract(text, _DATE_TEXT, 2)
-    iso = F.concat(day, F.lit(" "), F.when(clock == "", F.lit("00:00:00")).otherwise(clock), F.lit("Z"))
-    return F.when(day != "", iso.try_cast("timestamp"))
+    m = F.regexp_extract(text, _DATE_TEXT, 1)
+    return F.concat(m, F.when(F.length(m) == 10, F.lit(" 00:00:00")).otherwise(F.lit("")), F.lit("Z")) \
+        .try_cast("timestamp")
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since the epoch (fractions dropped toward minus infinity)."""
-    micros = F.unix_micros(ts)
-    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
+    """Whole seconds since the epoch, rounded toward minus infinity."""
+    return F.unix_seconds(ts)
 
 
 def utc_date(ts: Column) -> Column:

@@ -105,19 +105,28 @@ def distinct_states(mart: DataFrame) -> DataFrame:
 
 
 def delay_histogram(mart: DataFrame, bins: int = 40) -> DataFrame:
-    """Counts of delay_days in ``bins`` equal-width bins from min to max, empty bins included."""
+    """Counts of delay_days in ``bins`` equal-width bins from min to max, empty bins included.
+
+    The mart is scanned once and reduced to one row per distinct delay value
+    (a map-side combined aggregate; delays have two decimals, so the distinct
+    values are bounded by the delay range, not by the row count). Bounds,
+    bins and the positive mean are computed from that reduced frame.
+    """
     spark = mart.sparkSession
-    values = mart.select(F.col("delay_days").alias("v")).where(F.col("v").isNotNull())
+    v = F.col("delay_days")
+    values = (mart.where(v.isNotNull())
+              .groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("vsum")))
     stats = values.agg(
-        F.min("v").alias("lo"), F.max("v").alias("hi"), F.count("v").alias("n"),
-        F.coalesce(F.avg(F.when(F.col("v") > 0, F.col("v"))), F.lit(0.0)).alias("mean_pos"),
+        F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("n"),
+        F.coalesce(F.sum(F.when(F.col("v") > 0, F.col("vsum"))) / F.sum(F.when(F.col("v") > 0, F.col("n"))),
+                   F.lit(0.0)).alias("mean_pos"),
     )
     s = stats.select(F.struct("lo", "hi", "n", "mean_pos")).scalar()
     lo, hi = s["lo"], s["hi"]
     w = (hi - lo) / F.lit(float(bins))
     bin_of = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.floor((F.col("v") - lo) / w).cast("int") + 1, F.lit(bins)))
-    counts = values.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("orders"))
+    counts = values.select(bin_of.alias("bin"), "n").groupBy("bin").agg(F.sum("n").alias("orders"))
     all_bins = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
                 .where((s["n"] > 0) & ((hi != lo) | (F.col("bin") == 1))))
     return (all_bins.join(counts, "bin", "left")

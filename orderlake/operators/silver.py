@@ -48,11 +48,13 @@ SILVER_REVIEW_COLUMNS = (
 
 
 def hundredths_of(delta_seconds: Column, unit_seconds: int) -> Column:
-    """round(delta / unit, 2) as an exact count of hundredths, halves away from zero."""
-    x = F.abs(delta_seconds) * F.lit(200) + F.lit(unit_seconds)
-    y = F.lit(2 * unit_seconds)
-    q = ((x - F.pmod(x, y)) / y).cast("long")
-    return F.when(delta_seconds < 0, -q).otherwise(q)
+    """round(delta / unit, 2) as an exact count of hundredths, halves away from zero.
+
+    floor((|d| * 200 + u) / 2u) is exact in double arithmetic for any realistic
+    duration: the quotient's distance to the next integer is at least 1/2u.
+    """
+    q = F.floor((F.abs(delta_seconds) * F.lit(200) + F.lit(unit_seconds)) / F.lit(2.0 * unit_seconds))
+    return (F.signum(delta_seconds) * q).cast("long")
 
 
 def with_order_durations(orders: DataFrame) -> DataFrame:
@@ -60,20 +62,24 @@ def with_order_durations(orders: DataFrame) -> DataFrame:
 
     Durations use whole epoch seconds and are rounded to 2 decimals; the delay is
     the difference of the rounded values, and only afterwards is a negative
-    delivery time clamped to 0.
+    delivery time clamped to 0. The rounded values are staged as named columns
+    so each is computed once per row.
     """
     purchase = epoch_seconds(F.col("order_purchase_timestamp"))
-    delivered_c = hundredths_of(epoch_seconds(F.col("order_delivered_customer_date")) - purchase, 86_400)
-    estimated_c = hundredths_of(epoch_seconds(F.col("order_estimated_delivery_date")) - purchase, 86_400)
-    approval_c = hundredths_of(epoch_seconds(F.col("order_approved_at")) - purchase, 3_600)
+    staged = orders.withColumns({
+        "_delivered_c": hundredths_of(epoch_seconds(F.col("order_delivered_customer_date")) - purchase, 86_400),
+        "_estimated_c": hundredths_of(epoch_seconds(F.col("order_estimated_delivery_date")) - purchase, 86_400),
+        "_approval_c": hundredths_of(epoch_seconds(F.col("order_approved_at")) - purchase, 3_600),
+    })
+    delivered_c, estimated_c = F.col("_delivered_c"), F.col("_estimated_c")
     delay_c = delivered_c - estimated_c
-    return orders.withColumns({
+    return staged.withColumns({
         "delivery_days": F.when(delivered_c < 0, F.lit(0.0)).otherwise(delivered_c / F.lit(100.0)),
         "estimated_days": estimated_c / F.lit(100.0),
         "delay_days": delay_c / F.lit(100.0),
         "is_late": delay_c > 0,
-        "approval_hours": approval_c / F.lit(100.0),
-    })
+        "approval_hours": F.col("_approval_c") / F.lit(100.0),
+    }).drop("_delivered_c", "_estimated_c", "_approval_c")
 
 
 def parse_order_dates(orders: DataFrame) -> DataFrame:
