@@ -89,9 +89,9 @@ def feed_ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def dead_letter_capture(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store every dead-letter or undecodable message of the feed in the dead-letter table."""
     lake = lake_dir or new_run_dir(spark, "dead_letter_capture")
-    q = stream_lake._sink(topics.dead_letters(_log_stream(spark, source_dir)), lake, "dead_letter", "dead_letters",
+    q = stream_lake.start_sink(topics.dead_letters(_log_stream(spark, source_dir)), lake, "dead_letter", "dead_letters",
                           "dead_letters", None)
-    stream_lake._finish([q])
+    stream_lake.await_completion([q])
     return read_table(spark, lake, "dead_letter", "dead_letters", topics.DEAD_LETTER_SCHEMA)
 
 
@@ -99,7 +99,7 @@ def bronze_report(spark: SparkSession, source_dir: str, lake_dir: str) -> DataFr
     """Per entity topic: messages in the log, bronze rows and malformed payloads."""
     messages = _log(spark, source_dir).groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
     bronze = reduce(lambda a, b: a.unionByName(b), [
-        stream_lake._bronze_static(spark, lake_dir, t).groupBy(F.lit(topics.ENTITY_TOPICS[t]).alias("topic"))
+        stream_lake.bronze_table(spark, lake_dir, t).groupBy(F.lit(topics.ENTITY_TOPICS[t]).alias("topic"))
         .agg(F.count(F.lit(1)).alias("bronze_rows")) for t in CONTRACTS])
     dead = read_table(spark, lake_dir, "dead_letter", "dead_letters", topics.DEAD_LETTER_SCHEMA)
     malformed = (dead.where(F.col("dead_reason") == "malformed_json").groupBy("topic")
@@ -137,7 +137,7 @@ def gold_summaries(spark: SparkSession, source_dir: str, lake_dir: str | None =
     """Keep the per-state, review, payment-type and category summaries current; returns the per-state one."""
     lake = lake_dir or new_run_dir(spark, "gold_summaries")
     stream_lake.run_pipeline(spark, _log_stream(spark, source_dir), lake, read_translation(spark, source_dir))
-    stream_lake._finish(summaries.start_summaries(spark, lake))
+    stream_lake.await_completion(summaries.start_summaries(spark, lake))
     return spark.read.parquet(summaries.summary_path(lake, "state_summary"))
 
 

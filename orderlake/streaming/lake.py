@@ -42,8 +42,9 @@ def checkpoint_path(lake_dir: str, layer: str, table: str) -> str:
     return f"{lake_dir.rstrip('/')}/_checkpoints/{layer}/{table}"
 
 
-def _sink(df: DataFrame, lake_dir: str, layer: str, table: str, name: str,
-          processing_time: str | None) -> StreamingQuery:
+def start_sink(df: DataFrame, lake_dir: str, layer: str, table: str, name: str,
+               processing_time: str | None) -> StreamingQuery:
+    """Start a checkpointed Parquet append of a streaming frame into lake table layer/table."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", table_path(lake_dir, layer, table))
               .option("checkpointLocation", checkpoint_path(lake_dir, layer, table))
@@ -52,7 +53,7 @@ def _sink(df: DataFrame, lake_dir: str, layer: str, table: str, name: str,
     return writer.start()
 
 
-def _finish(queries: Iterable[StreamingQuery]) -> None:
+def await_completion(queries: Iterable[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
@@ -65,19 +66,19 @@ def _stream_table(spark: SparkSession, lake_dir: str, layer: str, table: str, sc
 
 def start_bronze(messages: DataFrame, lake_dir: str, processing_time: str | None = None) -> list[StreamingQuery]:
     """One query per entity topic into bronze/<table>, and one into dead_letter/dead_letters."""
-    queries = [_sink(topics.bronze_rows(messages, table), lake_dir, "bronze", table, f"bronze_{table}",
+    queries = [start_sink(topics.bronze_rows(messages, table), lake_dir, "bronze", table, f"bronze_{table}",
                      processing_time)
                for table in CONTRACTS]
-    queries.append(_sink(topics.dead_letters(messages), lake_dir, "dead_letter", "dead_letters", "dead_letters",
+    queries.append(start_sink(topics.dead_letters(messages), lake_dir, "dead_letter", "dead_letters", "dead_letters",
                          processing_time))
     return queries
 
 
 def run_bronze(messages: DataFrame, lake_dir: str) -> None:
-    _finish(start_bronze(messages, lake_dir))
+    await_completion(start_bronze(messages, lake_dir))
 
 
-def _bronze_static(spark: SparkSession, lake_dir: str, table: str) -> DataFrame:
+def bronze_table(spark: SparkSession, lake_dir: str, table: str) -> DataFrame:
     df = read_table(spark, lake_dir, "bronze", table, bronze_schema(table))
     return df if df is not None else spark.createDataFrame([], bronze_schema(table))
 
@@ -92,17 +93,17 @@ def start_silver(spark: SparkSession, lake_dir: str, translation: DataFrame,
     def facts(table: str) -> DataFrame:
         return _stream_table(spark, lake_dir, "bronze", table, bronze_schema(table))
 
-    orders = silver.silver_orders(facts("orders"), _bronze_static(spark, lake_dir, "customers"))
-    items = silver.silver_items(facts("items"), _bronze_static(spark, lake_dir, "products"), translation,
-                                _bronze_static(spark, lake_dir, "sellers"))
+    orders = silver.silver_orders(facts("orders"), bronze_table(spark, lake_dir, "customers"))
+    items = silver.silver_items(facts("items"), bronze_table(spark, lake_dir, "products"), translation,
+                                bronze_table(spark, lake_dir, "sellers"))
     payments = silver.silver_payments(facts("payments"))
     reviews = silver.silver_reviews(facts("reviews")).withWatermark("review_creation_date", REVIEW_WATERMARK)
     frames = {"orders": orders, "items": items, "payments": payments, "reviews": reviews}
-    return [_sink(df, lake_dir, "silver", name, f"silver_{name}", processing_time) for name, df in frames.items()]
+    return [start_sink(df, lake_dir, "silver", name, f"silver_{name}", processing_time) for name, df in frames.items()]
 
 
 def run_silver(spark: SparkSession, lake_dir: str, translation: DataFrame) -> None:
-    _finish(start_silver(spark, lake_dir, translation))
+    await_completion(start_silver(spark, lake_dir, translation))
 
 
 def silver_schema(spark: SparkSession, table: str, translation: DataFrame) -> T.StructType:
@@ -133,12 +134,12 @@ def start_gold(spark: SparkSession, lake_dir: str, translation: DataFrame,
     queries = []
     for gold, source in GOLD_TABLES.items():
         stream = _stream_table(spark, lake_dir, "silver", source, silver_schema(spark, source, translation))
-        queries.append(_sink(GOLD_BUILDERS[gold](stream), lake_dir, "gold", gold, f"gold_{gold}", processing_time))
+        queries.append(start_sink(GOLD_BUILDERS[gold](stream), lake_dir, "gold", gold, f"gold_{gold}", processing_time))
     return queries
 
 
 def run_gold(spark: SparkSession, lake_dir: str, translation: DataFrame) -> None:
-    _finish(start_gold(spark, lake_dir, translation))
+    await_completion(start_gold(spark, lake_dir, translation))
 
 
 def run_pipeline(spark: SparkSession, messages: DataFrame, lake_dir: str, translation: DataFrame) -> None:
