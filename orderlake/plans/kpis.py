@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import bands
-from orderlake.operators import category_kpis, delivery_kpis, payment_kpis, review_kpis
+from orderlake.operators import category_kpis, customers, delivery_kpis, payment_kpis, review_kpis
 from orderlake.operators.delivery_kpis import date_range, state_filter
 from orderlake.plans.layers import (
     category_mart_frame,
@@ -18,6 +18,7 @@ from orderlake.plans.layers import (
     payment_mart_frame,
     review_mart_frame,
 )
+from orderlake.sources.exports import read_export
 
 
 def _delivery(spark, source_dir, date_start=None, date_end=None, state=None) -> DataFrame:
@@ -185,3 +186,11 @@ def kpi_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = [F.struct(F.lit(name).alias("metric"), value.cast("double").alias("value"), level(value).alias("level"))
             for name, value, level in metrics]
     return spark.range(1).select(F.inline(F.array(*rows)))
+
+
+# Customers
+
+def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons (customer_unique_id) with orders, how many bought more than once, and orders per person."""
+    return customers.repeat_customers(read_export(spark, source_dir, "orders"),
+                                      read_export(spark, source_dir, "customers"))

@@ -393,3 +393,13 @@ SELECT line_no, table_name, json_extract_string(e, '$.check') AS "check", json_e
        TRY_CAST(json_extract(e, '$.affected_rows') AS BIGINT) AS affected_rows,
        json_extract_string(e, '$.severity') AS severity
 FROM v"""
+
+REPEAT_CUSTOMERS = f"""WITH o AS (SELECT order_id, customer_id FROM shop_orders
+           WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_status IS NOT NULL),
+c AS (SELECT customer_id, customer_unique_id FROM shop_customers
+      WHERE customer_id IS NOT NULL AND customer_unique_id IS NOT NULL),
+p AS (SELECT customer_unique_id, count(DISTINCT order_id) AS orders FROM o JOIN c USING (customer_id)
+      GROUP BY customer_unique_id),
+a AS (SELECT count(*) AS persons, count(*) FILTER (WHERE orders > 1) AS repeat_persons, sum(orders) AS n FROM p)
+SELECT persons, repeat_persons, {_rr('repeat_persons * 100', 'persons', 1)} AS repeat_pct,
+       {_rr('n', 'persons', 2)} AS avg_orders_per_person FROM a"""

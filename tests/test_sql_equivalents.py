@@ -47,6 +47,7 @@ CASES = {
     "recent_violations": (quality.recent_violations, sql.RECENT_VIOLATIONS),
     "feed_ingest_counts": (feed.feed_ingest_counts, sql.FEED_INGEST_COUNTS),
     "source_ingest": (feed.source_ingest, sql.SOURCE_INGEST),
+    "repeat_customers": (kpis.repeat_customers, sql.REPEAT_CUSTOMERS),
 }
 
 
