@@ -36,6 +36,20 @@ def round_ratio(num: Column, den: Column, digits: int) -> Column:
     return F.when(d != 0, signed.cast("double") / F.lit(float(10 ** digits)))
 
 
+def round_count_ratio(num: Column, den: Column, digits: int) -> Column:
+    """round(num / den, digits), halves away from zero, for counts and other modest integers.
+
+    A compact form of ``round_ratio`` for long operands with
+    |num| * 2 * 10^digits + |den| below 2^53 (about 9e15), e.g. percentages of
+    row counts up to trillions of rows: the double quotient is then exact
+    enough for ``floor`` never to cross an integer. Null when den is 0.
+    """
+    scale = 2 * 10 ** digits
+    q = F.floor((F.abs(num) * F.lit(scale) + F.abs(den)) / (F.abs(den) * F.lit(2)))
+    sign = F.signum(num) * F.signum(den)
+    return F.when(den != 0, sign * q / F.lit(float(10 ** digits)) + F.lit(0.0))
+
+
 def cents(x: Column) -> Column:
     """A money or 2-decimal double as an exact count of hundredths."""
     return (x.cast("decimal(20,2)") * F.lit(100)).cast(_WIDE)
@@ -54,3 +68,23 @@ def round_half_away(x: Column, digits: int) -> Column:
 def safe_pct(part: Column, whole: Column) -> Column:
     """part / whole * 100 as an unrounded double; null when whole is 0."""
     return F.when(whole != 0, part / whole * F.lit(100.0))
+
+
+# The same rounding as SQL text, for jobs that build many expressions at once
+# (one parse per expression instead of one JVM call per expression node).
+
+def round_count_ratio_sql(num: str, den: str, digits: int) -> str:
+    """SQL text of ``round_count_ratio``."""
+    scale, unit = 2 * 10 ** digits, float(10 ** digits)
+    return (f"(CASE WHEN ({den}) <> 0 THEN signum({num}) * signum({den}) * "
+            f"floor((abs({num}) * {scale} + abs({den})) / (abs({den}) * 2)) / {unit} + 0.0 END)")
+
+
+def round_ratio_sql(num: str, den: str, digits: int) -> str:
+    """SQL text of ``round_ratio`` (exact for any size of integral num and den)."""
+    n, d = f"CAST(({num}) AS DECIMAL(38,0))", f"CAST(abs({den}) AS DECIMAL(38,0))"
+    a = f"CAST(abs({n}) * {2 * 10 ** digits} + {d} AS DECIMAL(38,0))"
+    b = f"CAST({d} * 2 AS DECIMAL(38,0))"
+    q = f"CAST((({a}) - ({a}) % ({b})) / ({b}) AS DECIMAL(38,0))"
+    return (f"(CASE WHEN ({den}) <> 0 THEN CAST((CASE WHEN (({num}) < 0) <> (({den}) < 0) THEN -{q} ELSE {q} END) "
+            f"AS DOUBLE) / {float(10 ** digits)} END)")

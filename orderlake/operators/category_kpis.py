@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import bands
-from orderlake.functions.numeric import cents, round_ratio
+from orderlake.functions.numeric import cents, round_count_ratio, round_ratio
 
 NAME = "product_category_name_english"
 
@@ -18,7 +18,7 @@ def _named(mart: DataFrame) -> DataFrame:
 def _ratio_from_rounded(freight_units: Column, price_units: Column) -> Column:
     """freight / (price + freight) * 100 (1 dp) from means already rounded to whole units."""
     total = price_units + freight_units
-    return round_ratio(freight_units * 100, total, 1)
+    return round_count_ratio(freight_units * 100, total, 1)
 
 
 def category_overview(mart: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def category_overview(mart: DataFrame) -> DataFrame:
     p, f = F.col("avg_price"), F.col("avg_freight")
     total = p + f
     ratio = F.when(total <= 0, F.lit(0.0)).otherwise(
-        round_ratio(f.cast("long") * 100, total.cast("long"), 1))
+        round_count_ratio(f.cast("long") * 100, total.cast("long"), 1))
     return staged.withColumn("freight_ratio_pct", ratio)
 
 

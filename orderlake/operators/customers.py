@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.numeric import round_ratio
+from orderlake.functions.numeric import round_count_ratio
 from orderlake.operators.gate import gate
 
 
@@ -34,6 +34,6 @@ def repeat_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
                          F.sum("orders").alias("_orders"))
     return agg.select(
         "persons", "repeat_persons",
-        round_ratio(F.col("repeat_persons") * 100, F.col("persons"), 1).alias("repeat_pct"),
-        round_ratio(F.col("_orders"), F.col("persons"), 2).alias("avg_orders_per_person"),
+        round_count_ratio(F.col("repeat_persons") * 100, F.col("persons"), 1).alias("repeat_pct"),
+        round_count_ratio(F.col("_orders"), F.col("persons"), 2).alias("avg_orders_per_person"),
     )

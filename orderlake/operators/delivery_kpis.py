@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import bands
 from orderlake.functions.dates import day_start
-from orderlake.functions.numeric import cents, round_ratio
+from orderlake.functions.numeric import cents, round_count_ratio, round_ratio
+
+
+_WIDE = "decimal(38,0)"
 
 
 def date_range(df: DataFrame, column: str, date_start: str | None = None, date_end: str | None = None) -> DataFrame:
@@ -55,7 +58,7 @@ def delivery_overview(mart: DataFrame) -> DataFrame:
         total,
         late,
         (total - late).alias("on_time_orders"),
-        round_ratio(late * 100, total, 1).alias("late_pct"),
+        round_count_ratio(late * 100, total, 1).alias("late_pct"),
         round_ratio(F.col("_dsum"), F.col("_dn") * 100, 1).alias("avg_delivery_days"),
         F.when(total == 0, F.lit(None).cast("double"))
          .when(F.col("_pn") == 0, F.lit(0.0))
@@ -85,7 +88,7 @@ def late_rate_trend(mart: DataFrame, ts_col: str = "order_purchase_timestamp") -
     # (ll/nl - le/ne) / (le/ne) * 100 == (ll*ne - le*nl) * 100 / (le*nl)
     trend = (F.when(le == 0, F.lit(0.0))
              .when(nl == 0, F.lit(-100.0))
-             .otherwise(round_ratio((ll * ne - le * nl) * 100, le * nl, 1)))
+             .otherwise(round_ratio((ll.cast(_WIDE) * ne - le.cast(_WIDE) * nl) * 100, le.cast(_WIDE) * nl, 1)))
     out = counts.select(
         F.when(enough, earlier_rate).alias("earlier_late_pct"),
         F.when(enough, later_rate).alias("later_late_pct"),
@@ -150,7 +153,7 @@ def state_performance(mart: DataFrame) -> DataFrame:
     return agg.select(
         "customer_state", "orders", "late",
         round_ratio(F.col("_dsum"), F.col("_dn") * 100, 1).alias("avg_delivery_days"),
-        round_ratio(F.col("late") * 100, F.col("orders"), 1).alias("late_pct"),
+        round_count_ratio(F.col("late") * 100, F.col("orders"), 1).alias("late_pct"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import bands
-from orderlake.functions.numeric import cents, round_ratio
+from orderlake.functions.numeric import cents, round_count_ratio, round_ratio
 from orderlake.functions.text import display_label
 
 
@@ -23,7 +23,7 @@ def payment_overview(mart: DataFrame) -> DataFrame:
         n,
         round_ratio(F.col("_vsum"), F.lit(100), 0).alias("revenue"),
         round_ratio(F.col("_vsum"), F.col("_vn") * 100, 0).alias("avg_payment"),
-        round_ratio(F.col("_inst") * 100, n, 1).alias("installment_pct"),
+        round_count_ratio(F.col("_inst") * 100, n, 1).alias("installment_pct"),
     )
 
 
@@ -45,7 +45,7 @@ def payment_methods(mart: DataFrame) -> DataFrame:
         "orders",
         round_ratio(F.col("_vsum"), F.col("_vn") * 100, 0).alias("avg_value"),
         round_ratio(F.col("_vsum"), F.lit(100), 0).alias("total_value"),
-        round_ratio(F.col("orders") * 100, all_orders, 1).alias("share_pct"),
+        round_count_ratio(F.col("orders") * 100, all_orders, 1).alias("share_pct"),
     )
 
 

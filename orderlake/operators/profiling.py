@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.numeric import round_half_away, round_ratio
+from orderlake.functions.numeric import round_count_ratio, round_count_ratio_sql, round_ratio_sql
 
 _NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 APPROX_ACCURACY = 10_000  # rank error at most count / 10000
@@ -30,55 +30,66 @@ def _value(df: DataFrame, name: str) -> Column:
     return c
 
 
-def _scaled_sum(v: Column) -> Column:
-    """Exact sum in billionths, for an exact mean."""
-    return F.sum((v.cast("decimal(38,9)") * F.lit(1_000_000_000)).cast("decimal(38,0)"))
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def column_profile(df: DataFrame, table_name: str, exact_median: bool = True) -> DataFrame:
-    """One row per column: completeness and, for numeric columns, R2 statistics."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    """One row per column: completeness and, for numeric columns, R2 statistics.
+
+    All statistics of a table come from one aggregate (one scan). The
+    expressions are written as SQL text so that a wide table costs one parse
+    per expression. Means are exact (sums in billionths); min, max and std
+    round the double; the exact median is Spark's ``median`` (or
+    ``percentile_approx`` with ``exact_median=False``).
+    """
+    aggs = ["count(1) AS _rows"]
     for name in df.columns:
-        v = _value(df, name)
-        aggs.append(F.count(v).alias(f"{name}__n"))
+        c = _quote(name)
+        floating = isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType))
+        v = f"(CASE WHEN NOT isnan({c}) THEN {c} END)" if floating else c
+        aggs.append(f"count({v}) AS {_quote(name + '__n')}")
         if _is_numeric(df, name):
+            median = f"median({v})" if exact_median else f"percentile_approx({v}, 0.5, {APPROX_ACCURACY})"
             aggs += [
-                _scaled_sum(v).alias(f"{name}__sum"),
-                (F.median(v) if exact_median else F.percentile_approx(v, 0.5, APPROX_ACCURACY)).alias(f"{name}__med"),
-                F.stddev_samp(v).alias(f"{name}__std"),
-                F.min(v).cast("double").alias(f"{name}__min"),
-                F.max(v).cast("double").alias(f"{name}__max"),
-                F.count_if(v < 0).alias(f"{name}__neg"),
-                F.count_if(v == 0).alias(f"{name}__zero"),
+                f"sum(CAST(CAST({v} AS DECIMAL(38,9)) * 1000000000 AS DECIMAL(38,0))) AS {_quote(name + '__sum')}",
+                f"CAST({median} AS DOUBLE) AS {_quote(name + '__med')}",
+                f"stddev_samp({v}) AS {_quote(name + '__std')}",
+                f"CAST(min({v}) AS DOUBLE) AS {_quote(name + '__min')}",
+                f"CAST(max({v}) AS DOUBLE) AS {_quote(name + '__max')}",
+                f"count_if({v} < 0) AS {_quote(name + '__neg')}",
+                f"count_if({v} = 0) AS {_quote(name + '__zero')}",
             ]
-    wide = df.agg(*aggs)
-    rows = F.col("_rows")
+    wide = df.agg(*[F.expr(a) for a in aggs])
     entries = []
     for pos, name in enumerate(df.columns, 1):
-        n = F.col(f"{name}__n")
-        nulls = rows - n
-        numeric = _is_numeric(df, name)
-        has = n > 0
-
-        def stat(suffix: str, fn) -> Column:
-            return F.when(has, fn(F.col(f"{name}__{suffix}"))) if numeric else F.lit(None)
-
-        entries.append(F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(pos).alias("position"),
-            nulls.cast("long").alias("null_count"),
-            round_ratio(nulls * 100, rows, 2).alias("null_pct"),
-            round_ratio(n * 100, rows, 2).alias("completeness_pct"),
-            stat("sum", lambda s: round_ratio(s, n * F.lit(1_000_000_000), 2)).cast("double").alias("mean"),
-            (stat("med", lambda m: round_half_away(m.cast("double"), 2)) if exact_median
-             else stat("med", lambda m: m.cast("double"))).cast("double").alias("median"),
-            stat("std", lambda s: F.round(s, 2)).cast("double").alias("std"),
-            stat("min", lambda s: F.round(s, 2)).cast("double").alias("min"),
-            stat("max", lambda s: F.round(s, 2)).cast("double").alias("max"),
-            stat("neg", lambda s: s).cast("long").alias("negative_count"),
-            stat("zero", lambda s: s).cast("long").alias("zero_count"),
-        ))
-    return wide.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*entries)))
+        n = _quote(name + "__n")
+        nulls = f"(_rows - {n})"
+
+        def stat(suffix: str, template: str, sql_type: str) -> str:
+            if not _is_numeric(df, name):
+                return f"CAST(NULL AS {sql_type})"
+            return f"CAST(CASE WHEN {n} > 0 THEN {template.replace('@', _quote(name + '__' + suffix))} END AS {sql_type})"
+
+        median = "round(round(@, 9), 2)" if exact_median else "@"
+        entries.append(
+            "named_struct("
+            f"'column_name', {_sql_literal(name)}, 'position', {pos}, "
+            f"'null_count', CAST({nulls} AS BIGINT), "
+            f"'null_pct', {round_count_ratio_sql(nulls + ' * 100', '_rows', 2)}, "
+            f"'completeness_pct', {round_count_ratio_sql(n + ' * 100', '_rows', 2)}, "
+            f"'mean', {stat('sum', round_ratio_sql('@', n + ' * 1000000000', 2), 'DOUBLE')}, "
+            f"'median', {stat('med', median, 'DOUBLE')}, "
+            f"'std', {stat('std', 'round(@, 2)', 'DOUBLE')}, "
+            f"'min', {stat('min', 'round(@, 2)', 'DOUBLE')}, "
+            f"'max', {stat('max', 'round(@, 2)', 'DOUBLE')}, "
+            f"'negative_count', {stat('neg', '@', 'BIGINT')}, "
+            f"'zero_count', {stat('zero', '@', 'BIGINT')})")
+    return wide.selectExpr(f"{_sql_literal(table_name)} AS table_name", f"inline(array({', '.join(entries)}))")
 
 
 def duplicate_profile(df: DataFrame) -> DataFrame:
@@ -88,37 +99,43 @@ def duplicate_profile(df: DataFrame) -> DataFrame:
                        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("full_duplicate_rows"))
 
 
-def quality_report(df: DataFrame, table_name: str, columns: DataFrame | None = None) -> DataFrame:
-    """One row: size, duplicates and the overall score, plus the per-column profile as an array.
+def table_size(df: DataFrame, table_name: str) -> DataFrame:
+    """One row: table_name, row_count, column_count and full_duplicate_rows."""
+    return duplicate_profile(df).select(F.lit(table_name).alias("table_name"), "row_count",
+                                        F.lit(len(df.columns)).alias("column_count"), "full_duplicate_rows")
+
 
+def quality_reports(sizes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per table: size, duplicates and the overall score, plus its column profile as an array.
+
+    ``sizes`` has one row per table (see ``table_size``), ``profiles`` one row
+    per column (see ``column_profile``); both are small, so the join is cheap.
     overall_score = mean of the rounded completeness values minus the
     duplicate percentage, clamped to 0..100, rounded to 2 decimals.
     """
-    cols = columns if columns is not None else column_profile(df, table_name)
-    n_cols = len(df.columns)
-    comp = cols.agg(
+    entry = F.struct(*[c for c in profiles.columns if c != "table_name"])
+    per_table = profiles.groupBy("table_name").agg(
         F.sum(F.round(F.col("completeness_pct") * 100).cast("long")).alias("_csum"),
-        F.sort_array(F.collect_list(F.struct(*[c for c in cols.columns if c != "table_name"]))).alias("columns"),
-    )
-    c = comp.select(F.struct("_csum", "columns")).scalar()
-    dup = duplicate_profile(df)
-    rows, dups = F.col("row_count"), F.col("full_duplicate_rows")
-    dup_pct = round_ratio(dups * 100, rows, 2)
+        F.sort_array(F.collect_list(entry)).alias("columns"))
+    rows, dups, n_cols = F.col("row_count"), F.col("full_duplicate_rows"), F.col("column_count")
+    dup_pct = round_count_ratio(dups * 100, rows, 2)
     dup_hundredths = F.round(dup_pct * 100).cast("long")
-    raw = round_ratio(c["_csum"] - F.lit(n_cols) * dup_hundredths, F.lit(100 * n_cols), 2)
+    raw = round_count_ratio(F.col("_csum") - n_cols * dup_hundredths, n_cols * 100, 2)
     score = F.when(rows > 0, F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)))
-    return dup.select(
-        F.lit(table_name).alias("table_name"),
-        rows,
-        F.lit(n_cols).alias("column_count"),
-        dups,
+    return sizes.join(per_table, "table_name", "left").select(
+        "table_name", rows, n_cols, dups,
         dup_pct.alias("full_duplicate_pct"),
         (rows - dups).alias("unique_rows"),
         score.alias("overall_score"),
-        c["columns"].alias("columns"),
+        "columns",
     )
 
 
+def quality_report(df: DataFrame, table_name: str) -> DataFrame:
+    """The quality report row of one table."""
+    return quality_reports(table_size(df, table_name), column_profile(df, table_name))
+
+
 def least_complete(profile: DataFrame, k: int = 3) -> DataFrame:
     """Per table, the k columns with the lowest completeness; ties by position."""
     w = Window.partitionBy("table_name").orderBy(F.asc("completeness_pct"), F.asc("position"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import bands
-from orderlake.functions.numeric import round_ratio
+from orderlake.functions.numeric import round_count_ratio
 
 
 def review_overview(mart: DataFrame) -> DataFrame:
@@ -21,11 +21,11 @@ def review_overview(mart: DataFrame) -> DataFrame:
     total, bad, comp = F.col("total_reviews"), F.col("bad_reviews"), F.col("complaints_in_bad")
     return agg.select(
         total, bad, comp,
-        round_ratio(F.col("_ssum"), F.col("_sn"), 2).alias("avg_score"),
-        round_ratio(bad * 100, total, 1).alias("bad_pct"),
+        round_count_ratio(F.col("_ssum"), F.col("_sn"), 2).alias("avg_score"),
+        round_count_ratio(bad * 100, total, 1).alias("bad_pct"),
         F.when(total == 0, F.lit(None).cast("double"))
          .when(bad == 0, F.lit(0.0))
-         .otherwise(round_ratio(comp * 100, bad, 1)).alias("complaint_pct_of_bad"),
+         .otherwise(round_count_ratio(comp * 100, bad, 1)).alias("complaint_pct_of_bad"),
     )
 
 

@@ -21,95 +21,112 @@ RESULT_COLUMNS = ("table_name", "check", "severity", "affected_rows")
 EXAMPLES = 5
 
 
-def is_missing(df: DataFrame, name: str) -> Column:
-    """Null, or NaN for floating columns."""
-    c = F.col(name)
-    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
 
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _weighted(cond: Column) -> Column:
-    return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long")
+
+def _missing_sql(df: DataFrame, name: str) -> str:
+    """Null, or NaN for floating columns."""
+    c = _quote(name)
+    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+        return f"({c} IS NULL OR isnan({c}))"
+    return f"({c} IS NULL)"
 
 
 def _examples(grouped: DataFrame, name: str, allowed: tuple[str, ...]) -> Column:
-    """Up to five smallest distinct invalid values, as a scalar array."""
+    """Up to five smallest distinct invalid values, as a scalar array (a bounded top-k)."""
     c = F.col(name)
     invalid = (grouped.where(c.isNotNull() & ~c.isin(*allowed)).select(c.cast("string").alias("v"))
                .distinct().orderBy("v").limit(EXAMPLES))
     return invalid.agg(F.sort_array(F.collect_list("v"))).scalar()
 
 
-def _row(check: str, severity: Column, affected: Column, details: Column) -> Column:
-    return F.struct(F.lit(check).alias("check"), severity.alias("severity"),
-                    affected.cast("long").alias("affected_rows"), details.alias("details"))
+def _row(check: str, severity: str, affected: str, details: str) -> str:
+    return (f"named_struct('check', {_lit(check)}, 'severity', {severity}, "
+            f"'affected_rows', CAST({affected} AS BIGINT), 'details', {details})")
 
 
-def _error_or_pass(count: Column) -> Column:
-    return F.when(count > 0, F.lit("ERROR")).otherwise(F.lit("PASSED"))
+def _error_or_pass(count: str) -> str:
+    return f"(CASE WHEN {count} > 0 THEN 'ERROR' ELSE 'PASSED' END)"
 
 
 def validate_table(df: DataFrame, contract: TableContract, ignore: tuple[str, ...] = ()) -> DataFrame:
-    """Check ``df`` against ``contract``; columns in ``ignore`` take part in no check."""
+    """Check ``df`` against ``contract``; columns in ``ignore`` take part in no check.
+
+    Expressions are written as SQL text, one parse each, so a wide contract
+    stays cheap to plan.
+    """
     df = df.drop(*ignore)
     present = [c for c in contract.columns if c.name in df.columns]
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
-    aggs = [F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("_rows"),
-            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("_dups")]
+    def weighted(cond: str, alias: str) -> str:
+        return f"coalesce(sum(CASE WHEN {cond} THEN _n END), 0) AS {_quote(alias)}"
+
+    aggs = ["coalesce(sum(_n), 0) AS _rows", "coalesce(sum(_n - 1), 0) AS _dups"]
+    for col in present:
+        c = _quote(col.name)
+        aggs.append(weighted(_missing_sql(df, col.name), f"null__{col.name}"))
+        numeric = col.wire_type != T.StringType()
+        if col.min_value is not None and numeric:
+            aggs.append(weighted(f"{c} IS NOT NULL AND {c} < {col.min_value!r}", f"min__{col.name}"))
+        if col.max_value is not None and numeric:
+            aggs.append(weighted(f"{c} IS NOT NULL AND {c} > {col.max_value!r}", f"max__{col.name}"))
+        if col.allowed_values is not None:
+            values = ", ".join(_lit(v) for v in col.allowed_values)
+            aggs.append(weighted(f"{c} IS NOT NULL AND NOT {c} IN ({values})", f"allowed__{col.name}"))
+    counts = grouped.agg(*[F.expr(a) for a in aggs])
+
+    extras = {}
     for col in present:
-        aggs.append(_weighted(is_missing(grouped, col.name)).alias(f"null__{col.name}"))
-        c = F.col(col.name)
-        if col.min_value is not None and col.wire_type != T.StringType():
-            aggs.append(_weighted(c.isNotNull() & (c < F.lit(col.min_value))).alias(f"min__{col.name}"))
-        if col.max_value is not None and col.wire_type != T.StringType():
-            aggs.append(_weighted(c.isNotNull() & (c > F.lit(col.max_value))).alias(f"max__{col.name}"))
         if col.allowed_values is not None:
-            aggs.append(_weighted(c.isNotNull() & ~c.isin(*col.allowed_values)).alias(f"allowed__{col.name}"))
-    counts = grouped.agg(*aggs)
+            extras[f"examples__{col.name}"] = F.array_join(_examples(grouped, col.name, col.allowed_values), ", ")
+    pk = [c for c in contract.primary_key if c in df.columns]
+    if pk:
+        extras["_pk_dups"] = (grouped.groupBy(*pk).agg(F.sum("_n").alias("_k"))
+                              .agg(F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("long")).scalar())
+    if extras:
+        counts = counts.withColumns(extras)
 
-    rows = F.col("_rows")
     missing_required = [c for c in contract.required_columns() if c not in df.columns]
-    out = [_row("required_columns",
-                F.lit("ERROR" if missing_required else "PASSED"),
-                rows if missing_required else F.lit(0),
-                F.lit(f"missing required columns: {missing_required}" if missing_required else ""))]
+    out = [_row("required_columns", _lit("ERROR" if missing_required else "PASSED"),
+                "_rows" if missing_required else "0",
+                _lit(f"missing required columns: {missing_required}" if missing_required else ""))]
     for col in present:
-        nulls = F.col(f"null__{col.name}")
+        nulls = _quote(f"null__{col.name}")
         if not col.nullable:
-            out.append(_row(f"null_check_{col.name}", _error_or_pass(nulls),
-                            F.when(nulls > 0, nulls).otherwise(0),
-                            F.format_string(f"{col.name}: %d null values in a NOT NULL column", nulls)))
+            out.append(_row(f"null_check_{col.name}", _error_or_pass(nulls), nulls,
+                            f"format_string({_lit(col.name + ': %d null values in a NOT NULL column')}, {nulls})"))
         else:
-            high = nulls * 5 > rows * 4  # more than 80 % null
-            out.append(F.when(high, _row(f"high_null_{col.name}", F.lit("WARNING"), nulls,
-                                         F.format_string(f"{col.name}: %d of %d values are null", nulls, rows))))
+            # a warning only when more than 80 % of the rows are null
+            out.append(f"CASE WHEN {nulls} * 5 > _rows * 4 THEN " + _row(
+                f"high_null_{col.name}", "'WARNING'", nulls,
+                f"format_string({_lit(col.name + ': %d of %d values are null')}, {nulls}, _rows)") + " END")
         for kind, op in (("min", "below minimum"), ("max", "above maximum")):
             name = f"{kind}__{col.name}"
             if name in counts.columns:
                 bound = col.min_value if kind == "min" else col.max_value
-                n = F.col(name)
+                n = _quote(name)
                 out.append(_row(f"{kind}_value_{col.name}", _error_or_pass(n), n,
-                                F.format_string(f"{col.name}: %d values {op} {bound}", n)))
+                                f"format_string({_lit(f'{col.name}: %d values {op} {bound}')}, {n})"))
         if col.allowed_values is not None:
-            n = F.col(f"allowed__{col.name}")
-            examples = F.array_join(_examples(grouped, col.name, col.allowed_values), ", ")
+            n = _quote(f"allowed__{col.name}")
+            ex = _quote(f"examples__{col.name}")
             out.append(_row(f"allowed_values_{col.name}", _error_or_pass(n), n,
-                            F.format_string(f"{col.name}: %d invalid values, e.g. [%s]", n, examples)))
-    pk = [c for c in contract.primary_key if c in df.columns]
+                            f"format_string({_lit(col.name + ': %d invalid values, e.g. [%s]')}, {n}, {ex})"))
     if pk:
-        pk_dups = (grouped.groupBy(*pk).agg(F.sum("_n").alias("_k"))
-                   .agg(F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("long")).scalar())
-        out.append(_row("primary_key_uniqueness", _error_or_pass(pk_dups), pk_dups,
-                        F.format_string(f"primary key {pk}: %d rows repeat a key", pk_dups)))
-    dups = F.col("_dups")
-    out.append(F.when(dups > 0, _row("duplicate_rows", F.lit("WARNING"), dups,
-                                     F.format_string("%d rows repeat an earlier row", dups))))
-
-    checks = counts.select("_rows", F.explode(F.array(*out)).alias("r")).where(F.col("r").isNotNull())
-    return checks.select(F.lit(contract.table_name).alias("table_name"), "r.check", "r.severity",
-                         "r.affected_rows", "r.details", F.col("_rows").alias("total_rows"))
+        out.append(_row("primary_key_uniqueness", _error_or_pass("_pk_dups"), "_pk_dups",
+                        f"format_string({_lit(f'primary key {pk}: %d rows repeat a key')}, _pk_dups)"))
+    out.append("CASE WHEN _dups > 0 THEN " + _row(
+        "duplicate_rows", "'WARNING'", "_dups", "format_string('%d rows repeat an earlier row', _dups)") + " END")
+
+    checks = counts.selectExpr("_rows", f"explode(array({', '.join(out)})) AS r").where("r IS NOT NULL")
+    return checks.selectExpr(f"{_lit(contract.table_name)} AS table_name", "r.check", "r.severity",
+                             "r.affected_rows", "r.details", "CAST(_rows AS BIGINT) AS total_rows")
 
 
 def validation_log_lines(results: DataFrame) -> DataFrame:

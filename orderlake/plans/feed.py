@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.contracts import CONTRACTS
-from orderlake.functions.numeric import round_ratio
+from orderlake.functions.numeric import round_count_ratio
 from orderlake.operators import validation
 from orderlake.plans.quality import _validate_and_log
 from orderlake.sources import topics
@@ -83,7 +83,7 @@ def feed_ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
                    F.coalesce("published", F.lit(0)).cast("long").alias("published"),
                    F.coalesce("dead_lettered", F.lit(0)).cast("long").alias("dead_lettered")))
     total = F.col("published") + F.col("dead_lettered")
-    return out.withColumn("dead_pct", round_ratio(F.col("dead_lettered") * 100, total, 1))
+    return out.withColumn("dead_pct", round_count_ratio(F.col("dead_lettered") * 100, total, 1))
 
 
 def dead_letter_capture(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:

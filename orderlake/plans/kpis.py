@@ -15,6 +15,7 @@ from orderlake.operators.delivery_kpis import date_range, state_filter
 from orderlake.plans.layers import (
     category_mart_frame,
     delivery_mart_frame,
+    materialize,
     payment_mart_frame,
     review_mart_frame,
 )
@@ -77,7 +78,8 @@ def worst_state(spark: SparkSession, source_dir: str, date_start: str | None = N
 def delivery_tab(spark: SparkSession, source_dir: str, date_start: str | None = None,
                  date_end: str | None = None) -> DataFrame:
     """Everything the delivery view shows, in one row."""
-    return delivery_kpis.delivery_tab(_delivery(spark, source_dir, date_start, date_end))
+    mart = materialize(spark, _delivery(spark, source_dir, date_start, date_end), "delivery_tab")
+    return delivery_kpis.delivery_tab(mart)
 
 
 # Review view
@@ -109,7 +111,8 @@ def complaint_indicators(spark: SparkSession, source_dir: str, date_start: str |
 def review_tab(spark: SparkSession, source_dir: str, date_start: str | None = None,
                date_end: str | None = None) -> DataFrame:
     """Everything the review view shows, in one row."""
-    return review_kpis.review_tab(_reviews(spark, source_dir, date_start, date_end))
+    mart = materialize(spark, _reviews(spark, source_dir, date_start, date_end), "review_tab")
+    return review_kpis.review_tab(mart)
 
 
 # Payment view (the payment mart has no date)
@@ -131,7 +134,7 @@ def top_payment_method(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_tab(spark: SparkSession, source_dir: str) -> DataFrame:
     """Everything the payment view shows, in one row."""
-    return payment_kpis.payment_tab(payment_mart_frame(spark, source_dir))
+    return payment_kpis.payment_tab(materialize(spark, payment_mart_frame(spark, source_dir), "payment_tab"))
 
 
 # Category view (the category mart has no date)
@@ -163,18 +166,19 @@ def category_freight_bands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_tab(spark: SparkSession, source_dir: str) -> DataFrame:
     """Everything the category view shows, in one row."""
-    return category_kpis.category_tab(category_mart_frame(spark, source_dir))
+    return category_kpis.category_tab(materialize(spark, category_mart_frame(spark, source_dir), "category_tab"))
 
 
 # All views
 
 def kpi_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each headline KPI over all rows with its alert level; six rows."""
-    late = delivery_overview(spark, source_dir).select("late_pct").scalar()
+    delivery = materialize(spark, delivery_mart_frame(spark, source_dir), "kpi_bands")
+    late = delivery_kpis.delivery_overview(delivery).select("late_pct").scalar()
     rev = review_overview(spark, source_dir).select(F.struct("complaint_pct_of_bad", "avg_score")).scalar()
     inst = payment_overview(spark, source_dir).select("installment_pct").scalar()
     freight = category_overview(spark, source_dir).select("freight_ratio_pct").scalar()
-    trend = late_rate_trend(spark, source_dir).select("trend_pct").scalar()
+    trend = delivery_kpis.late_rate_trend(delivery).select("trend_pct").scalar()
     metrics = [
         ("late_pct", late, bands.late_level),
         ("complaint_pct_of_bad", rev["complaint_pct_of_bad"], bands.complaint_level),

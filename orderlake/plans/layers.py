@@ -105,3 +105,15 @@ def category_mart(spark: SparkSession, source_dir: str, lake_dir: str | None = N
     """One row per enriched order line; write gold/category_kpis."""
     return _materialize(spark, category_mart_frame(spark, source_dir), lake_dir, "category_mart", "gold",
                         "category_kpis")
+
+
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder and read it back.
+
+    Views that aggregate the same mart several times (overview, trend, top
+    states) then scan compact Parquet instead of re-running the exports'
+    parsing and joins once per aggregate.
+    """
+    path = f"{new_run_dir(spark, job)}/mart"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

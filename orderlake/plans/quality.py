@@ -12,6 +12,7 @@ from orderlake.contracts import CONTRACTS
 from orderlake.functions import bands
 from orderlake.operators import profiling, rules, validation
 from orderlake.sources.exports import read_export
+from orderlake.plans.layers import materialize
 from orderlake.sources.lake import new_run_dir
 
 
@@ -77,9 +78,14 @@ QUALITY_COLUMNS = ("table_name", "row_count", "column_count", "full_duplicate_ro
 
 
 def quality_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quality report rows of all exports, each with its column profile array (lazy)."""
-    return _union([profiling.quality_report(read_export(spark, source_dir, name), name, prof)
-                   for name, prof in _profiles(spark, source_dir).items()])
+    """Quality report rows of all exports, each with its column profile array.
+
+    The column profiles (a few rows per table) are computed once and written
+    to the shared folder, then joined to the per-table sizes.
+    """
+    profiles = materialize(spark, column_profile(spark, source_dir), "quality_profiles")
+    sizes = _union([profiling.table_size(read_export(spark, source_dir, name), name) for name in CONTRACTS])
+    return profiling.quality_reports(sizes, profiles)
 
 
 def store_profiles(reports: DataFrame, store_dir: str) -> None:

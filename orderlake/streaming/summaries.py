@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.numeric import cents, round_ratio
+from orderlake.functions.numeric import cents, round_count_ratio, round_ratio
 from orderlake.streaming.lake import checkpoint_path
 
 
@@ -31,7 +31,7 @@ def _state_summary(partials: DataFrame) -> DataFrame:
         F.sum("dsum").alias("dsum"), F.sum("dn").alias("dn"))
     return agg.select(
         "customer_state", F.col("total_orders").cast("long"), F.col("late_orders").cast("long"),
-        round_ratio(F.col("late_orders") * 100, F.col("total_orders"), 1).alias("late_pct"),
+        round_count_ratio(F.col("late_orders") * 100, F.col("total_orders"), 1).alias("late_pct"),
         round_ratio(F.col("dsum"), F.col("dn") * 100, 1).alias("avg_delivery_days"))
 
 
@@ -45,9 +45,9 @@ def _review_summary(partials: DataFrame) -> DataFrame:
     agg = partials.agg(F.sum("ssum").alias("ssum"), F.sum("sn").alias("sn"), F.sum("bad").alias("bad"),
                        F.sum("comp").alias("comp"))
     return agg.select(
-        round_ratio(F.col("ssum"), F.col("sn"), 2).alias("avg_score"),
+        round_count_ratio(F.col("ssum"), F.col("sn"), 2).alias("avg_score"),
         F.when(F.coalesce(F.col("bad"), F.lit(0)) == 0, F.lit(0.0))
-         .otherwise(round_ratio(F.col("comp") * 100, F.col("bad"), 1)).alias("delivery_complaint_in_bad_pct"))
+         .otherwise(round_count_ratio(F.col("comp") * 100, F.col("bad"), 1)).alias("delivery_complaint_in_bad_pct"))
 
 
 def _payment_partials(batch: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def _payment_partials(batch: DataFrame) -> DataFrame:
 
 def _payment_summary(partials: DataFrame) -> DataFrame:
     agg = partials.groupBy("payment_type").agg(F.sum("n").alias("n"), F.sum("inst").alias("inst"))
-    return agg.select("payment_type", round_ratio(F.col("inst") * 100, F.col("n"), 1).alias("installment_pct"))
+    return agg.select("payment_type", round_count_ratio(F.col("inst") * 100, F.col("n"), 1).alias("installment_pct"))
 
 
 def _category_partials(batch: DataFrame) -> DataFrame:

@@ -182,3 +182,14 @@ def test_round_ratio_matches_decimal(spark, pairs, digits):
     df = spark.createDataFrame(pairs, "n long, d long")
     got = [r[0] for r in df.select(round_ratio(F.col("n"), F.col("d"), digits)).collect()]
     assert got == [_half_up(n, d, digits) for n, d in pairs]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.integers(-10**12, 10**12), st.integers(1, 10**12)), min_size=1, max_size=20),
+       st.integers(0, 2))
+def test_round_count_ratio_matches_decimal(spark, pairs, digits):
+    from orderlake.functions.numeric import round_count_ratio
+
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r[0] for r in df.select(round_count_ratio(F.col("n"), F.col("d"), digits)).collect()]
+    assert got == [_half_up(n, d, digits) for n, d in pairs]
