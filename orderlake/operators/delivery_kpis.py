@@ -107,18 +107,20 @@ def distinct_states(mart: DataFrame) -> DataFrame:
     return states.select("customer_state", F.row_number().over(Window.orderBy("customer_state")).alias("rank"))
 
 
-def delay_histogram(mart: DataFrame, bins: int = 40) -> DataFrame:
-    """Counts of delay_days in ``bins`` equal-width bins from min to max, empty bins included.
+def delay_values(mart: DataFrame) -> DataFrame:
+    """Distinct non-null delay_days values ``v`` with their row count ``n`` and sum ``vsum``.
 
-    The mart is scanned once and reduced to one row per distinct delay value
-    (a map-side combined aggregate; delays have two decimals, so the distinct
-    values are bounded by the delay range, not by the row count). Bounds,
-    bins and the positive mean are computed from that reduced frame.
+    A map-side combined aggregate; delays have two decimals, so the distinct
+    values are bounded by the delay range, not by the number of rows.
     """
-    spark = mart.sparkSession
     v = F.col("delay_days")
-    values = (mart.where(v.isNotNull())
-              .groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("vsum")))
+    return (mart.where(v.isNotNull())
+            .groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("vsum")))
+
+
+def histogram_from_values(values: DataFrame, bins: int = 40) -> DataFrame:
+    """Equal-width histogram from ``delay_values`` rows; bounds come from a one-row scalar subquery."""
+    spark = values.sparkSession
     stats = values.agg(
         F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("n"),
         F.coalesce(F.sum(F.when(F.col("v") > 0, F.col("vsum"))) / F.sum(F.when(F.col("v") > 0, F.col("n"))),
@@ -142,6 +144,15 @@ def delay_histogram(mart: DataFrame, bins: int = 40) -> DataFrame:
             ))
 
 
+def delay_histogram(mart: DataFrame, bins: int = 40) -> DataFrame:
+    """Counts of delay_days in ``bins`` equal-width bins from min to max, empty bins included.
+
+    The mart is reduced once to its distinct delay values; bounds, bins and the
+    positive mean are computed from that reduced frame.
+    """
+    return histogram_from_values(delay_values(mart), bins)
+
+
 def state_performance(mart: DataFrame) -> DataFrame:
     """Per customer_state: orders, late, mean delivery days and late share (1 dp)."""
     agg = (mart.where(F.col("customer_state").isNotNull())

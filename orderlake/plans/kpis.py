@@ -53,8 +53,13 @@ def distinct_states(spark: SparkSession, source_dir: str, date_start: str | None
 
 def delay_histogram(spark: SparkSession, source_dir: str, date_start: str | None = None,
                     date_end: str | None = None, state: str | None = None, bins: int = 40) -> DataFrame:
-    """Delivery delay in equal-width bins with the mean positive delay."""
-    return delivery_kpis.delay_histogram(_delivery(spark, source_dir, date_start, date_end, state), bins)
+    """Delivery delay in equal-width bins with the mean positive delay.
+
+    The distinct delay values (bounded by the delay range) are written once to
+    the shared folder, so the exports are parsed once for bounds and counts.
+    """
+    values = delivery_kpis.delay_values(_delivery(spark, source_dir, date_start, date_end, state))
+    return delivery_kpis.histogram_from_values(materialize(spark, values, "delay_histogram"), bins)
 
 
 def state_performance(spark: SparkSession, source_dir: str, date_start: str | None = None,

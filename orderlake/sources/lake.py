@@ -48,9 +48,13 @@ def table_path(lake_dir: str, layer: str, table: str) -> str:
     return f"{lake_dir.rstrip('/')}/{layer}/{table}"
 
 
-def write_table(df: DataFrame, lake_dir: str, layer: str, table: str, mode: str = "overwrite",
+def write_table(df: DataFrame, lake_dir: str, layer: str, table: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as lake table ``layer/table``; returns its path."""
+    """Write ``df`` as lake table ``layer/table``; returns its path.
+
+    By default an existing table is an error rather than replaced, so a job
+    never deletes data it did not write in the same run.
+    """
     path = table_path(lake_dir, layer, table)
     writer = df.write.mode(mode)
     if partition_by:
