@@ -1,9 +1,10 @@
 """Quality profiling: completeness, duplicate rows, numeric statistics and a score.
 
-Per table, the column statistics are one wide aggregate (a single scan), and
-the duplicate count is one grouping by all columns. Exact medians use Spark's
-``median``; ``numeric_profile_approx`` offers ``percentile_approx`` for
-columns too large to hold per task.
+Per table, the column statistics are one wide aggregate (a single scan) whose
+buffers are all of bounded size, and the duplicate count is one grouping by
+all columns. Exact medians come from ``exact_medians``, which ranks only one
+bucket of distinct values per column; ``numeric_profile_approx`` offers
+``percentile_approx`` alone, one pass and no ranking, for the largest tables.
 """
 
 from __future__ import annotations
@@ -38,14 +39,56 @@ def _sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+MEDIAN_BUCKETS = 256
+
+
+def exact_medians(df: DataFrame, columns: list[str], buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+    """Exact median (mean of the two middle values for an even count) of each numeric column.
+
+    No task ever holds a whole column: values are first reduced to distinct
+    values with counts (a repeated value, however hot, becomes one row), the
+    distinct values are split into ``buckets`` ranges at approximate quantile
+    cut points, per-bucket counts (a few hundred rows per column) locate the
+    bucket holding the middle rank, and only that bucket's distinct values are
+    ranked. Returns ``column_name, median`` for columns with a value.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _value(df, c).cast("double").alias("v"))
+                        for c in columns])
+    values = df.select(F.explode(entries).alias("e")).select("e.column_name", "e.v").where(F.col("v").isNotNull())
+    freq = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    stats = freq.groupBy("column_name").agg(
+        F.sum("c").alias("n"), F.percentile_approx("v", cuts, APPROX_ACCURACY).alias("cuts"))
+    # one row per column: a size-bounded broadcast
+    bucketed = (freq.join(F.broadcast(stats), "column_name")
+                .withColumn("b", F.size(F.filter("cuts", lambda cut: cut < F.col("v"))))
+                .withColumn("k1", F.floor((F.col("n") + 1) / 2))
+                .withColumn("k2", F.floor((F.col("n") + 2) / 2))
+                .drop("cuts"))
+    before = Window.partitionBy("column_name").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (bucketed.groupBy("column_name", "b", "k1", "k2").agg(F.sum("c").alias("bc"))
+              .withColumn("before", F.coalesce(F.sum("bc").over(before), F.lit(0))))
+    covering = blocks.where((F.col("before") < F.col("k2")) & (F.col("before") + F.col("bc") >= F.col("k1")))
+    inside = bucketed.join(F.broadcast(covering.select("column_name", "b", "before")), ["column_name", "b"])
+    running = Window.partitionBy("column_name", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("upto", F.col("before") + F.sum("c").over(running))
+    ranked = ranked.withColumn("start", F.col("upto") - F.col("c") + 1)
+    hit1 = (F.col("start") <= F.col("k1")) & (F.col("k1") <= F.col("upto"))
+    hit2 = (F.col("start") <= F.col("k2")) & (F.col("k2") <= F.col("upto"))
+    picks = ranked.groupBy("column_name").agg(F.min(F.when(hit1, F.col("v"))).alias("v1"),
+                                              F.min(F.when(hit2, F.col("v"))).alias("v2"))
+    return picks.select("column_name", ((F.col("v1") + F.col("v2")) / 2).alias("median"))
+
+
 def column_profile(df: DataFrame, table_name: str, exact_median: bool = True) -> DataFrame:
     """One row per column: completeness and, for numeric columns, R2 statistics.
 
     All statistics of a table come from one aggregate (one scan). The
     expressions are written as SQL text so that a wide table costs one parse
     per expression. Means are exact (sums in billionths); min, max and std
-    round the double; the exact median is Spark's ``median`` (or
-    ``percentile_approx`` with ``exact_median=False``).
+    round the double. The median is exact (``exact_medians``, rounded to 2
+    decimals), or with ``exact_median=False`` the unrounded
+    ``percentile_approx`` value.
     """
     aggs = ["count(1) AS _rows"]
     for name in df.columns:
@@ -54,10 +97,9 @@ def column_profile(df: DataFrame, table_name: str, exact_median: bool = True) ->
         v = f"(CASE WHEN NOT isnan({c}) THEN {c} END)" if floating else c
         aggs.append(f"count({v}) AS {_quote(name + '__n')}")
         if _is_numeric(df, name):
-            median = f"median({v})" if exact_median else f"percentile_approx({v}, 0.5, {APPROX_ACCURACY})"
             aggs += [
                 f"sum(CAST(CAST({v} AS DECIMAL(38,9)) * 1000000000 AS DECIMAL(38,0))) AS {_quote(name + '__sum')}",
-                f"CAST({median} AS DOUBLE) AS {_quote(name + '__med')}",
+                f"CAST(percentile_approx({v}, 0.5, {APPROX_ACCURACY}) AS DOUBLE) AS {_quote(name + '__med')}",
                 f"stddev_samp({v}) AS {_quote(name + '__std')}",
                 f"CAST(min({v}) AS DOUBLE) AS {_quote(name + '__min')}",
                 f"CAST(max({v}) AS DOUBLE) AS {_quote(name + '__max')}",
@@ -75,7 +117,6 @@ def column_profile(df: DataFrame, table_name: str, exact_median: bool = True) ->
                 return f"CAST(NULL AS {sql_type})"
             return f"CAST(CASE WHEN {n} > 0 THEN {template.replace('@', _quote(name + '__' + suffix))} END AS {sql_type})"
 
-        median = "round(round(@, 9), 2)" if exact_median else "@"
         entries.append(
             "named_struct("
             f"'column_name', {_sql_literal(name)}, 'position', {pos}, "
@@ -83,13 +124,22 @@ def column_profile(df: DataFrame, table_name: str, exact_median: bool = True) ->
             f"'null_pct', {round_count_ratio_sql(nulls + ' * 100', '_rows', 2)}, "
             f"'completeness_pct', {round_count_ratio_sql(n + ' * 100', '_rows', 2)}, "
             f"'mean', {stat('sum', round_ratio_sql('@', n + ' * 1000000000', 2), 'DOUBLE')}, "
-            f"'median', {stat('med', median, 'DOUBLE')}, "
+            f"'median', {stat('med', '@', 'DOUBLE')}, "
             f"'std', {stat('std', 'round(@, 2)', 'DOUBLE')}, "
             f"'min', {stat('min', 'round(@, 2)', 'DOUBLE')}, "
             f"'max', {stat('max', 'round(@, 2)', 'DOUBLE')}, "
             f"'negative_count', {stat('neg', '@', 'BIGINT')}, "
             f"'zero_count', {stat('zero', '@', 'BIGINT')})")
-    return wide.selectExpr(f"{_sql_literal(table_name)} AS table_name", f"inline(array({', '.join(entries)}))")
+    rows = wide.selectExpr(f"{_sql_literal(table_name)} AS table_name", f"inline(array({', '.join(entries)}))")
+    numeric = [c for c in df.columns if _is_numeric(df, c)]
+    if not exact_median or not numeric:
+        return rows
+    medians = exact_medians(df, numeric).select(
+        "column_name", F.round(F.round(F.col("median"), 9), 2).alias("_exact_median"))
+    # both sides have one row per column: the join is small
+    return (rows.join(F.broadcast(medians), "column_name", "left")
+            .withColumn("median", F.when(F.col("median").isNotNull(), F.col("_exact_median")))
+            .select(*rows.columns))
 
 
 def duplicate_profile(df: DataFrame) -> DataFrame:

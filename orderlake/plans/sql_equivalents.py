@@ -403,3 +403,40 @@ p AS (SELECT customer_unique_id, count(DISTINCT order_id) AS orders FROM o JOIN
 a AS (SELECT count(*) AS persons, count(*) FILTER (WHERE orders > 1) AS repeat_persons, sum(orders) AS n FROM p)
 SELECT persons, repeat_persons, {_rr('repeat_persons * 100', 'persons', 1)} AS repeat_pct,
        {_rr('n', 'persons', 2)} AS avg_orders_per_person FROM a"""
+
+
+def _column_profile_sql() -> str:
+    """Per column of every export: completeness and exact 2-decimal statistics."""
+    from orderlake.contracts import CONTRACTS
+
+    names = ["mean", "median", "std", "min", "max", "negative_count", "zero_count"]
+    parts = []
+    for table, contract in CONTRACTS.items():
+        for pos, col in enumerate(contract.columns, 1):
+            c = f'"{col.name}"'
+            v = f"(CASE WHEN NOT isnan({c}) THEN {c} END)" if col.dtype == "double" else c
+            n = f"count({v})"
+            nulls = f"(count(*) - {n})"
+            if col.dtype in ("integer", "double"):
+                billionths = f"sum(CAST({v}::DECIMAL(38,9) * 1000000000 AS HUGEINT))"
+                stats = [
+                    f"CASE WHEN {n} > 0 THEN {_rr(billionths, f'{n} * 1000000000', 2)} END",
+                    f"CAST(round(median({v}::DECIMAL(38,9)), 2) AS DOUBLE)",
+                    f"round(stddev_samp({v}), 2)",
+                    f"round(min({v})::DOUBLE, 2)",
+                    f"round(max({v})::DOUBLE, 2)",
+                    f"CASE WHEN {n} > 0 THEN count(*) FILTER (WHERE {v} < 0) END",
+                    f"CASE WHEN {n} > 0 THEN count(*) FILTER (WHERE {v} = 0) END",
+                ]
+            else:
+                stats = ["NULL::DOUBLE"] * 5 + ["NULL::BIGINT"] * 2
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col.name}' AS column_name, {pos} AS position, "
+                f"{nulls} AS null_count, {_rr(f'{nulls} * 100', 'count(*)', 2)} AS null_pct, "
+                f"{_rr(f'{n} * 100', 'count(*)', 2)} AS completeness_pct, "
+                + ", ".join(f"{e} AS {a}" for e, a in zip(stats, names))
+                + f" FROM shop_{table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE = _column_profile_sql()

@@ -196,3 +196,35 @@ def test_all_contracts_validate_exports(spark, sf001):
     results = quality.validate_exports(spark, sf001)
     names = {r.table_name for r in results.select("table_name").distinct().collect()}
     assert names == set(CONTRACTS)
+
+
+def test_exact_medians_brute_force(spark, sf001):
+    import statistics
+
+    for name in ("items", "payments", "products", "reviews"):
+        df = read_export(spark, sf001, name)
+        numeric = [f.name for f in df.schema.fields if f.dataType.typeName() in ("integer", "double")]
+        got = {r.column_name: r.median for r in profiling.exact_medians(df, numeric).collect()}
+        pdf = df.toPandas()
+        for col in numeric:
+            values = [float(v) for v in pdf[col].dropna()]
+            assert got[col] == statistics.median(values), (name, col)
+
+
+def test_exact_medians_small_and_skewed(spark):
+    cases = {
+        "one": [7.0],
+        "two": [1.0, 4.0],
+        "odd": [5.0, 1.0, 3.0],
+        "hot": [2.0] * 500 + [1.0] * 10 + [9.0] * 600,
+        "spread": [float(i) for i in range(1000)],
+        "nan_and_null": [float("nan"), None, 3.0, 1.0],
+    }
+    rows = [(k, v) for k, values in cases.items() for v in values]
+    df = spark.createDataFrame(rows, "k string, x double")
+    for key, values in cases.items():
+        got = profiling.exact_medians(df.where(F.col("k") == key), ["x"]).first().median
+        clean = sorted(v for v in values if v is not None and v == v)
+        mid = len(clean) // 2
+        expected = clean[mid] if len(clean) % 2 else (clean[mid - 1] + clean[mid]) / 2
+        assert got == expected, key

@@ -48,6 +48,7 @@ CASES = {
     "feed_ingest_counts": (feed.feed_ingest_counts, sql.FEED_INGEST_COUNTS),
     "source_ingest": (feed.source_ingest, sql.SOURCE_INGEST),
     "repeat_customers": (kpis.repeat_customers, sql.REPEAT_CUSTOMERS),
+    "column_profile": (quality.column_profile, sql.COLUMN_PROFILE),
 }
 
 
