@@ -440,3 +440,146 @@ def _column_profile_sql() -> str:
 
 
 COLUMN_PROFILE = _column_profile_sql()
+
+LEAST_COMPLETE_COLUMNS = f"""WITH p AS ({COLUMN_PROFILE})
+SELECT table_name, CAST(row_number() OVER (PARTITION BY table_name ORDER BY completeness_pct, position) AS INTEGER)
+       AS rank, column_name, completeness_pct
+FROM p QUALIFY rank <= 3"""
+
+
+def _quality_report_sql() -> str:
+    from orderlake.contracts import CONTRACTS
+
+    parts = []
+    for table, contract in CONTRACTS.items():
+        k = len(contract.columns)
+        parts.append(
+            f"SELECT '{table}' AS table_name, count(*) AS row_count, {k} AS column_count, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_{table})) AS full_duplicate_rows "
+            f"FROM shop_{table}")
+    sizes = "\nUNION ALL\n".join(parts)
+    return f"""WITH p AS ({COLUMN_PROFILE}),
+comp AS (SELECT table_name, sum(CAST(round(completeness_pct * 100) AS BIGINT)) AS csum FROM p GROUP BY table_name),
+s AS ({sizes}),
+d AS (SELECT s.*, csum, {_rr('full_duplicate_rows * 100', 'row_count', 2)} AS full_duplicate_pct FROM s JOIN comp USING (table_name))
+SELECT table_name, row_count, column_count, full_duplicate_rows, full_duplicate_pct,
+       row_count - full_duplicate_rows AS unique_rows,
+       CASE WHEN row_count > 0 THEN least(greatest(
+           {_rr('csum - column_count * CAST(round(full_duplicate_pct * 100) AS BIGINT)', 'column_count * 100', 2)},
+           0.0), 100.0) END AS overall_score
+FROM d"""
+
+
+QUALITY_REPORT = _quality_report_sql()
+
+
+def _validation_sql() -> str:
+    """One row per contract check of every export, as contract validation defines them."""
+    from orderlake.contracts import CONTRACTS
+
+    rows = []
+    for table, contract in CONTRACTS.items():
+        src = f"shop_{table}"
+
+        def check(name: str, count_sql: str, kind: str = "error") -> str:
+            if kind == "error":
+                sev = "CASE WHEN n > 0 THEN 'ERROR' ELSE 'PASSED' END"
+                return (f"SELECT '{table}' AS table_name, '{name}' AS \"check\", {sev} AS severity, "
+                        f"n AS affected_rows FROM (SELECT ({count_sql}) AS n)")
+            return f"SELECT '{table}', '{name}', 'WARNING', n FROM (SELECT ({count_sql}) AS n) WHERE {kind}"
+
+        rows.append(check("required_columns", "0"))
+        for col in contract.columns:
+            c = f'"{col.name}"'
+            missing = f"({c} IS NULL OR isnan({c}))" if col.dtype == "double" else f"{c} IS NULL"
+            nulls = f"SELECT count(*) FILTER (WHERE {missing}) FROM {src}"
+            if not col.nullable:
+                rows.append(check(f"null_check_{col.name}", nulls))
+            else:
+                rows.append(check(f"high_null_{col.name}", nulls, f"n * 5 > (SELECT count(*) FROM {src}) * 4"))
+            if col.dtype in ("integer", "double"):
+                if col.min_value is not None:
+                    rows.append(check(f"min_value_{col.name}",
+                                      f"SELECT count(*) FILTER (WHERE {c} < {col.min_value!r}) FROM {src}"))
+                if col.max_value is not None:
+                    rows.append(check(f"max_value_{col.name}",
+                                      f"SELECT count(*) FILTER (WHERE {c} > {col.max_value!r}) FROM {src}"))
+            if col.allowed_values:
+                values = ", ".join(f"'{v}'" for v in col.allowed_values)
+                rows.append(check(f"allowed_values_{col.name}",
+                                  f"SELECT count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({values})) FROM {src}"))
+        pk = ", ".join(f'"{k}"' for k in contract.primary_key)
+        rows.append(check("primary_key_uniqueness",
+                          f"SELECT (SELECT count(*) FROM {src}) - (SELECT count(*) FROM (SELECT DISTINCT {pk} FROM {src}))"))
+        rows.append(check("duplicate_rows",
+                          f"SELECT (SELECT count(*) FROM {src}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {src}))",
+                          "n > 0"))
+    return "\nUNION ALL\n".join(rows)
+
+
+VALIDATE_ALL_TABLES = _validation_sql()
+
+DELIVERY_TAB = f"""SELECT ov.*, tr.trend_pct, tr.direction,
+       CASE WHEN ov.late_pct IS NULL THEN NULL WHEN ov.late_pct > 40 THEN 'danger'
+            WHEN ov.late_pct > 20 THEN 'warning' ELSE 'success' END AS late_level,
+       (SELECT customer_state FROM ({TOP_STATES}) WHERE rank = 1) AS busiest_state,
+       (SELECT customer_state FROM ({WORST_STATE})) AS worst_state
+FROM ({DELIVERY_OVERVIEW}) ov, ({LATE_RATE_TREND}) tr"""
+
+REVIEW_TAB = f"""SELECT ov.*,
+       CASE WHEN avg_score IS NULL THEN NULL WHEN avg_score >= 4 THEN 'green' WHEN avg_score >= 3 THEN 'orange'
+            ELSE 'red' END AS score_level,
+       CASE WHEN complaint_pct_of_bad IS NULL THEN NULL WHEN complaint_pct_of_bad >= 60 THEN 'danger'
+            WHEN complaint_pct_of_bad >= 40 THEN 'warning' ELSE 'info' END AS complaint_level,
+       (SELECT sentiment FROM ({SENTIMENT_DISTRIBUTION}) ORDER BY reviews DESC, sentiment COLLATE "C" LIMIT 1)
+           AS top_sentiment
+FROM ({REVIEW_OVERVIEW}) ov"""
+
+PAYMENT_TAB = f"""SELECT ov.*,
+       CASE WHEN installment_pct IS NULL THEN NULL WHEN installment_pct >= 45 THEN 'success' ELSE 'warning' END
+           AS installment_level,
+       CASE WHEN installment_pct IS NULL THEN NULL ELSE installment_pct BETWEEN 40 AND 60 END AS installment_on_target,
+       (SELECT count(*) FROM ({PAYMENT_METHODS})) AS methods,
+       (SELECT payment_type FROM ({TOP_PAYMENT_METHOD})) AS top_method
+FROM ({PAYMENT_OVERVIEW}) ov"""
+
+CATEGORY_TAB = f"""SELECT ov.*,
+       CASE WHEN freight_ratio_pct IS NULL THEN NULL WHEN freight_ratio_pct > 30 THEN 'danger'
+            WHEN freight_ratio_pct > 20 THEN 'warning' ELSE 'none' END AS freight_level,
+       (SELECT product_category_name_english FROM ({TOP_CATEGORIES}) WHERE rank = 1) AS busiest_category,
+       coalesce((SELECT list(product_category_name_english ORDER BY rank) FROM ({HIGH_FREIGHT_CATEGORIES})),
+                []::VARCHAR[]) AS high_freight
+FROM ({CATEGORY_OVERVIEW}) ov"""
+
+KPI_BANDS = f"""WITH d AS ({DELIVERY_OVERVIEW}), r AS ({REVIEW_OVERVIEW}), p AS ({PAYMENT_OVERVIEW}),
+c AS ({CATEGORY_OVERVIEW}), t AS ({LATE_RATE_TREND})
+SELECT 'late_pct' AS metric, late_pct AS value, CASE WHEN late_pct IS NULL THEN NULL WHEN late_pct > 40 THEN 'danger'
+       WHEN late_pct > 20 THEN 'warning' ELSE 'success' END AS level FROM d
+UNION ALL SELECT 'complaint_pct_of_bad', complaint_pct_of_bad, CASE WHEN complaint_pct_of_bad IS NULL THEN NULL
+       WHEN complaint_pct_of_bad >= 60 THEN 'danger' WHEN complaint_pct_of_bad >= 40 THEN 'warning' ELSE 'info' END FROM r
+UNION ALL SELECT 'avg_score', avg_score, CASE WHEN avg_score IS NULL THEN NULL WHEN avg_score >= 4 THEN 'green'
+       WHEN avg_score >= 3 THEN 'orange' ELSE 'red' END FROM r
+UNION ALL SELECT 'installment_pct', installment_pct, CASE WHEN installment_pct IS NULL THEN NULL
+       WHEN installment_pct >= 45 THEN 'success' ELSE 'warning' END FROM p
+UNION ALL SELECT 'freight_ratio_pct', freight_ratio_pct, CASE WHEN freight_ratio_pct IS NULL THEN NULL
+       WHEN freight_ratio_pct > 30 THEN 'danger' WHEN freight_ratio_pct > 20 THEN 'warning' ELSE 'none' END FROM c
+UNION ALL SELECT 'late_trend_pct', trend_pct, CASE WHEN trend_pct IS NULL THEN NULL WHEN trend_pct > 0 THEN 'worse'
+       WHEN trend_pct < 0 THEN 'better' ELSE 'unchanged' END FROM t"""
+
+QUALITY_TAB = f"""WITH q AS ({QUALITY_REPORT}), v AS ({VALIDATE_ALL_TABLES}),
+c AS (SELECT table_name, count(*) FILTER (WHERE severity = 'ERROR') AS errors,
+             count(*) FILTER (WHERE severity = 'WARNING') AS warnings FROM v GROUP BY table_name)
+SELECT q.table_name, overall_score,
+       CASE WHEN overall_score IS NULL THEN NULL WHEN overall_score >= 90 THEN 'green'
+            WHEN overall_score >= 70 THEN 'orange' ELSE 'red' END AS score_level,
+       coalesce(errors, 0) AS errors, coalesce(warnings, 0) AS warnings
+FROM q LEFT JOIN c USING (table_name)"""
+
+VALIDATION_SUMMARY = f"""WITH v AS ({VALIDATE_ALL_TABLES}),
+per AS (SELECT table_name, count(*) FILTER (WHERE severity = 'ERROR') AS violations,
+               count(*) FILTER (WHERE severity = 'WARNING') AS warnings,
+               count(*) FILTER (WHERE severity = 'PASSED') AS passed FROM v GROUP BY table_name)
+SELECT *, CASE WHEN violations = 0 THEN 'PASSED' ELSE 'FAILED' END AS status FROM per
+UNION ALL
+SELECT 'ALL', sum(violations), sum(warnings), sum(passed),
+       CASE WHEN sum(violations) = 0 THEN 'PASSED' ELSE 'FAILED' END FROM per"""

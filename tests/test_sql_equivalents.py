@@ -49,6 +49,16 @@ CASES = {
     "source_ingest": (feed.source_ingest, sql.SOURCE_INGEST),
     "repeat_customers": (kpis.repeat_customers, sql.REPEAT_CUSTOMERS),
     "column_profile": (quality.column_profile, sql.COLUMN_PROFILE),
+    "least_complete_columns": (quality.least_complete_columns, sql.LEAST_COMPLETE_COLUMNS),
+    "quality_report": (quality.quality_report, sql.QUALITY_REPORT),
+    "validate_all_tables": (quality.validate_all_tables, sql.VALIDATE_ALL_TABLES),
+    "delivery_tab": (kpis.delivery_tab, sql.DELIVERY_TAB),
+    "review_tab": (kpis.review_tab, sql.REVIEW_TAB),
+    "payment_tab": (kpis.payment_tab, sql.PAYMENT_TAB),
+    "category_tab": (kpis.category_tab, sql.CATEGORY_TAB),
+    "kpi_bands": (kpis.kpi_bands, sql.KPI_BANDS),
+    "quality_tab": (quality.quality_tab, sql.QUALITY_TAB),
+    "validation_summary": (quality.validation_summary, sql.VALIDATION_SUMMARY),
 }
 
 
