@@ -41,6 +41,10 @@ def review_mart_frame(spark: SparkSession, source_dir: str, mode: str = "keyword
     return marts.review_mart(silver_reviews_frame(spark, source_dir, mode))
 
 
+def review_mart_lexicon_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review_mart_frame(spark, source_dir, "lexicon")
+
+
 def payment_mart_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.payment_mart(silver_payments_frame(spark, source_dir))
 
@@ -91,7 +95,7 @@ def review_mart(spark: SparkSession, source_dir: str, lake_dir: str | None = Non
 
 def review_mart_lexicon(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The review mart with lexicon-classifier flags; write gold/review_kpis_lexicon."""
-    return _materialize(spark, review_mart_frame(spark, source_dir, "lexicon"), lake_dir, "review_mart_lexicon",
+    return _materialize(spark, review_mart_lexicon_frame(spark, source_dir), lake_dir, "review_mart_lexicon",
                         "gold", "review_kpis_lexicon")
 
 

@@ -583,3 +583,71 @@ SELECT *, CASE WHEN violations = 0 THEN 'PASSED' ELSE 'FAILED' END AS status FRO
 UNION ALL
 SELECT 'ALL', sum(violations), sum(warnings), sum(passed),
        CASE WHEN sum(violations) = 0 THEN 'PASSED' ELSE 'FAILED' END FROM per"""
+
+# Unicode whitespace as Java's (?U)\s sees it: ASCII controls \t \n \x0B \f \r, U+0085 and every Z separator.
+_WS = r"\t\n\x0B\f\r\x{85}\p{Z}"
+
+
+def _normalize(text: str) -> str:
+    folded = f"translate(lower(coalesce({text}, '')), 'áàãâäéèêëíìîïóòõôöúùûüç', 'aaaaaeeeeiiiiooooouuuuc')"
+    spaced = f"regexp_replace({folded}, '[^a-z0-9{_WS}]', ' ', 'g')"
+    return f"regexp_replace({spaced}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+
+
+def _list(words) -> str:
+    return "[" + ", ".join(f"'{w}'" for w in words) + "]"
+
+
+def _lexicon_columns() -> str:
+    from orderlake.functions import lexicon
+
+    t = "t"
+    tokens = f"list_distinct(string_split_regex({t}, '[{_WS}]+'))"
+    pos = f"len(list_filter({tokens}, lambda w: list_contains({_list(lexicon.LEXICON_POSITIVE)}, w)))"
+    neg = f"len(list_filter({tokens}, lambda w: list_contains({_list(lexicon.LEXICON_NEGATIVE)}, w)))"
+    complaint = " OR ".join(f"contains({t}, '{w}')" for w in lexicon.LEXICON_COMPLAINT)
+    return (f"CASE WHEN {neg} > {pos} THEN 'negative' WHEN {pos} > {neg} THEN 'positive' ELSE 'neutral' END "
+            f"AS lex_sentiment, ({complaint}) AS lex_complaint")
+
+
+_LEXICON_CTE = f"""
+lx AS (
+  SELECT *, {_lexicon_columns()}
+  FROM (SELECT *, {_normalize("coalesce(review_comment_title, '') || ' ' || coalesce(review_comment_message, '')")} AS t
+        FROM shop_reviews)
+)"""
+
+TEXT_NORMALIZE = f"""SELECT review_id, review_comment_message, {_normalize('review_comment_message')} AS normalized
+FROM shop_reviews"""
+
+LEXICON_SENTIMENT = f"WITH {_LEXICON_CTE} SELECT review_id, lex_sentiment AS sentiment FROM lx"
+LEXICON_COMPLAINT = f"WITH {_LEXICON_CTE} SELECT review_id, lex_complaint AS is_delivery_complaint FROM lx"
+
+REVIEW_ENRICH = f"""WITH {_LEXICON_CTE}
+SELECT review_id, order_id, review_score, lex_sentiment AS sentiment, lex_complaint AS is_delivery_complaint,
+       coalesce(review_score <= 3, false) AS is_bad_review,
+       coalesce(review_score <= 3, false) AND lex_complaint AS delivery_complaint_in_bad_review
+FROM lx"""
+
+REVIEW_MART_LEXICON = f"""WITH {_LEXICON_CTE}
+SELECT order_id, review_score, review_score <= 3 AS is_bad_review, lex_complaint AS is_delivery_complaint,
+       review_score <= 3 AND lex_complaint AS delivery_complaint_in_bad_review, lex_sentiment AS sentiment,
+       {_parse('review_creation_date')} AS review_creation_date, review_comment_message IS NOT NULL AS has_comment
+FROM lx WHERE order_id IS NOT NULL AND review_score IS NOT NULL"""
+
+CLASSIFIER_AGREEMENT = f"""WITH {_LEXICON_CTE}
+SELECT regex_sentiment, lexicon_sentiment, regex_complaint, lexicon_complaint, count(*) AS reviews
+FROM (
+  SELECT CASE WHEN contains(m, 'pessimo') OR contains(m, 'horrivel') OR contains(m, 'problema') OR contains(m, 'defeito')
+                   OR contains(m, 'quebrado') OR contains(m, 'ruim') OR contains(m, 'cancelado') THEN 'negative'
+              WHEN contains(m, 'excelente') OR contains(m, 'otimo') OR contains(m, 'perfeito') OR contains(m, 'rapido')
+                   OR contains(m, 'recomendo') OR contains(m, 'amei') OR contains(m, 'qualidade') THEN 'positive'
+              ELSE 'neutral' END AS regex_sentiment,
+         lex_sentiment AS lexicon_sentiment,
+         (contains(m, 'atraso') OR contains(m, 'atrasou') OR contains(m, 'nao recebi') OR contains(m, 'nao chegou')
+          OR contains(m, 'demora') OR contains(m, 'demorou') OR contains(m, 'prazo') OR contains(m, 'entrega')
+          OR contains(m, 'extraviado') OR contains(m, 'perdido')) AS regex_complaint,
+         lex_complaint AS lexicon_complaint
+  FROM (SELECT *, lower(coalesce(review_comment_message, '')) AS m FROM lx
+        WHERE order_id IS NOT NULL AND review_score IS NOT NULL))
+GROUP BY ALL"""

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import diff, duckdb_with_views, rows_of, sql_rows
-from orderlake.plans import feed, kpis, layers, quality
+from orderlake.plans import feed, kpis, layers, quality, text
 from orderlake.plans import sql_equivalents as sql
 
 CASES = {
@@ -59,6 +59,12 @@ CASES = {
     "kpi_bands": (kpis.kpi_bands, sql.KPI_BANDS),
     "quality_tab": (quality.quality_tab, sql.QUALITY_TAB),
     "validation_summary": (quality.validation_summary, sql.VALIDATION_SUMMARY),
+    "text_normalize": (text.text_normalize, sql.TEXT_NORMALIZE),
+    "lexicon_sentiment": (text.lexicon_sentiment, sql.LEXICON_SENTIMENT),
+    "lexicon_complaint": (text.lexicon_complaint, sql.LEXICON_COMPLAINT),
+    "review_enrich": (text.review_enrich, sql.REVIEW_ENRICH),
+    "review_mart_lexicon": (layers.review_mart_lexicon_frame, sql.REVIEW_MART_LEXICON),
+    "classifier_agreement": (text.classifier_agreement, sql.CLASSIFIER_AGREEMENT),
 }
 
 
