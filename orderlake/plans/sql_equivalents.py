@@ -651,3 +651,84 @@ FROM (
   FROM (SELECT *, lower(coalesce(review_comment_message, '')) AS m FROM lx
         WHERE order_id IS NOT NULL AND review_score IS NOT NULL))
 GROUP BY ALL"""
+
+
+# The broker feed decoded as bronze rows: payloads that are UTF-8 JSON objects fill the contract
+# columns by type (strings from JSON strings, integers from JSON integers, doubles from any number).
+
+def _json_field(name: str, dtype: str) -> str:
+    path = f"'$.{name}'"
+    kind = f"json_type(p, {path})"
+    if dtype == "integer":
+        return f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(p, {path}) AS INTEGER) END"
+    if dtype == "double":
+        return (f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                f"THEN TRY_CAST(json_extract(p, {path}) AS DOUBLE) END")
+    return f"CASE WHEN {kind} = 'VARCHAR' THEN json_extract_string(p, {path}) END"
+
+
+def _feed_ctes(prefix: str) -> str:
+    """CTEs ``feed`` (every message with its validity) and ``<prefix><table>`` (decoded rows per topic)."""
+    from orderlake.contracts import CONTRACTS
+
+    # p is the payload text when it is one JSON object and '{}' otherwise, so decoding never fails
+    ctes = ["""feed AS (
+  SELECT topic, kafka_partition, kafka_offset, payload, ok, CASE WHEN ok THEN txt ELSE '{}' END AS p
+  FROM (SELECT *, coalesce(json_type(CASE WHEN json_valid(txt) THEN txt ELSE 'null' END) = 'OBJECT', false) AS ok
+        FROM (SELECT *, TRY(decode(payload)) AS txt FROM topic_messages)))"""]
+    for table, contract in CONTRACTS.items():
+        cols = ", ".join(f"{_json_field(c.name, c.dtype if c.dtype != 'timestamp' else 'string')} AS {c.name}"
+                         for c in contract.columns)
+        ctes.append(f"{prefix}{table} AS (SELECT {cols} FROM feed WHERE topic = 'shop.{table}' AND ok)")
+    return ",\n".join(ctes)
+
+
+_ENTITY_VALUES = ", ".join(f"('shop.{t}')" for t in ("orders", "items", "customers", "payments", "reviews",
+                                                     "products", "sellers"))
+
+BRONZE_STREAM = f"""WITH {_feed_ctes('bronze_')},
+t(topic) AS (VALUES {_ENTITY_VALUES}),
+c AS (SELECT topic, count(*) AS messages, count(*) FILTER (WHERE ok) AS bronze_rows,
+             count(*) FILTER (WHERE NOT ok) AS malformed FROM feed GROUP BY topic)
+SELECT t.topic, coalesce(messages, 0) AS messages, coalesce(bronze_rows, 0) AS bronze_rows,
+       coalesce(malformed, 0) AS malformed
+FROM t LEFT JOIN c USING (topic)"""
+
+DEAD_LETTER_CAPTURE = f"""WITH {_feed_ctes('bronze_')}
+SELECT topic, kafka_partition, kafka_offset,
+       CASE WHEN NOT ok THEN topic ELSE {_json_field('_source_topic', 'string')} END AS source_topic,
+       CASE WHEN NOT ok THEN 'malformed_json' ELSE {_json_field('_dead_reason', 'string')} END AS dead_reason,
+       payload
+FROM feed WHERE topic = 'shop.dead_letter' OR NOT ok"""
+
+_FEED_AS_EXPORTS = _feed_ctes("shop_")
+
+SILVER_STREAM = f"WITH {_FEED_AS_EXPORTS}, {_SILVER_ORDERS_CTE} SELECT * FROM silver_orders"
+GOLD_STREAM = f"WITH {_FEED_AS_EXPORTS}, {_SILVER_ORDERS_CTE} SELECT * FROM mart"
+
+GOLD_SUMMARIES = f"""WITH {_FEED_AS_EXPORTS}, {_SILVER_ORDERS_CTE},
+s AS (SELECT customer_state, count(order_id) AS total_orders, count(*) FILTER (WHERE is_late) AS late_orders,
+             sum({_cents('delivery_days')}) AS dsum, count(delivery_days) AS dn
+      FROM mart WHERE customer_state IS NOT NULL GROUP BY customer_state)
+SELECT customer_state, total_orders, late_orders, {_rr('late_orders * 100', 'total_orders', 1)} AS late_pct,
+       {_rr('dsum', 'dn * 100', 1)} AS avg_delivery_days FROM s"""
+
+LAKE_END_TO_END = f"""WITH {_FEED_AS_EXPORTS}, {_SILVER_ORDERS_CTE}, {_ITEMS_CTE}, {_PAYMENTS_CTE}, {_REVIEWS_CTE}
+SELECT 'bronze' AS layer, 'orders' AS table_name, (SELECT count(*) FROM shop_orders) AS row_count
+UNION ALL SELECT 'bronze', 'items', (SELECT count(*) FROM shop_items)
+UNION ALL SELECT 'bronze', 'customers', (SELECT count(*) FROM shop_customers)
+UNION ALL SELECT 'bronze', 'payments', (SELECT count(*) FROM shop_payments)
+UNION ALL SELECT 'bronze', 'reviews', (SELECT count(*) FROM shop_reviews)
+UNION ALL SELECT 'bronze', 'products', (SELECT count(*) FROM shop_products)
+UNION ALL SELECT 'bronze', 'sellers', (SELECT count(*) FROM shop_sellers)
+UNION ALL SELECT 'silver', 'orders', (SELECT count(*) FROM silver_orders)
+UNION ALL SELECT 'silver', 'items', (SELECT count(*) FROM silver_items)
+UNION ALL SELECT 'silver', 'payments', (SELECT count(*) FROM silver_payments)
+UNION ALL SELECT 'silver', 'reviews', (SELECT count(*) FROM silver_reviews)
+UNION ALL SELECT 'gold', 'delivery_kpis', (SELECT count(*) FROM mart)
+UNION ALL SELECT 'gold', 'review_kpis', (SELECT count(*) FROM rmart)
+UNION ALL SELECT 'gold', 'payment_kpis', (SELECT count(*) FROM pmart)
+UNION ALL SELECT 'gold', 'category_kpis', (SELECT count(*) FROM cmart)
+UNION ALL SELECT 'dead_letter', 'dead_letters', (SELECT count(*) FROM feed WHERE topic = 'shop.dead_letter' OR NOT ok)"""
+
+VALIDATE_BRONZE_FEED = f"WITH {_FEED_AS_EXPORTS} {_validation_sql()}"

@@ -47,6 +47,13 @@ CASES = {
     "recent_violations": (quality.recent_violations, sql.RECENT_VIOLATIONS),
     "feed_ingest_counts": (feed.feed_ingest_counts, sql.FEED_INGEST_COUNTS),
     "source_ingest": (feed.source_ingest, sql.SOURCE_INGEST),
+    "bronze_stream": (feed.bronze_stream, sql.BRONZE_STREAM),
+    "dead_letter_capture": (feed.dead_letter_capture, sql.DEAD_LETTER_CAPTURE),
+    "silver_stream": (feed.silver_stream, sql.SILVER_STREAM),
+    "gold_stream": (feed.gold_stream, sql.GOLD_STREAM),
+    "gold_summaries": (feed.gold_summaries, sql.GOLD_SUMMARIES),
+    "lake_end_to_end": (feed.lake_end_to_end, sql.LAKE_END_TO_END),
+    "validate_bronze_feed": (feed.validate_bronze_feed, sql.VALIDATE_BRONZE_FEED),
     "repeat_customers": (kpis.repeat_customers, sql.REPEAT_CUSTOMERS),
     "column_profile": (quality.column_profile, sql.COLUMN_PROFILE),
     "least_complete_columns": (quality.least_complete_columns, sql.LEAST_COMPLETE_COLUMNS),
