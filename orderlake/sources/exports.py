@@ -30,8 +30,12 @@ def read_export(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
 
 
 def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:
-    """Header CSV with quoted multi-line fields; the declared schema unless ``infer``."""
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    """Header CSV with quoted multi-line fields; the declared schema unless ``infer``.
+
+    Leading and trailing spaces inside fields are kept: review text carries them.
+    """
+    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if infer or schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
