@@ -42,42 +42,65 @@ def _sql_literal(text: str) -> str:
 MEDIAN_BUCKETS = 256
 
 
-def exact_medians(df: DataFrame, columns: list[str], buckets: int = MEDIAN_BUCKETS) -> DataFrame:
-    """Exact median (mean of the two middle values for an even count) of each numeric column.
+def numeric_values(df: DataFrame, table_name: str) -> DataFrame:
+    """Long form ``table_name, column_name, v`` of every non-null, non-NaN numeric value."""
+    numeric = [c for c in df.columns if _is_numeric(df, c)]
+    if not numeric:
+        return df.sparkSession.createDataFrame([], "table_name string, column_name string, v double")
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _value(df, c).cast("double").alias("v"))
+                        for c in numeric])
+    return (df.select(F.explode(entries).alias("e"))
+            .select(F.lit(table_name).alias("table_name"), "e.column_name", "e.v")
+            .where(F.col("v").isNotNull()))
+
 
+def exact_medians(values: DataFrame, buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+    """Exact median (mean of the two middle values for an even count) per (table_name, column_name).
+
+    ``values`` is the long form of ``numeric_values``, possibly of many tables.
     No task ever holds a whole column: values are first reduced to distinct
     values with counts (a repeated value, however hot, becomes one row), the
     distinct values are split into ``buckets`` ranges at approximate quantile
     cut points, per-bucket counts (a few hundred rows per column) locate the
     bucket holding the middle rank, and only that bucket's distinct values are
-    ranked. Returns ``column_name, median`` for columns with a value.
+    ranked.
     """
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _value(df, c).cast("double").alias("v"))
-                        for c in columns])
-    values = df.select(F.explode(entries).alias("e")).select("e.column_name", "e.v").where(F.col("v").isNotNull())
-    freq = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
+    key = ["table_name", "column_name"]
+    freq = values.groupBy(*key, "v").agg(F.count(F.lit(1)).alias("c"))
     cuts = [i / buckets for i in range(1, buckets)]
-    stats = freq.groupBy("column_name").agg(
+    stats = freq.groupBy(*key).agg(
         F.sum("c").alias("n"), F.percentile_approx("v", cuts, APPROX_ACCURACY).alias("cuts"))
     # one row per column: a size-bounded broadcast
-    bucketed = (freq.join(F.broadcast(stats), "column_name")
+    bucketed = (freq.join(F.broadcast(stats), key)
                 .withColumn("b", F.size(F.filter("cuts", lambda cut: cut < F.col("v"))))
                 .withColumn("k1", F.floor((F.col("n") + 1) / 2))
                 .withColumn("k2", F.floor((F.col("n") + 2) / 2))
                 .drop("cuts"))
-    before = Window.partitionBy("column_name").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (bucketed.groupBy("column_name", "b", "k1", "k2").agg(F.sum("c").alias("bc"))
+    before = Window.partitionBy(*key).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (bucketed.groupBy(*key, "b", "k1", "k2").agg(F.sum("c").alias("bc"))
               .withColumn("before", F.coalesce(F.sum("bc").over(before), F.lit(0))))
     covering = blocks.where((F.col("before") < F.col("k2")) & (F.col("before") + F.col("bc") >= F.col("k1")))
-    inside = bucketed.join(F.broadcast(covering.select("column_name", "b", "before")), ["column_name", "b"])
-    running = Window.partitionBy("column_name", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    inside = bucketed.join(F.broadcast(covering.select(*key, "b", "before")), [*key, "b"])
+    running = Window.partitionBy(*key, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = inside.withColumn("upto", F.col("before") + F.sum("c").over(running))
     ranked = ranked.withColumn("start", F.col("upto") - F.col("c") + 1)
     hit1 = (F.col("start") <= F.col("k1")) & (F.col("k1") <= F.col("upto"))
     hit2 = (F.col("start") <= F.col("k2")) & (F.col("k2") <= F.col("upto"))
-    picks = ranked.groupBy("column_name").agg(F.min(F.when(hit1, F.col("v"))).alias("v1"),
-                                              F.min(F.when(hit2, F.col("v"))).alias("v2"))
-    return picks.select("column_name", ((F.col("v1") + F.col("v2")) / 2).alias("median"))
+    picks = ranked.groupBy(*key).agg(F.min(F.when(hit1, F.col("v"))).alias("v1"),
+                                     F.min(F.when(hit2, F.col("v"))).alias("v2"))
+    return picks.select(*key, ((F.col("v1") + F.col("v2")) / 2).alias("median"))
+
+
+def with_exact_medians(profile: DataFrame, medians: DataFrame) -> DataFrame:
+    """Replace the median of profile rows by the exact median rounded to 2 decimals.
+
+    Both sides have one row per column, so the join is small.
+    """
+    exact = medians.select("table_name", "column_name",
+                           F.round(F.round(F.col("median"), 9), 2).alias("_exact_median"))
+    return (profile.join(F.broadcast(exact), ["table_name", "column_name"], "left")
+            .withColumn("median", F.when(F.col("median").isNotNull(), F.col("_exact_median")))
+            .select(*profile.columns))
 
 
 def column_profile(df: DataFrame, table_name: str, exact_median: bool = True) -> DataFrame:
@@ -131,15 +154,9 @@ def column_profile(df: DataFrame, table_name: str, exact_median: bool = True) ->
             f"'negative_count', {stat('neg', '@', 'BIGINT')}, "
             f"'zero_count', {stat('zero', '@', 'BIGINT')})")
     rows = wide.selectExpr(f"{_sql_literal(table_name)} AS table_name", f"inline(array({', '.join(entries)}))")
-    numeric = [c for c in df.columns if _is_numeric(df, c)]
-    if not exact_median or not numeric:
+    if not exact_median:
         return rows
-    medians = exact_medians(df, numeric).select(
-        "column_name", F.round(F.round(F.col("median"), 9), 2).alias("_exact_median"))
-    # both sides have one row per column: the join is small
-    return (rows.join(F.broadcast(medians), "column_name", "left")
-            .withColumn("median", F.when(F.col("median").isNotNull(), F.col("_exact_median")))
-            .select(*rows.columns))
+    return with_exact_medians(rows, exact_medians(numeric_values(df, table_name)))
 
 
 def duplicate_profile(df: DataFrame) -> DataFrame:

@@ -53,13 +53,16 @@ def validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.validation_summary(validate_exports(spark, source_dir))
 
 
-def _profiles(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {name: profiling.column_profile(read_export(spark, source_dir, name), name) for name in CONTRACTS}
-
-
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-column completeness and numeric statistics of every export column."""
-    return _union(list(_profiles(spark, source_dir).values()))
+    """Per-column completeness and numeric statistics of every export column.
+
+    Each export is profiled in one scan; the exact medians of all exports'
+    numeric columns are then computed together in one pass.
+    """
+    exports = {name: read_export(spark, source_dir, name) for name in CONTRACTS}
+    stats = _union([profiling.column_profile(df, name, exact_median=False) for name, df in exports.items()])
+    values = _union([profiling.numeric_values(df, name) for name, df in exports.items()])
+    return profiling.with_exact_medians(stats, profiling.exact_medians(values))
 
 
 def least_complete_columns(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:

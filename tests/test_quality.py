@@ -204,7 +204,8 @@ def test_exact_medians_brute_force(spark, sf001):
     for name in ("items", "payments", "products", "reviews"):
         df = read_export(spark, sf001, name)
         numeric = [f.name for f in df.schema.fields if f.dataType.typeName() in ("integer", "double")]
-        got = {r.column_name: r.median for r in profiling.exact_medians(df, numeric).collect()}
+        got = {r.column_name: r.median
+               for r in profiling.exact_medians(profiling.numeric_values(df, name)).collect()}
         pdf = df.toPandas()
         for col in numeric:
             values = [float(v) for v in pdf[col].dropna()]
@@ -223,7 +224,8 @@ def test_exact_medians_small_and_skewed(spark):
     rows = [(k, v) for k, values in cases.items() for v in values]
     df = spark.createDataFrame(rows, "k string, x double")
     for key, values in cases.items():
-        got = profiling.exact_medians(df.where(F.col("k") == key), ["x"]).first().median
+        got = profiling.exact_medians(profiling.numeric_values(df.where(F.col("k") == key).select("x"), "t")) \
+            .first().median
         clean = sorted(v for v in values if v is not None and v == v)
         mid = len(clean) // 2
         expected = clean[mid] if len(clean) % 2 else (clean[mid - 1] + clean[mid]) / 2
