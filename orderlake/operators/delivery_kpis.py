@@ -23,8 +23,11 @@ def date_range(df: DataFrame, column: str, date_start: str | None = None, date_e
     """Keep rows whose ``column`` lies from date_start 00:00 to date_end 00:00, inclusive.
 
     Each bound applies only when given; with a bound, null dates are dropped.
-    The rest of the end day is excluded, as the views define the range.
+    The rest of the end day is excluded, as the views define the range. A
+    frame without ``column`` (a mart that has no date) is returned unchanged.
     """
+    if column not in df.columns:
+        return df
     if date_start is not None:
         df = df.filter(F.col(column) >= day_start(date_start))
     if date_end is not None:

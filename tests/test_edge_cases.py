@@ -193,3 +193,8 @@ def test_round_count_ratio_matches_decimal(spark, pairs, digits):
     df = spark.createDataFrame(pairs, "n long, d long")
     got = [r[0] for r in df.select(round_count_ratio(F.col("n"), F.col("d"), digits)).collect()]
     assert got == [_half_up(n, d, digits) for n, d in pairs]
+
+
+def test_date_range_ignores_frames_without_the_column(spark):
+    df = spark.createDataFrame([(1,)], "x int")
+    assert delivery_kpis.date_range(df, "ts", "2018-01-01", "2018-12-31").count() == 1
