@@ -55,21 +55,6 @@ def cents(x: Column) -> Column:
     return (x.cast("decimal(20,2)") * F.lit(100)).cast(_WIDE)
 
 
-def round_half_away(x: Column, digits: int) -> Column:
-    """Round a double halves away from zero.
-
-    The value is first settled to 9 decimals so that a double just below an
-    exact tie (binary representation error) rounds as the tie it stands for.
-    Use ``round_ratio`` instead wherever the exact ratio is at hand.
-    """
-    return F.round(F.round(x, 9), digits)
-
-
-def safe_pct(part: Column, whole: Column) -> Column:
-    """part / whole * 100 as an unrounded double; null when whole is 0."""
-    return F.when(whole != 0, part / whole * F.lit(100.0))
-
-
 # The same rounding as SQL text, for jobs that build many expressions at once
 # (one parse per expression instead of one JVM call per expression node).
 

@@ -76,10 +76,6 @@ def profile_numeric_approx(spark: SparkSession, source_dir: str) -> DataFrame:
                    for name in CONTRACTS])
 
 
-QUALITY_COLUMNS = ("table_name", "row_count", "column_count", "full_duplicate_rows", "full_duplicate_pct",
-                   "unique_rows", "overall_score")
-
-
 def quality_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality report rows of all exports, each with its column profile array.
 

@@ -230,3 +230,13 @@ def test_exact_medians_small_and_skewed(spark):
         mid = len(clean) // 2
         expected = clean[mid] if len(clean) % 2 else (clean[mid - 1] + clean[mid]) / 2
         assert got == expected, key
+
+
+def test_contract_catalog_lists_every_column(spark):
+    from orderlake.contracts import catalog_frame
+
+    rows = catalog_frame(spark).collect()
+    assert len(rows) == sum(len(c.columns) for c in CONTRACTS.values())
+    status = next(r for r in rows if r.table_name == "orders" and r.column_name == "order_status")
+    assert status.nullable is False and "delivered" in status.allowed_values
+    assert {r.column_name for r in rows if r.table_name == "items" and r.in_primary_key} == {"order_id", "order_item_id"}
