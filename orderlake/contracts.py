@@ -173,8 +173,10 @@ TRANSLATION_SCHEMA = T.StructType([
 def catalog_frame(spark: SparkSession):
     """The contracts as a DataFrame: one row per table column with its rules."""
     rows = [
-        (c.table_name, c.version, c.owner, pos, col.name, col.dtype, col.nullable, col.min_value,
-         col.max_value, list(col.allowed_values) if col.allowed_values else None,
+        (c.table_name, c.version, c.owner, pos, col.name, col.dtype, col.nullable,
+         None if col.min_value is None else float(col.min_value),
+         None if col.max_value is None else float(col.max_value),
+         list(col.allowed_values) if col.allowed_values else None,
          col.name in c.primary_key)
         for c in CONTRACTS.values() for pos, col in enumerate(c.columns, 1)
     ]
