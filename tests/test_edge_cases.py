@@ -198,3 +198,23 @@ def test_round_count_ratio_matches_decimal(spark, pairs, digits):
 def test_date_range_ignores_frames_without_the_column(spark):
     df = spark.createDataFrame([(1,)], "x int")
     assert delivery_kpis.date_range(df, "ts", "2018-01-01", "2018-12-31").count() == 1
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from compare import rows_of
+    from orderlake.plans import kpis, quality
+
+    jobs = [
+        lambda: kpis.state_performance(spark, sf001, date_start="2022-01-01", date_end="2023-06-30"),
+        lambda: kpis.late_rate_trend(spark, sf001),
+        lambda: quality.rule_review_after_delivery(spark, sf001),
+        lambda: quality.rule_order_dates(spark, sf001),
+    ]
+    utc = [rows_of(job()) for job in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        elsewhere = [rows_of(job()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert elsewhere == utc
