@@ -68,14 +68,16 @@ def late_rate_trend(mart: DataFrame, ts_col: str = "order_purchase_timestamp") -
     """Late rate of the earlier versus the later half of the period, as a relative change.
 
     The midpoint is min + (max - min) / 2; comparing 2*t with min + max in
-    microseconds keeps the split exact. Rows at the midpoint are 'later'.
+    microseconds keeps the split exact. Rows at the midpoint are 'later'. The
+    bound is one scalar subquery, referenced once, and the halves are counted
+    in a single aggregate.
     """
     us = F.unix_micros(F.col(ts_col))
-    bounds = mart.agg(F.min(us).alias("lo"), F.max(us).alias("hi"), F.count(us).alias("n"))
-    b = bounds.select(F.struct("lo", "hi", "n")).scalar()
-    later = (us * 2) >= (b["lo"] + b["hi"])
-    late = F.coalesce(F.col("is_late"), F.lit(False))
-    counts = mart.filter(F.col(ts_col).isNotNull()).agg(
+    twice_mid = mart.agg(F.min(us) + F.max(us)).scalar()
+    flagged = (mart.where(F.col(ts_col).isNotNull())
+               .select((us * 2 >= twice_mid).alias("later"), F.coalesce(F.col("is_late"), F.lit(False)).alias("late")))
+    later, late = F.col("later"), F.col("late")
+    counts = flagged.agg(
         F.count_if(~later).alias("ne"), F.count_if(~later & late).alias("le"),
         F.count_if(later).alias("nl"), F.count_if(later & late).alias("ll"),
     )
@@ -83,7 +85,7 @@ def late_rate_trend(mart: DataFrame, ts_col: str = "order_purchase_timestamp") -
     enough = (ne + nl) >= 2
     earlier_rate = F.when(ne > 0, le / ne * 100).otherwise(F.lit(0.0))
     later_rate = F.when(nl > 0, ll / nl * 100).otherwise(F.lit(0.0))
-    # (ll/nl - le/ne) / (le/ne) * 100 == (ll*ne - le*nl) * 100 / (le*nl)
+    # (ll/nl - le/ne) / (le/ne) * 100 == (ll*ne - le*nl) * 100 / (le*nl), in exact decimals
     trend = (F.when(le == 0, F.lit(0.0))
              .when(nl == 0, F.lit(-100.0))
              .otherwise(round_ratio((ll.cast(_WIDE) * ne - le.cast(_WIDE) * nl) * 100, le.cast(_WIDE) * nl, 1)))
@@ -125,20 +127,21 @@ def histogram_from_values(values: DataFrame, bins: int = 40) -> DataFrame:
                    F.lit(0.0)).alias("mean_pos"),
     )
     s = stats.select(F.struct("lo", "hi", "n", "mean_pos")).scalar()
-    lo, hi = s["lo"], s["hi"]
+    lo, hi = F.col("s.lo"), F.col("s.hi")
     w = (hi - lo) / F.lit(float(bins))
     bin_of = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.floor((F.col("v") - lo) / w).cast("int") + 1, F.lit(bins)))
-    counts = values.select(bin_of.alias("bin"), "n").groupBy("bin").agg(F.sum("n").alias("orders"))
-    all_bins = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-                .where((s["n"] > 0) & ((hi != lo) | (F.col("bin") == 1))))
+    counts = (values.select("v", "n", s.alias("s")).select(bin_of.alias("bin"), "n")
+              .groupBy("bin").agg(F.sum("n").alias("orders")))
+    all_bins = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"), s.alias("s"))
+                .where((F.col("s.n") > 0) & ((hi != lo) | (F.col("bin") == 1))))
     return (all_bins.join(counts, "bin", "left")
             .select(
                 "bin",
                 (lo + (F.col("bin") - 1) * w).alias("bin_start"),
                 (lo + F.col("bin") * w).alias("bin_end"),
                 F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
-                s["mean_pos"].alias("mean_positive_delay"),
+                F.col("s.mean_pos").alias("mean_positive_delay"),
             ))
 
 
