@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import bands
-from orderlake.functions.dates import day_start
+from orderlake.functions.dates import day_start, utc_date
 from orderlake.functions.numeric import cents, round_count_ratio, round_ratio
 
 
@@ -97,6 +97,22 @@ def late_rate_trend(mart: DataFrame, ts_col: str = "order_purchase_timestamp") -
     return out.withColumn("direction", bands.trend_direction(F.col("trend_pct")))
 
 
+def monthly_trend(mart: DataFrame) -> DataFrame:
+    """Per UTC purchase month (yyyy-MM): orders, late orders, late share and mean delivery days (1 dp)."""
+    month = F.date_format(utc_date(F.col("order_purchase_timestamp")), "yyyy-MM")
+    agg = (mart.where(F.col("order_purchase_timestamp").isNotNull())
+           .groupBy(month.alias("month"))
+           .agg(F.count("order_id").alias("orders"),
+                F.count_if(F.col("is_late")).alias("late"),
+                F.sum(cents(F.col("delivery_days"))).alias("_dsum"),
+                F.count("delivery_days").alias("_dn")))
+    return agg.select(
+        "month", "orders", "late",
+        round_count_ratio(F.col("late") * 100, F.col("orders"), 1).alias("late_pct"),
+        round_ratio(F.col("_dsum"), F.col("_dn") * 100, 1).alias("avg_delivery_days"),
+    )
+
+
 def distinct_states(mart: DataFrame) -> DataFrame:
     """Distinct non-null states with their rank in code-point order.
 

@@ -62,6 +62,12 @@ def delay_histogram(spark: SparkSession, source_dir: str, date_start: str | None
     return delivery_kpis.histogram_from_values(materialize(spark, values, "delay_histogram"), bins)
 
 
+def monthly_delivery_trend(spark: SparkSession, source_dir: str, date_start: str | None = None,
+                           date_end: str | None = None, state: str | None = None) -> DataFrame:
+    """Late share and mean delivery days per purchase month: the series behind the trend split."""
+    return delivery_kpis.monthly_trend(_delivery(spark, source_dir, date_start, date_end, state))
+
+
 def state_performance(spark: SparkSession, source_dir: str, date_start: str | None = None,
                       date_end: str | None = None, state: str | None = None) -> DataFrame:
     """Orders, late orders, mean delivery days and late share per customer state."""

@@ -732,3 +732,12 @@ UNION ALL SELECT 'gold', 'category_kpis', (SELECT count(*) FROM cmart)
 UNION ALL SELECT 'dead_letter', 'dead_letters', (SELECT count(*) FROM feed WHERE topic = 'shop.dead_letter' OR NOT ok)"""
 
 VALIDATE_BRONZE_FEED = f"WITH {_FEED_AS_EXPORTS} {_validation_sql()}"
+
+
+MONTHLY_DELIVERY_TREND = f"""WITH {_SILVER_ORDERS_CTE},
+m AS (SELECT strftime(order_purchase_timestamp, '%Y-%m') AS month, count(order_id) AS orders,
+             count(*) FILTER (WHERE is_late) AS late, sum({_cents('delivery_days')}) AS dsum,
+             count(delivery_days) AS dn
+      FROM mart WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1)
+SELECT month, orders, late, {_rr('late * 100', 'orders', 1)} AS late_pct,
+       {_rr('dsum', 'dn * 100', 1)} AS avg_delivery_days FROM m"""

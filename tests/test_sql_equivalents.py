@@ -55,6 +55,7 @@ CASES = {
     "lake_end_to_end": (feed.lake_end_to_end, sql.LAKE_END_TO_END),
     "validate_bronze_feed": (feed.validate_bronze_feed, sql.VALIDATE_BRONZE_FEED),
     "repeat_customers": (kpis.repeat_customers, sql.REPEAT_CUSTOMERS),
+    "monthly_delivery_trend": (kpis.monthly_delivery_trend, sql.MONTHLY_DELIVERY_TREND),
     "column_profile": (quality.column_profile, sql.COLUMN_PROFILE),
     "least_complete_columns": (quality.least_complete_columns, sql.LEAST_COMPLETE_COLUMNS),
     "quality_report": (quality.quality_report, sql.QUALITY_REPORT),
