@@ -1,0 +1 @@
+"""Jobs taking (spark, source_dir, **parameters) and returning a DataFrame, plus their DuckDB equivalents."""
