@@ -13,7 +13,7 @@ from orderlake.functions import bands
 from orderlake.operators import profiling, rules, validation
 from orderlake.sources.exports import read_export
 from orderlake.plans.layers import materialize
-from orderlake.sources.lake import new_run_dir
+from orderlake.sources.lake import new_run_dir, shared_dir
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -42,7 +42,7 @@ def validate_all_tables(spark: SparkSession, source_dir: str, log_dir: str | Non
 
 
 def _validate_and_log(spark: SparkSession, results: DataFrame, log_dir: str | None, job: str) -> DataFrame:
-    new_run_dir(spark, job)  # makes sure a reliable checkpoint folder is set
+    shared_dir(spark)  # checkpoint() needs the shared checkpoint folder to be set
     results = results.checkpoint()
     append_validation_log(results, log_dir or f"{new_run_dir(spark, job)}/log")
     return results.select(*validation.RESULT_COLUMNS)
