@@ -124,14 +124,14 @@ def distinct_states(mart: DataFrame) -> DataFrame:
 
 
 def delay_values(mart: DataFrame) -> DataFrame:
-    """Distinct non-null delay_days values ``v`` with their row count ``n`` and sum ``vsum``.
+    """Distinct non-null delay_days values ``v`` with their row count ``n`` and sum of hundredths ``csum``.
 
     A map-side combined aggregate; delays have two decimals, so the distinct
     values are bounded by the delay range, not by the number of rows.
     """
     v = F.col("delay_days")
     return (mart.where(v.isNotNull())
-            .groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("vsum")))
+            .groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"), F.sum(cents(v)).alias("csum")))
 
 
 def histogram_from_values(values: DataFrame, bins: int = 40) -> DataFrame:
@@ -139,8 +139,9 @@ def histogram_from_values(values: DataFrame, bins: int = 40) -> DataFrame:
     spark = values.sparkSession
     stats = values.agg(
         F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("n"),
-        F.coalesce(F.sum(F.when(F.col("v") > 0, F.col("vsum"))) / F.sum(F.when(F.col("v") > 0, F.col("n"))),
-                   F.lit(0.0)).alias("mean_pos"),
+        # the double nearest the exact mean: an exact sum of hundredths divided once
+        F.coalesce(F.sum(F.when(F.col("v") > 0, F.col("csum"))).cast("double")
+                   / (F.sum(F.when(F.col("v") > 0, F.col("n"))) * 100), F.lit(0.0)).alias("mean_pos"),
     )
     s = stats.select(F.struct("lo", "hi", "n", "mean_pos")).scalar()
     lo, hi = F.col("s.lo"), F.col("s.hi")

@@ -140,7 +140,9 @@ FROM r"""
 
 DELAY_HISTOGRAM = f"""WITH {_SILVER_ORDERS_CTE},
 v AS (SELECT delay_days AS v FROM mart WHERE delay_days IS NOT NULL),
-s AS (SELECT min(v) AS lo, max(v) AS hi, count(v) AS n, coalesce(avg(v) FILTER (WHERE v > 0), 0.0) AS mp FROM v),
+s AS (SELECT min(v) AS lo, max(v) AS hi, count(v) AS n,
+             coalesce(CAST(sum({_cents('v')}) FILTER (WHERE v > 0) AS DOUBLE) / (count(*) FILTER (WHERE v > 0) * 100),
+                      0.0) AS mp FROM v),
 binned AS (
   SELECT CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((v - lo) / ((hi - lo) / 40.0)) AS INTEGER) + 1, 40) END AS bin
   FROM v, s
