@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import bands
-from orderlake.operators import category_kpis, customers, delivery_kpis, payment_kpis, review_kpis
+from orderlake.operators import category_kpis, customers, delivery_kpis, payment_kpis, review_kpis, seller_kpis
 from orderlake.operators.delivery_kpis import date_range, state_filter
 from orderlake.plans.layers import (
     category_mart_frame,
     delivery_mart_frame,
+    silver_items_frame,
     materialize,
     payment_mart_frame,
     review_mart_frame,
@@ -209,3 +210,11 @@ def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons (customer_unique_id) with orders, how many bought more than once, and orders per person."""
     return customers.repeat_customers(read_export(spark, source_dir, "orders"),
                                       read_export(spark, source_dir, "customers"))
+
+
+# Sellers
+
+def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller state: order lines, lines of delivered and of late orders, late share and freight ratio."""
+    return seller_kpis.seller_performance(silver_items_frame(spark, source_dir),
+                                          delivery_mart_frame(spark, source_dir))

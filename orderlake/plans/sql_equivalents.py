@@ -743,3 +743,21 @@ m AS (SELECT strftime(order_purchase_timestamp, '%Y-%m') AS month, count(order_i
       FROM mart WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1)
 SELECT month, orders, late, {_rr('late * 100', 'orders', 1)} AS late_pct,
        {_rr('dsum', 'dn * 100', 1)} AS avg_delivery_days FROM m"""
+
+
+SELLER_PERFORMANCE = f"""WITH {_SILVER_ORDERS_CTE}, {_ITEMS_CTE},
+lateness AS (SELECT order_id, max(coalesce(is_late, false)) AS order_late FROM mart
+             WHERE order_id IS NOT NULL GROUP BY order_id),
+j AS (SELECT i.*, l.order_late FROM silver_items i LEFT JOIN lateness l ON i.order_id = l.order_id
+      WHERE i.seller_state IS NOT NULL),
+g AS (SELECT seller_state, count(*) AS lines, count(order_late) AS delivered_lines,
+             count(*) FILTER (WHERE order_late) AS late_lines,
+             sum({_cents('price')}) AS psum, count(price) AS pn, sum({_cents('freight_value')}) AS fsum,
+             count(freight_value) AS fn
+      FROM j GROUP BY seller_state),
+b AS (SELECT seller_state, lines, delivered_lines, late_lines,
+             {_rr('late_lines * 100', 'delivered_lines', 1)} AS late_pct,
+             {_rr('psum', 'pn * 100', 1)} AS avg_price, {_rr('fsum', 'fn * 100', 1)} AS avg_freight FROM g)
+SELECT *, {_rr('CAST(round(avg_freight * 10) AS BIGINT) * 100',
+               'CAST(round(avg_price * 10) AS BIGINT) + CAST(round(avg_freight * 10) AS BIGINT)', 1)}
+       AS freight_ratio_pct FROM b"""

@@ -56,6 +56,7 @@ CASES = {
     "validate_bronze_feed": (feed.validate_bronze_feed, sql.VALIDATE_BRONZE_FEED),
     "repeat_customers": (kpis.repeat_customers, sql.REPEAT_CUSTOMERS),
     "monthly_delivery_trend": (kpis.monthly_delivery_trend, sql.MONTHLY_DELIVERY_TREND),
+    "seller_performance": (kpis.seller_performance, sql.SELLER_PERFORMANCE),
     "column_profile": (quality.column_profile, sql.COLUMN_PROFILE),
     "least_complete_columns": (quality.least_complete_columns, sql.LEAST_COMPLETE_COLUMNS),
     "quality_report": (quality.quality_report, sql.QUALITY_REPORT),
