@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import bands
 from orderlake.functions.dates import day_start, utc_date
 from orderlake.functions.numeric import cents, round_count_ratio, round_ratio
+from orderlake.operators.marts import PURCHASE_MONTH
 
 
 _WIDE = "decimal(38,0)"
@@ -25,13 +26,21 @@ def date_range(df: DataFrame, column: str, date_start: str | None = None, date_e
     Each bound applies only when given; with a bound, null dates are dropped.
     The rest of the end day is excluded, as the views define the range. A
     frame without ``column`` (a mart that has no date) is returned unchanged.
+    When the frame is a month-partitioned delivery mart, the same range is also
+    applied to its ``purchase_month`` partition column, so whole months outside
+    the range are pruned before any file is read.
     """
     if column not in df.columns:
         return df
+    partitioned = column == "order_purchase_timestamp" and PURCHASE_MONTH in df.columns
     if date_start is not None:
         df = df.filter(F.col(column) >= day_start(date_start))
+        if partitioned:
+            df = df.filter(F.col(PURCHASE_MONTH) >= F.lit(date_start[:7]))
     if date_end is not None:
         df = df.filter(F.col(column) <= day_start(date_end))
+        if partitioned:
+            df = df.filter(F.col(PURCHASE_MONTH) <= F.lit(date_end[:7]))
     return df
 
 

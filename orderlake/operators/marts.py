@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import utc_date
+
 DELIVERY_MART_COLUMNS = (
     "order_id", "customer_state", "delivery_days", "delay_days", "is_late", "estimated_days",
     "order_purchase_timestamp",
@@ -17,10 +19,19 @@ PAYMENT_MART_COLUMNS = ("order_id", "payment_type", "payment_value", "payment_in
 CATEGORY_MART_COLUMNS = ("order_id", "product_category_name_english", "price", "freight_value", "item_total_value")
 
 
+# Partition column of a month-partitioned delivery mart: the UTC purchase month, yyyy-MM.
+PURCHASE_MONTH = "purchase_month"
+
+
 def delivery_mart(silver_orders: DataFrame) -> DataFrame:
     return silver_orders.select(*DELIVERY_MART_COLUMNS)
 
 
+def with_purchase_month(mart: DataFrame) -> DataFrame:
+    """Add the UTC purchase month, the partition column of a month-partitioned delivery mart."""
+    return mart.withColumn(PURCHASE_MONTH, F.date_format(utc_date(F.col("order_purchase_timestamp")), "yyyy-MM"))
+
+
 def review_mart(silver_reviews: DataFrame) -> DataFrame:
     """Review flags plus creation date and comment presence (a blank message counts)."""
     return (silver_reviews

@@ -82,10 +82,21 @@ def silver_reviews(spark: SparkSession, source_dir: str, lake_dir: str | None =
                         "reviews")
 
 
-def delivery_mart(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """One row per delivered order; write gold/delivery_kpis."""
-    return _materialize(spark, delivery_mart_frame(spark, source_dir), lake_dir, "delivery_mart", "gold",
-                        "delivery_kpis")
+def delivery_mart(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
+                  partition_by_month: bool = False) -> DataFrame:
+    """One row per delivered order; write gold/delivery_kpis.
+
+    With ``partition_by_month`` the table is partitioned by UTC purchase month,
+    and the returned frame keeps ``purchase_month`` so date-range views over it
+    prune whole months.
+    """
+    if not partition_by_month:
+        return _materialize(spark, delivery_mart_frame(spark, source_dir), lake_dir, "delivery_mart", "gold",
+                            "delivery_kpis")
+    lake = lake_dir or new_run_dir(spark, "delivery_mart")
+    write_table(marts.with_purchase_month(delivery_mart_frame(spark, source_dir)), lake, "gold", "delivery_kpis",
+                partition_by=[marts.PURCHASE_MONTH])
+    return read_table(spark, lake, "gold", "delivery_kpis")
 
 
 def review_mart(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -43,9 +43,12 @@ def checkpoint_path(lake_dir: str, layer: str, table: str) -> str:
 
 
 def start_sink(df: DataFrame, lake_dir: str, layer: str, table: str, name: str,
-               processing_time: str | None) -> StreamingQuery:
+               processing_time: str | None, partition_by: list[str] | None = None) -> StreamingQuery:
     """Start a checkpointed Parquet append of a streaming frame into lake table layer/table."""
-    writer = (df.writeStream.format("parquet").outputMode("append")
+    writer = df.writeStream.format("parquet").outputMode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer = (writer
               .option("path", table_path(lake_dir, layer, table))
               .option("checkpointLocation", checkpoint_path(lake_dir, layer, table))
               .queryName(name))
@@ -129,12 +132,19 @@ GOLD_BUILDERS = {
 
 
 def start_gold(spark: SparkSession, lake_dir: str, translation: DataFrame,
-               processing_time: str | None = None) -> list[StreamingQuery]:
-    """Gold queries: projections of the silver streams."""
+               processing_time: str | None = None, partition_delivery_by_month: bool = False) -> list[StreamingQuery]:
+    """Gold queries: projections of the silver streams.
+
+    With ``partition_delivery_by_month`` the delivery mart is partitioned by UTC
+    purchase month, so date-range views over it prune whole months.
+    """
     queries = []
     for gold, source in GOLD_TABLES.items():
         stream = _stream_table(spark, lake_dir, "silver", source, silver_schema(spark, source, translation))
-        queries.append(start_sink(GOLD_BUILDERS[gold](stream), lake_dir, "gold", gold, f"gold_{gold}", processing_time))
+        out, parts = GOLD_BUILDERS[gold](stream), None
+        if gold == "delivery_kpis" and partition_delivery_by_month:
+            out, parts = marts.with_purchase_month(out), [marts.PURCHASE_MONTH]
+        queries.append(start_sink(out, lake_dir, "gold", gold, f"gold_{gold}", processing_time, parts))
     return queries
 
 

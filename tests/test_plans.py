@@ -57,3 +57,15 @@ def test_date_range_is_applied_before_aggregation(spark, sf001):
 def test_translation_lookup_is_broadcast(spark, sf001):
     plan = plan_text(layers.silver_items_frame(spark, sf001))
     assert "BroadcastExchange" in plan
+
+
+def test_month_partitioned_mart_prunes_months(spark, sf001, scratch_dir):
+    from compare import rows_of
+    from orderlake.operators import delivery_kpis
+
+    mart = layers.delivery_mart(spark, sf001, lake_dir=scratch_dir, partition_by_month=True)
+    ranged = delivery_kpis.date_range(mart, "order_purchase_timestamp", "2022-03-01", "2022-08-31")
+    plan = plan_text(delivery_kpis.state_performance(ranged))
+    assert "PartitionFilters: [isnotnull(purchase_month" in plan
+    expected = kpis.state_performance(spark, sf001, date_start="2022-03-01", date_end="2022-08-31")
+    assert rows_of(delivery_kpis.state_performance(ranged)) == rows_of(expected)
