@@ -9,6 +9,7 @@ reports read back from the lake.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from orderlake.operators import validation
 from orderlake.plans.quality import _validate_and_log
 from orderlake.sources import topics
 from orderlake.sources.exports import read_export, read_translation
-from orderlake.sources.lake import new_run_dir, read_table
+from orderlake.sources.lake import new_run_dir, read_table, shared_dir
 from orderlake.streaming import lake as stream_lake
 from orderlake.streaming import summaries
 
@@ -46,25 +47,28 @@ def source_ingest(spark: SparkSession, source_dir: str, topic_dir: str | None =
     """Gate each export, publish passing rows to their topic and rejects to the dead-letter topic.
 
     Returns sent and dead counts per export. Without Kafka the topics are a
-    file-backed folder partitioned by topic; the counts are read back from
-    what was published.
+    file-backed folder partitioned by topic; every message carries the run's
+    id, and the counts are read back from this run's messages only, so a topic
+    folder can take many runs. With Kafka the messages are checkpointed once
+    and counted from the checkpoint.
     """
     target = topic_dir or f"{new_run_dir(spark, 'source_ingest')}/topics"
+    run_id = uuid.uuid4().hex
     frames = [topics.publish_frame(read_export(spark, source_dir, name), name).withColumn("table_name", F.lit(name))
               for name in CONTRACTS]
     messages = reduce(lambda a, b: a.unionByName(b), frames)
     if bootstrap_servers:
-        messages = messages.checkpoint()
-        topics.write_topics(messages, target, bootstrap_servers)
-        published = messages
+        shared_dir(spark)  # checkpoint() needs the shared checkpoint folder to be set
+        published = messages.checkpoint()
+        topics.write_topics(published, target, bootstrap_servers)
     else:
-        topics.write_topics(messages, target)
-        published = spark.read.parquet(target)
-    counts = published.groupBy("table_name", "source_topic").agg(
+        topics.write_topics(messages.withColumn("ingest_run", F.lit(run_id)), target)
+        published = spark.read.parquet(target).where(F.col("ingest_run") == run_id)
+    counts = published.groupBy("table_name").agg(
         F.count_if(F.col("topic") != topics.DEAD_LETTER_TOPIC).alias("sent"),
         F.count_if(F.col("topic") == topics.DEAD_LETTER_TOPIC).alias("dead"))
     names = spark.createDataFrame([(n, topics.ENTITY_TOPICS[n]) for n in CONTRACTS], "table_name string, topic string")
-    return (names.join(counts.drop("source_topic"), "table_name", "left")
+    return (names.join(counts, "table_name", "left")
             .select("table_name", "topic", F.coalesce("sent", F.lit(0)).cast("long").alias("sent"),
                     F.coalesce("dead", F.lit(0)).cast("long").alias("dead")))
 

@@ -50,3 +50,14 @@ def test_publish_then_decode_is_lossless(spark, sf001):
         dead = topics.dead_letters(log).where(F.col("dead_reason") == "missing_required_fields")
         assert dead.count() == export.count() - passing.count()
         assert dead.where(F.col("source_topic") != topics.ENTITY_TOPICS[name]).count() == 0
+
+
+def test_source_ingest_counts_only_its_own_run(spark, sf001, scratch_dir):
+    from orderlake.plans import feed
+
+    folder = os.path.join(scratch_dir, "topics")
+    first = rows_of(feed.source_ingest(spark, sf001, topic_dir=folder))
+    second = rows_of(feed.source_ingest(spark, sf001, topic_dir=folder))
+    assert first == second
+    for name, _, sent, dead in first:
+        assert sent + dead == read_export(spark, sf001, name).count()
