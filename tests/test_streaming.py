@@ -85,3 +85,30 @@ def test_summaries_follow_the_marts(spark, lake):
     first = rows_of(state)
     stream_lake.await_completion(summaries.start_summaries(spark, lake))
     assert rows_of(spark.read.parquet(summaries.summary_path(lake, "state_summary"))) == first
+
+
+def test_side_summaries_equal_batch_aggregates(spark, lake):
+    from orderlake.operators import review_kpis
+
+    stream_lake.await_completion(summaries.start_summaries(spark, lake))
+    reviews = spark.read.parquet(f"{lake}/gold/review_kpis")
+    overview = review_kpis.review_overview(reviews).first()
+    review_summary = spark.read.parquet(summaries.summary_path(lake, "review_summary")).first()
+    assert review_summary.avg_score == overview.avg_score
+    assert review_summary.delivery_complaint_in_bad_pct == overview.complaint_pct_of_bad
+
+    payments = spark.read.parquet(f"{lake}/gold/payment_kpis")
+    want = {r.payment_type: r.pct for r in payments.where("payment_type IS NOT NULL").groupBy("payment_type")
+            .agg((F.round(F.count_if(F.col("used_installments")) * 1000 / F.count(F.lit(1))) / 10).alias("pct"))
+            .collect()}
+    got = {r.payment_type: r.installment_pct
+           for r in spark.read.parquet(summaries.summary_path(lake, "payment_summary")).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 0.051 for k in got)
+
+    categories = spark.read.parquet(f"{lake}/gold/category_kpis")
+    want_c = {r[0]: r[1] for r in categories.where("product_category_name_english IS NOT NULL")
+              .groupBy("product_category_name_english").agg(F.count("order_id")).collect()}
+    got_c = {r.product_category_name_english: r.total_orders
+             for r in spark.read.parquet(summaries.summary_path(lake, "category_summary")).collect()}
+    assert got_c == want_c
