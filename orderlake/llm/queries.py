@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, compression_quality, line_dedup, repetition, source_mix, toxicity
+from orderlake.llm import bpe, compression_quality, line_dedup, repetition, source_mix, substring_dedup, toxicity
 
 HELD_OUT_FOLDS = 5
 
@@ -31,6 +31,12 @@ def _predicted(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select("doc_id", in_fold(HELD_OUT_FOLDS, 0).alias("held_out"), "score", predicted)
 
 
+def unrepeated_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word windows that an earlier document has."""
+    kept = substring_dedup.dedup_substrings(read_documents(spark, source_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document enter a mix of all sources at weights 5, 2 and 1 in turn."""
     planned = source_mix.plan_mix(read_documents(spark, source_dir))
