@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, compression_quality, line_dedup, repetition, source_mix, substring_dedup, toxicity
+from orderlake.llm import bpe, compression_quality, line_dedup, near_dedup, repetition, source_mix, substring_dedup, toxicity
 
 HELD_OUT_FOLDS = 5
 
@@ -77,3 +77,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def repetition_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents pass rules on length and repetition, with the measures behind the verdict."""
     return repetition.repetition_rules(read_documents(spark, source_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles overlap by 85 percent or more."""
+    return near_dedup.near_duplicates(read_documents(spark, source_dir), shingle_words=3, percent=85)
