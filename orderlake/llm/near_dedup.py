@@ -1,19 +1,17 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
 One hash function orders all shingles; a document's sketch is its smallest values.
-Inverted lists hold the documents that retain the same values next to each other.
-Pairs from the lists pass if their union's sketch promises enough overlap, and are
-confirmed on the full shingle sets. Documents with equal sets are one document
-throughout, so copies make no pairs.
+Inverted lists of retained values bring documents together. Where sketches overlap
+enough, full shingle sets confirm the similarity. Within a list only those links are
+kept that connect it, so a large group makes no more rows than it has members.
+Documents with equal sets are one document throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import connected
@@ -23,9 +21,8 @@ from orderlake.llm.words import hash_words, map_slices, mix, split_words, window
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 SKETCH = 24
-ADJACENT = 3
-LIST_ROWS = 5000
-BEFORE = 3
+UNSHARED = 12
+LIST_ROWS = 1500
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -57,77 +54,127 @@ def sketch_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -
             "one": [int(np.add.reduce(x).view(np.int64)) if len(x) else 0 for x in sets],
             "two": [int(np.add.reduce(mix(x)).view(np.int64)) if len(x) else 0 for x in sets],
             "sketch": [x[:SKETCH].view(np.int64) for x in sets],
+            "packed": [x[:SKETCH].tobytes() for x in sets],
         }
 
-    return map_slices(documents.select("doc_id", "text"), transform, "n_shingles long, one long, two long, sketch array<long>")
+    return map_slices(documents.select("doc_id", "text"), transform, "n_shingles long, one long, two long, sketch array<long>, packed binary")
+
 
+def _inverted_lists(classes: DataFrame) -> DataFrame:
+    """Rows of list and id: the lists of retained values in which similar documents must meet.
 
-def _list_members(classes: DataFrame) -> DataFrame:
-    """Rows of key, id and n (the list's length) for all lists with two documents or more."""
-    run = f"transform(sequence(1, greatest(size(sketch) - {ADJACENT - 1}, 1)), i -> xxhash64(slice(sketch, i, {ADJACENT})))"
-    members = classes.select("id", F.explode(F.expr(f"array_distinct({run})")).alias("key"))
-    counts = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    return checkpointed(members.join(counts, "key"))
+    Sketches of similar documents differ in fewer than UNSHARED values. So they share
+    one of the UNSHARED rarest values of either, and lists of the others, which hold
+    passages and phrases that many documents have, are not needed.
+    """
+    values = classes.select("id", F.explode("sketch").alias("value"))
+    counts = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    shared = values.join(counts, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("shared"))
+    single = "(size(sketch) - size(shared))"
+    needed = f"least({UNSHARED}, CAST(ceil(0.2 * n_shingles) AS INT) + 4) - {single}"
+    rare = classes.join(shared, "id").withColumn("needed", F.expr(needed)).where("needed > 0")
+    return rare.select("id", F.explode(F.slice("shared", F.lit(1), F.col("needed"))).alias("one")).selectExpr("one.value AS list", "id")
 
 
-def _near_pairs(members: DataFrame) -> DataFrame:
-    """Each document with those just before it in its lists and with the first.
+def _split_lists(members: DataFrame) -> DataFrame:
+    """Members with a bucket and a unit: a list, or two parts of a long list.
 
-    This is every pair of a short list. In a long one it is enough to join the
-    members of one group; what it leaves apart is compared by _pairs_across.
+    Every two members of a list meet in a unit of at most 2 * LIST_ROWS rows; buckets
+    gather units for one call.
     """
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / LIST_ROWS))
-    order = Window.partitionBy("key", "part").orderBy("id")
-    others = F.array(F.first("id").over(order), *(F.lag("id", step).over(order) for step in range(1, BEFORE + 1)))
-    listed = members.withColumn("part", part).withColumn("others", F.array_distinct(others))
-    return listed.select(F.explode("others").alias("a"), F.col("id").alias("b")).where("a < b").distinct()
-
-
-def _pairs_across(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of a long list that lie in different groups, by way of the members outside its largest group."""
-    long = members.where(f"n > {BEFORE + 2}").join(groups.withColumnRenamed("member", "id"), "id", "left")
-    long = long.select("key", "id", F.coalesce("component", "id").alias("component"))
-    sizes = long.groupBy("key", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"))
-    mixed = long.join(largest.where("groups > 1"), "key")
-    few = mixed.where("component <> main").selectExpr("key", "id AS c", "component AS other")
-    pairs = mixed.join(few, "key").where("component <> other").select(F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b"))
-    return pairs.distinct()
-
-
-def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sizes allow the similarity and whose union's sketch is at most four deviations below it."""
+    counts = members.groupBy("list").agg(F.ceil(F.count("*") / LIST_ROWS).alias("parts"), F.count("*").alias("n")).where("n > 1")
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    rows = members.join(counts, "list").withColumn("part", part).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+    unit = F.xxhash64("list", F.least("part", "other"), F.greatest("part", "other"))
+    buckets = max(1, -(-rows.count() // (4 * LIST_ROWS)))
+    return rows.select("id", unit.alias("unit"), F.pmod(unit, F.lit(buckets)).alias("bucket"))
+
+
+def shared_values(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sorted sets share."""
+    count = len(sets)
+    shared = np.zeros((count, count), np.float32)
+    if count == 2:
+        shared[0, 1] = shared[1, 0] = len(np.intersect1d(*sets, assume_unique=True))
+        return shared
+    owner = np.repeat(np.arange(count), [len(x) for x in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    begin = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    size = np.diff(np.append(begin, len(values)))
+    # Values of few sets count pair by pair, those of many as columns of a matrix product.
+    few = np.repeat((size > 1) & (size <= 32), size)
+    step = 1
+    while True:
+        same = np.flatnonzero(few[:-step] & (values[step:] == values[:-step]))
+        if not len(same):
+            break
+        np.add.at(shared, (owner[same], owner[same + step]), 1)
+        step += 1
+    many = np.flatnonzero(size > 32)
+    for first in range(0, len(many), 1024):
+        chosen = many[first : first + 1024]
+        at = np.repeat(begin[chosen] - np.cumsum(size[chosen]) + size[chosen], size[chosen]) + np.arange(size[chosen].sum())
+        held = np.zeros((count, len(chosen)), np.float32)
+        held[owner[at], np.repeat(np.arange(len(chosen)), size[chosen])] = 1
+        product = held @ held.T
+        shared += np.triu(product, 1)
+    return shared + shared.T
+
+
+def _joined(similar: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect whatever the matrix connects, one for each member but the first of a group."""
+    left, links = np.ones(len(similar), bool), []
+    for root in range(len(similar)):
+        queue = [root] if left[root] else []
+        left[root] = False
+        while queue:
+            found = np.flatnonzero(similar[queue.pop()] & left)
+            left[found] = False
+            links += [(root, x) for x in found.tolist()]
+            queue += found.tolist()
+    return links
+
+
+def _link_units(rows: DataFrame, percent: int, sketched: bool) -> DataFrame:
+    """Links a and b that join all similar members of each unit; rows have bucket, unit, id and values."""
     share = percent / 100
     least = share - 4 * (share * (1 - share) / SKETCH) ** 0.5
-    of = lambda end: classes.select(F.col("id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("sketch").alias(f"s_{end}"))
-    sized = pairs.join(of("a"), "a").join(of("b"), "b").where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-    # Values are unsigned and sketches sorted, so the union's smallest are found on shifted values.
-    order = "x -> x ^ (-9223372036854775807L - 1L)"
-    union = f"slice(array_sort(transform(array_union(s_a, s_b), {order})), 1, least({SKETCH}, greatest(size(s_a), size(s_b))))"
-    both = f"array_intersect({union}, transform(array_intersect(s_a, s_b), {order}))"
-    return sized.where(F.expr(f"size({both}) >= {least} * size({union})")).select("a", "b")
-
-
-def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    pairs = checkpointed(pairs)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("end")).distinct()
-    texts = documents.select("doc_id", "text").join(ends, F.col("doc_id") == F.col("end")).dropDuplicates(["doc_id"])
-    sets = checkpointed(
-        map_slices(texts, lambda part: {"set": [x.tobytes() for x in shingle_sets(part.column("text"), shingle_words)]}, "full binary")
-    )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for one, two in zip(batch.column("one"), batch.column("two")):
-                one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two))
-                shared = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(one) + len(two) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    def run(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by([("unit", "ascending"), ("id", "ascending")])
+        units, ids = bucket.column("unit").to_numpy(), bucket.column("id").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in bucket.column("values").combine_chunks()]
+        begin = np.append(np.flatnonzero(np.append(True, units[1:] != units[:-1])), len(units))
+        one, two = [], []
+        for a, b in zip(begin.tolist(), begin[1:].tolist()):
+            if b - a > 1:
+                shared, size = shared_values(sets[a:b]), np.array([len(x) for x in sets[a:b]])
+                if sketched:
+                    similar = shared >= least * np.maximum(size[:, None], size)
+                else:
+                    similar = 100 * shared.astype(np.int64) >= percent * (size[:, None] + size - shared.astype(np.int64))
+                for x, y in _joined(similar):
+                    one.append(ids[a + x])
+                    two.append(ids[a + y])
+        return pa.table({"a": pa.array(one, pa.int64()), "b": pa.array(two, pa.int64())})
+
+    return rows.groupBy("bucket").applyInArrow(run, "a long, b long").distinct()
+
+
+def _confirmed(groups: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between members of a group whose full shingle sets are similar enough."""
+    units = checkpointed(_split_lists(groups.selectExpr("component AS list", "member AS id")))
+    ends = units.groupBy("id").agg(F.collect_list(F.struct("bucket", "unit")).alias("units"))
+    texts = documents.select("doc_id", "text").join(ends, F.col("doc_id") == F.col("id"))
+
+    def transform(part: pa.RecordBatch) -> dict[str, object]:
+        return {"values": [x.tobytes() for x in shingle_sets(part.column("text"), shingle_words)]}
 
-    of = lambda end, name: sets.select(F.col("doc_id").alias(end), F.col("full").alias(name))
-    return pairs.join(of("a", "one"), "a").join(of("b", "two"), "b").select("a", "b", "one", "two").mapInArrow(run, "a long, b long")
+    sets = map_slices(texts.select("id", "units", "text"), transform, "values binary", keys=("id", "units"))
+    rows = sets.select("id", "values", F.explode("units").alias("of")).select("id", "values", "of.bucket", "of.unit")
+    return _link_units(rows, percent, sketched=False)
 
 
 def near_duplicates(
@@ -144,17 +191,15 @@ def near_duplicates(
     sketches = checkpointed(sketch_documents(documents, shingle_words))
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = checkpointed(
-        filled.groupBy("n_shingles", "one", "two").agg(F.min("doc_id").cast("long").alias("id"), F.first("sketch").alias("sketch"))
+        filled.groupBy("n_shingles", "one", "two").agg(
+            F.min("doc_id").cast("long").alias("id"), F.first("sketch").alias("sketch"), F.first("packed").alias("packed")
+        )
     )
-    members = _list_members(classes)
-    check = lambda pairs: checkpointed(_confirmed(_promising(pairs, classes, percent), documents, shingle_words, percent))
-    near = _near_pairs(members)
-    links = check(near)
-    groups = connected(links)
-    rest = _pairs_across(members, groups).join(near, ["a", "b"], "left_anti")
-    more = check(rest)
-    if not more.isEmpty():
-        groups = connected(links.unionByName(more))
+    units = _split_lists(checkpointed(_inverted_lists(classes)))
+    rows = units.join(classes.select("id", "packed"), "id").withColumnRenamed("packed", "values")
+    # Links between sketches only gather documents that may be similar; full sets decide.
+    likely = connected(_link_units(rows, percent, sketched=True))
+    groups = connected(_confirmed(likely, documents, shingle_words, percent))
     named = classes.join(groups, F.col("id") == F.col("member"), "left").select(
         F.col("n_shingles").alias("n"), F.col("one").alias("o"), F.col("two").alias("t"), F.coalesce("component", "id").alias("component")
     )
