@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, compression_quality, line_dedup, near_dedup, repetition, source_mix, substring_dedup, toxicity
+from orderlake.llm import bpe, compression_quality, language_model, line_dedup, near_dedup, repetition, source_mix, substring_dedup, toxicity
 
 HELD_OUT_FOLDS = 5
 
@@ -82,3 +82,11 @@ def repetition_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles overlap by 85 percent or more."""
     return near_dedup.near_duplicates(read_documents(spark, source_dir), shingle_words=3, percent=85)
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probable each document is under a bigram model that leaves out one fold of seven."""
+    scores = language_model.score_texts(read_documents(spark, source_dir), held_out=2, folds=7)
+    return scores.withColumn("held_out", in_fold(7, 2)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.llm.labelled import fit_logistic, labelled_sample, predict_logistic
 from orderlake.llm.words import map_slices
@@ -243,3 +244,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def toxicity_scores(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
     """Fit on a bounded sample of the labelled rows and score every text."""
     return score_toxicity(documents, fit_toxicity(*labelled_sample(documents, labels, label)))
+
+
+def drop_toxic(documents: DataFrame, labelled: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
+    """The documents that score below THRESHOLD, with all their columns; labelled holds the texts to learn from."""
+    model = fit_toxicity(*labelled_sample(labelled, labels, label))
+    rows = documents.select(F.struct("*").alias("document"), "text")
+    scored = map_slices(
+        rows, lambda part: {"score": predict_logistic(model.curve, _sums(model, part.column("text")))}, "score double", ("document",)
+    )
+    return scored.where(F.col("score") < THRESHOLD).select("document.*")
