@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.storage import checkpointed
+
 MEAN_LINES = 4
 
 
@@ -40,7 +42,7 @@ def find_repeats(documents: DataFrame, mean_lines: int = MEAN_LINES) -> DataFram
     )
     # Hashes of all chunks find the candidates; only candidates carry their text, to be compared byte by byte.
     repeated = chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("id", "number")).alias("first")).where("n > 1")
-    found = chunks.join(repeated.select("hash", "first"), "hash")
+    found = checkpointed(chunks.join(repeated.select("hash", "first"), "hash"))
     firsts = found.where("id <=> first.id AND number = first.number").select("hash", F.col("chunk").alias("same")).distinct()
     return (
         found.where("NOT (id <=> first.id AND number = first.number)")

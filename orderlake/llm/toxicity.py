@@ -22,7 +22,7 @@ from orderlake.llm.words import map_slices
 
 THRESHOLD = 0.5
 END = "$"  # closes a term that is a whole word; a stem goes on with any letters
-SHORTEST_STEM, LONGEST_STEM = 4, 12
+SHORTEST_STEM, LONGEST_STEM = 4, 8
 MAX_TERMS = 400
 LEAST_EVIDENCE = 12.0
 FUZZY_LETTERS = 5
@@ -80,7 +80,11 @@ def _terms(texts: list[str], labels: np.ndarray) -> list[str]:
             if in_texts[stem] > 2:
                 contexts.setdefault(stem, set()).update(found)
     toxic = {stem: min(in_texts[stem], len(found)) for stem, found in contexts.items()}
-    clean_words = Counter(word for i in np.flatnonzero(labels == 0) for word in set(_words(texts[i])))
+    del in_texts, around, contexts
+    starts = {stem[:SHORTEST_STEM] for stem in toxic}
+    clean_words = Counter(
+        word for i in np.flatnonzero(labels == 0) for word in set(_words(texts[i])) if word[:SHORTEST_STEM] in starts
+    )
     clean: Counter[str] = Counter()
     for word, count in clean_words.items():
         for stem in _stems(word) if len(word) >= SHORTEST_STEM else ():
