@@ -49,3 +49,14 @@ def pack_documents(documents: DataFrame) -> DataFrame:
 def unpack(texts: bytes) -> pa.RecordBatch:
     """The doc_id and text columns of one block."""
     return pa.ipc.open_stream(zstandard.decompress(texts)).read_next_batch()
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    """64-bit values in ascending order, as differences with like bytes side by side."""
+    steps = np.diff(values, prepend=np.uint64(0))
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64)[:, 0], dtype=np.uint64)

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.blocks import NO_ID, pack_documents, unpack
+from orderlake.llm.blocks import NO_ID, pack_documents, pack_sorted, unpack, unpack_sorted
 from orderlake.llm.storage import checkpointed
 from orderlake.llm.words import hash_words, mix, split_words
 
@@ -39,7 +39,7 @@ def failure_weight(seen: np.ndarray) -> np.ndarray:
 
 
 def _arcs(part: pa.RecordBatch, groups: int) -> dict[str, np.ndarray]:
-    """Tokens of a block and its distinct arcs: words first, then pairs, each ordered by group."""
+    """Tokens of a block and its distinct arcs, words (even) and pairs (odd), ordered by group and value."""
     words = split_words(part.column("text"), lower=True)
     ends = words.first[1:] + np.arange(part.num_rows)
     size = len(words.start) + part.num_rows
@@ -54,7 +54,7 @@ def _arcs(part: pa.RecordBatch, groups: int) -> dict[str, np.ndarray]:
     pair, pair_at = np.unique(pair, return_inverse=True)
     arc = np.concatenate([word, pair])
     group = ((arc >> np.uint64(8)) % np.uint64(groups)).astype(np.int64)
-    order = np.argsort(group, kind="stable")
+    order = np.lexsort((arc, group))
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     return {
@@ -81,8 +81,8 @@ def _split_arcs(blocks: DataFrame, groups: int, held_out: int, folds: int) -> Da
                     [
                         pa.array(group, pa.int64()),
                         pa.array([block] * len(group), pa.int64()),
-                        pa.array([found["arc"][a:b].tobytes() for a, b in cuts], pa.binary()),
-                        pa.array([seen[a:b].tobytes() for a, b in cuts], pa.binary()),
+                        pa.array([pack_sorted(found["arc"][a:b]) for a, b in cuts], pa.binary()),
+                        pa.array([zstandard.compress(seen[a:b].tobytes(), 1) for a, b in cuts], pa.binary()),
                     ],
                     names=["group", "block", "arcs", "seen"],
                 )
@@ -98,8 +98,8 @@ def training_rows(part: pa.RecordBatch, held_out: int, folds: int) -> np.ndarray
 
 def _add_counts(group: pa.Table) -> pa.Table:
     """Counts of the whole corpus for each block's arcs, and the group's share of the corpus totals."""
-    arcs = [np.frombuffer(x.as_py(), np.uint64) for x in group.column("arcs")]
-    seen = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in group.column("seen")])
+    arcs = [unpack_sorted(x.as_py()) for x in group.column("arcs")]
+    seen = np.concatenate([np.frombuffer(zstandard.decompress(x.as_py()), np.uint32) for x in group.column("seen")])
     arc, member = np.unique(np.concatenate(arcs), return_inverse=True)
     total = np.bincount(member, seen, len(arc)).astype(np.int64)
     words = total[(arc & np.uint64(1)) == 0]
