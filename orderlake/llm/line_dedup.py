@@ -1,7 +1,8 @@
 """Removal of passages of several lines that occur more than once in a corpus.
 
 A boundary lies before a line when the hash of it and the line before it divides
-evenly. Boundaries depend on these lines alone, so a passage is cut alike wherever
+evenly and the hash one line earlier doesn't, so chunks have two lines or more.
+Boundaries depend on these lines alone, so a passage is cut alike wherever
 it stands. Of equal chunks of two lines or more the first stays: the one in the
 document with the smallest doc_id, and there the earliest.
 """
@@ -13,16 +14,18 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.storage import checkpointed
 
-MEAN_LINES = 4
+DIVISOR = 3
 
 
-def _chunks(text: str, mean_lines: int) -> Column:
+def _chunks(text: str, divisor: int) -> Column:
     """The text's chunks in order, as structs of their number, lines and text."""
     lines = f"split({text}, '\\n', -1)"
     return F.expr(f"""
         transform(
             array({lines}), lines -> transform(
-                array(filter(sequence(1, size(lines)), i -> i = 1 OR pmod(xxhash64(lines[i - 2], lines[i - 1]), {mean_lines}) = 0)),
+                array(filter(sequence(1, size(lines)), i -> i = 1 OR i > 2
+                    AND pmod(xxhash64(get(lines, i - 2), get(lines, i - 1)), {divisor}) = 0
+                    AND pmod(xxhash64(get(lines, i - 3), get(lines, i - 2)), {divisor}) <> 0)),
                 starts -> transform(starts, (start, k) -> named_struct(
                     'number', k,
                     'lines', coalesce(get(starts, k + 1), size(lines) + 1) - start,
@@ -32,11 +35,11 @@ def _chunks(text: str, mean_lines: int) -> Column:
         )[0]""")
 
 
-def find_repeats(documents: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
+def find_repeats(documents: DataFrame, divisor: int = DIVISOR) -> DataFrame:
     """Rows of id and number, one for each chunk that repeats an earlier one."""
     chunks = (
         documents.where("text IS NOT NULL")
-        .select(F.col("doc_id").alias("id"), F.explode(_chunks("text", mean_lines)).alias("chunk"))
+        .select(F.col("doc_id").alias("id"), F.explode(_chunks("text", divisor)).alias("chunk"))
         .where("chunk.lines > 1")
         .selectExpr("id", "chunk.number", "chunk.text AS chunk", "xxhash64(chunk.text) AS hash")
     )
@@ -52,16 +55,16 @@ def find_repeats(documents: DataFrame, mean_lines: int = MEAN_LINES) -> DataFram
     )
 
 
-def drop_repeated_chunks(documents: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
+def drop_repeated_chunks(documents: DataFrame, divisor: int = DIVISOR) -> DataFrame:
     """Rows of documents as the struct document, with the text that is left, n_lines and n_removed.
 
     A null text stays null and has no lines. A text that repeats another in whole
     becomes empty. Rows that share a doc_id lose the same chunks. No row is dropped.
     """
-    removed = find_repeats(documents, mean_lines).groupBy("id").agg(F.collect_set("number").alias("numbers"))
+    removed = find_repeats(documents, divisor).groupBy("id").agg(F.collect_set("number").alias("numbers"))
     rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("key"))
     joined = rows.join(removed, F.col("key") == F.col("id"), "left")
-    split = joined.withColumn("chunks", F.when(F.col("numbers").isNotNull(), _chunks("document.text", mean_lines)))
+    split = joined.withColumn("chunks", F.when(F.col("numbers").isNotNull(), _chunks("document.text", divisor)))
     left = "array_join(transform(filter(chunks, x -> NOT array_contains(numbers, x.number)), x -> x.text), '\\n')"
     gone = "aggregate(filter(chunks, x -> array_contains(numbers, x.number)), 0L, (n, x) -> n + x.lines)"
     return split.select(
@@ -72,7 +75,7 @@ def drop_repeated_chunks(documents: DataFrame, mean_lines: int = MEAN_LINES) ->
     )
 
 
-def dedup_lines(documents: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
+def dedup_lines(documents: DataFrame, divisor: int = DIVISOR) -> DataFrame:
     """The documents with their columns, less the passages that occur earlier."""
-    rows = drop_repeated_chunks(documents, mean_lines)
+    rows = drop_repeated_chunks(documents, divisor)
     return rows.select(*(F.col("text") if x == "text" else F.col("document")[x].alias(x) for x in documents.columns))
