@@ -1,168 +1,105 @@
-"""Table contracts: the declared shape and rules of the seven order tables.
+"""What validation and the readers need to know about the seven order tables.
 
-A contract lists each column with its declared type, nullability, inclusive
-bounds and allowed values, plus the primary key. From it come the wire schema
-(what an export or a feed message carries), the checks of contract validation
-and the listing used by reports.
+Each table names its key and its fields. Files and feed messages carry dates as
+text, so a field's type when read differs from the type it stands for.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
-class ColumnRule:
+class Field:
+    """A column: its kind, whether it must be filled, and which values it may take."""
+
     name: str
-    dtype: str  # declared type: string, integer, double or timestamp
-    nullable: bool = True
-    min_value: float | None = None
-    max_value: float | None = None
-    allowed_values: tuple[str, ...] | None = None
-    description: str = ""
+    kind: str = "string"
+    required: bool = False
+    at_least: float | None = None
+    at_most: float | None = None
+    one_of: tuple[str, ...] = ()
 
     @property
-    def wire_type(self) -> T.DataType:
-        """Type on the wire and in bronze: dates stay text."""
-        return {"integer": T.IntegerType(), "double": T.DoubleType()}.get(self.dtype, T.StringType())
+    def read_type(self) -> T.DataType:
+        return {"integer": T.IntegerType(), "double": T.DoubleType()}.get(self.kind, T.StringType())
 
 
 @dataclass(frozen=True)
-class TableContract:
-    table_name: str
-    version: str
-    owner: str
-    description: str
-    columns: tuple[ColumnRule, ...]
-    primary_key: tuple[str, ...] = ()
-    business_rules: tuple[str, ...] = field(default_factory=tuple)
+class Table:
+    name: str
+    key: tuple[str, ...]
+    fields: tuple[Field, ...]
 
-    def required_columns(self) -> list[str]:
-        return [c.name for c in self.columns if not c.nullable]
+    def read_schema(self) -> T.StructType:
+        return T.StructType([T.StructField(x.name, x.read_type) for x in self.fields])
 
-    def column(self, name: str) -> ColumnRule | None:
-        return next((c for c in self.columns if c.name == name), None)
 
-    @property
-    def column_names(self) -> list[str]:
-        return [c.name for c in self.columns]
+def _required(*names: str) -> tuple[Field, ...]:
+    return tuple(Field(name, required=True) for name in names)
+
 
-    def wire_schema(self) -> T.StructType:
-        """All-nullable schema of the export and of decoded feed rows."""
-        return T.StructType([T.StructField(c.name, c.wire_type, True) for c in self.columns])
+def _dates(*names: str) -> tuple[Field, ...]:
+    return tuple(Field(name, "timestamp") for name in names)
 
 
-# Allowed order statuses.
 ORDER_STATUSES = ("delivered", "shipped", "canceled", "unavailable", "created", "approved", "processing", "invoiced")
-# Allowed payment types.
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card", "not_defined")
-# Allowed customer states: the 27 Brazilian state codes.
+# The codes of Brazil's 27 federal units.
 STATES = ("SP", "RJ", "MG", "RS", "PR", "SC", "BA", "GO", "ES", "PE", "CE", "PA", "MA", "MT",
           "MS", "PB", "RN", "AL", "PI", "SE", "RO", "AM", "TO", "AC", "AP", "RR", "DF")
 
-ORDERS = TableContract(
-    "orders", "1.0.0", "data_engineering", "Core orders table, one row per order",
-    (
-        ColumnRule("order_id", "string", False),
-        ColumnRule("customer_id", "string", False),
-        ColumnRule("order_status", "string", False, allowed_values=ORDER_STATUSES),
-        ColumnRule("order_purchase_timestamp", "timestamp", False),
-        ColumnRule("order_approved_at", "timestamp"),
-        ColumnRule("order_delivered_carrier_date", "timestamp"),
-        ColumnRule("order_delivered_customer_date", "timestamp"),
-        ColumnRule("order_estimated_delivery_date", "timestamp", False),
-    ),
-    ("order_id",),
-    ("delivery follows purchase", "only delivered orders carry a delivery date"),
-)
-
-ITEMS = TableContract(
-    "items", "1.0.0", "data_engineering", "Order lines, one row per item of an order",
-    (
-        ColumnRule("order_id", "string", False),
-        ColumnRule("order_item_id", "integer", False, min_value=1),
-        ColumnRule("product_id", "string", False),
-        ColumnRule("seller_id", "string", False),
-        ColumnRule("shipping_limit_date", "timestamp"),
-        ColumnRule("price", "double", False, min_value=0.01, max_value=10000.0),
-        ColumnRule("freight_value", "double", False, min_value=0.0),
-    ),
-    ("order_id", "order_item_id"),
-    ("order_item_id runs 1..n within an order",),
-)
-
-PAYMENTS = TableContract(
-    "payments", "1.0.0", "data_engineering", "Order payments, several rows per order possible",
-    (
-        ColumnRule("order_id", "string", False),
-        ColumnRule("payment_sequential", "integer", False, min_value=1),
-        ColumnRule("payment_type", "string", False, allowed_values=PAYMENT_TYPES),
-        ColumnRule("payment_installments", "integer", False, min_value=1, max_value=24),
-        ColumnRule("payment_value", "double", False, min_value=0.0),
-    ),
-    ("order_id", "payment_sequential"),
-    ("payment_value is strictly positive", "paid total matches price plus freight per order"),
-)
-
-REVIEWS = TableContract(
-    "reviews", "1.0.0", "data_engineering", "Customer reviews, one per order",
-    (
-        ColumnRule("review_id", "string", False),
-        ColumnRule("order_id", "string", False),
-        ColumnRule("review_score", "integer", False, min_value=1, max_value=5),
-        ColumnRule("review_comment_title", "string"),
-        ColumnRule("review_comment_message", "string"),
-        ColumnRule("review_creation_date", "timestamp"),
-        ColumnRule("review_answer_timestamp", "timestamp"),
-    ),
-    ("review_id",),
-    ("a review is created after delivery",),
-)
-
-PRODUCTS = TableContract(
-    "products", "1.0.0", "data_engineering", "Product catalog",
-    (
-        ColumnRule("product_id", "string", False),
-        ColumnRule("product_category_name", "string"),
-        ColumnRule("product_weight_g", "double", min_value=0.0),
-        ColumnRule("product_length_cm", "double", min_value=0.0),
-        ColumnRule("product_height_cm", "double", min_value=0.0),
-        ColumnRule("product_width_cm", "double", min_value=0.0),
-    ),
-    ("product_id",),
-    ("product_weight_g is strictly positive",),
-)
-
-CUSTOMERS = TableContract(
-    "customers", "1.0.0", "data_engineering", "Customers; customer_id is issued per order",
-    (
-        ColumnRule("customer_id", "string", False),
-        ColumnRule("customer_unique_id", "string", False),
-        ColumnRule("customer_zip_code_prefix", "string", False),
-        ColumnRule("customer_city", "string"),
-        ColumnRule("customer_state", "string", False, allowed_values=STATES),
-    ),
-    ("customer_id",),
-)
-
-SELLERS = TableContract(
-    "sellers", "1.0.0", "data_engineering", "Seller catalog",
-    (
-        ColumnRule("seller_id", "string", False),
-        ColumnRule("seller_zip_code_prefix", "string", False),
-        ColumnRule("seller_city", "string"),
-        ColumnRule("seller_state", "string", False),
-    ),
-    ("seller_id",),
+_TABLES = (
+    Table("orders", ("order_id",), (
+        *_required("order_id", "customer_id"),
+        Field("order_status", required=True, one_of=ORDER_STATUSES),
+        Field("order_purchase_timestamp", "timestamp", required=True),
+        *_dates("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"),
+        Field("order_estimated_delivery_date", "timestamp", required=True),
+    )),
+    Table("items", ("order_id", "order_item_id"), (
+        *_required("order_id"),
+        Field("order_item_id", "integer", required=True, at_least=1),
+        *_required("product_id", "seller_id"),
+        *_dates("shipping_limit_date"),
+        Field("price", "double", required=True, at_least=0.01, at_most=10000.0),
+        Field("freight_value", "double", required=True, at_least=0.0),
+    )),
+    Table("customers", ("customer_id",), (
+        *_required("customer_id", "customer_unique_id", "customer_zip_code_prefix"),
+        Field("customer_city"),
+        Field("customer_state", required=True, one_of=STATES),
+    )),
+    Table("payments", ("order_id", "payment_sequential"), (
+        *_required("order_id"),
+        Field("payment_sequential", "integer", required=True, at_least=1),
+        Field("payment_type", required=True, one_of=PAYMENT_TYPES),
+        Field("payment_installments", "integer", required=True, at_least=1, at_most=24),
+        Field("payment_value", "double", required=True, at_least=0.0),
+    )),
+    Table("reviews", ("review_id",), (
+        *_required("review_id", "order_id"),
+        Field("review_score", "integer", required=True, at_least=1, at_most=5),
+        Field("review_comment_title"),
+        Field("review_comment_message"),
+        *_dates("review_creation_date", "review_answer_timestamp"),
+    )),
+    Table("products", ("product_id",), (
+        *_required("product_id"),
+        Field("product_category_name"),
+        *(Field(f"product_{x}", "double", at_least=0.0) for x in ("weight_g", "length_cm", "height_cm", "width_cm")),
+    )),
+    Table("sellers", ("seller_id",), (
+        *_required("seller_id", "seller_zip_code_prefix"),
+        Field("seller_city"),
+        *_required("seller_state"),
+    )),
 )
 
-# Contracts in export order; the key is the table's contract name.
-CONTRACTS: dict[str, TableContract] = {
-    c.table_name: c for c in (ORDERS, ITEMS, CUSTOMERS, PAYMENTS, REVIEWS, PRODUCTS, SELLERS)
-}
+CONTRACTS: dict[str, Table] = {table.name: table for table in _TABLES}
 
 TRANSLATION_SCHEMA = T.StructType([
     T.StructField("product_category_name", T.StringType()),
@@ -171,16 +108,13 @@ TRANSLATION_SCHEMA = T.StructType([
 
 
 def catalog_frame(spark: SparkSession):
-    """The contracts as a DataFrame: one row per table column with its rules."""
+    """One row for each field of each table, in order, with its rules."""
     rows = [
-        (c.table_name, c.version, c.owner, pos, col.name, col.dtype, col.nullable,
-         None if col.min_value is None else float(col.min_value),
-         None if col.max_value is None else float(col.max_value),
-         list(col.allowed_values) if col.allowed_values else None,
-         col.name in c.primary_key)
-        for c in CONTRACTS.values() for pos, col in enumerate(c.columns, 1)
+        (table.name, place, x.name, x.kind, x.required, None if x.at_least is None else float(x.at_least),
+         None if x.at_most is None else float(x.at_most),
+         list(x.one_of), x.name in table.key)
+        for table in _TABLES for place, x in enumerate(table.fields, 1)
     ]
-    schema = ("table_name string, version string, owner string, position int, column_name string, "
-              "dtype string, nullable boolean, min_value double, max_value double, "
-              "allowed_values array<string>, in_primary_key boolean")
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, kind string, required boolean, "
+              "at_least double, at_most double, one_of array<string>, in_key boolean")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally followed by ' HH:mm:ss' or 'THH:mm:ss' and a fraction,
 # with surrounding whitespace allowed; group 1 is the date text without it.
-_DATE_TEXT = r"^\s*(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?)\s*$"
+_DATE_TEXT = r"^\s*(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?)?)\s*$"
 
 
 def parse_text_timestamp(text: Column) -> Column:

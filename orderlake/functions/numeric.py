@@ -55,6 +55,16 @@ def cents(x: Column) -> Column:
     return (x.cast("decimal(20,2)") * F.lit(100)).cast(_WIDE)
 
 
+def billionths(x: Column) -> Column:
+    """An amount as a whole number of billionths; null where it isn't finite or has over 28 digits."""
+    return (x.try_cast("decimal(38,9)") * F.lit(10 ** 9).cast("decimal(10,0)")).try_cast(_WIDE)
+
+
+def round_money(total: Column, count: Column, digits: int) -> Column:
+    """round(total / count, digits) for a sum of ``billionths``."""
+    return round_ratio(total, count.cast("decimal(20,0)") * F.lit(10 ** 9).cast("decimal(10,0)"), digits)
+
+
 # The same rounding as SQL text, for jobs that build many expressions at once
 # (one parse per expression instead of one JVM call per expression node).
 

@@ -1,4 +1,4 @@
-"""Category KPIs over the category mart. Money is summed in exact cents."""
+"""Category KPIs over the category mart. Money is summed exactly."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import bands
-from orderlake.functions.numeric import cents, round_count_ratio, round_ratio
+from orderlake.functions.numeric import billionths, round_count_ratio, round_money
 
 NAME = "product_category_name_english"
 
@@ -25,15 +25,15 @@ def category_overview(mart: DataFrame) -> DataFrame:
     """Distinct categories, revenue, mean price and freight (0 dp) and the overall freight ratio (1 dp)."""
     agg = _named(mart).agg(
         F.count_distinct(F.col(NAME)).alias("categories"),
-        F.sum(cents(F.col("item_total_value"))).alias("_rev"),
-        F.sum(cents(F.col("price"))).alias("_psum"), F.count("price").alias("_pn"),
-        F.sum(cents(F.col("freight_value"))).alias("_fsum"), F.count("freight_value").alias("_fn"),
+        F.sum(billionths(F.col("item_total_value"))).alias("_rev"),
+        F.sum(billionths(F.col("price"))).alias("_psum"), F.count("price").alias("_pn"),
+        F.sum(billionths(F.col("freight_value"))).alias("_fsum"), F.count("freight_value").alias("_fn"),
     )
     staged = agg.select(
         "categories",
-        round_ratio(F.col("_rev"), F.lit(100), 0).alias("revenue"),
-        round_ratio(F.col("_psum"), F.col("_pn") * 100, 0).alias("avg_price"),
-        round_ratio(F.col("_fsum"), F.col("_fn") * 100, 0).alias("avg_freight"),
+        round_money(F.col("_rev"), F.lit(1), 0).alias("revenue"),
+        round_money(F.col("_psum"), F.col("_pn"), 0).alias("avg_price"),
+        round_money(F.col("_fsum"), F.col("_fn"), 0).alias("avg_freight"),
     )
     p, f = F.col("avg_price"), F.col("avg_freight")
     total = p + f
@@ -46,15 +46,15 @@ def category_performance(mart: DataFrame) -> DataFrame:
     """Per English category: lines, revenue, mean price and freight, freight ratio (all 1 dp)."""
     agg = (_named(mart).groupBy(NAME).agg(
         F.count("order_id").alias("orders"),
-        F.sum(cents(F.col("item_total_value"))).alias("_rev"),
-        F.sum(cents(F.col("price"))).alias("_psum"), F.count("price").alias("_pn"),
-        F.sum(cents(F.col("freight_value"))).alias("_fsum"), F.count("freight_value").alias("_fn"),
+        F.sum(billionths(F.col("item_total_value"))).alias("_rev"),
+        F.sum(billionths(F.col("price"))).alias("_psum"), F.count("price").alias("_pn"),
+        F.sum(billionths(F.col("freight_value"))).alias("_fsum"), F.count("freight_value").alias("_fn"),
     ))
     staged = agg.select(
         NAME, "orders",
-        round_ratio(F.col("_rev"), F.lit(100), 1).alias("revenue"),
-        round_ratio(F.col("_psum"), F.col("_pn") * 100, 1).alias("avg_price"),
-        round_ratio(F.col("_fsum"), F.col("_fn") * 100, 1).alias("avg_freight"),
+        round_money(F.col("_rev"), F.lit(1), 1).alias("revenue"),
+        round_money(F.col("_psum"), F.col("_pn"), 1).alias("avg_price"),
+        round_money(F.col("_fsum"), F.col("_fn"), 1).alias("avg_freight"),
     )
     # Means are in tenths after rounding; the ratio is taken from those rounded means.
     p10 = F.round(F.col("avg_price") * 10).cast("long")

@@ -19,8 +19,8 @@ def orders_per_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Grouping first by (person, order) and then by person keeps both steps
     map-side combined, so a person with very many orders is no hot spot.
     """
-    people = gate(customers, "customers").select("customer_id", "customer_unique_id")
-    pairs = (gate(orders, "orders").select("order_id", "customer_id")
+    people = gate(customers, "customers").select("customer_id", "customer_unique_id").distinct()
+    pairs = (gate(orders, "orders").select("order_id", "customer_id").distinct()
              .join(people, "customer_id")
              .groupBy("customer_unique_id", "order_id").agg(F.count(F.lit(1)).alias("_rows")))
     return pairs.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("orders"))

@@ -112,12 +112,11 @@ def silver_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def product_dimension(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Gated products with the English category name.
 
-    The translation list has one row per category and does not grow with the
-    data, so it is broadcast.
+    The translation list is small as a rule; Spark broadcasts it then.
     """
     prods = gate(products, "products").select("product_id", "product_category_name")
     names = translation.select("product_category_name", "product_category_name_english")
-    return prods.join(F.broadcast(names), "product_category_name", "left")
+    return prods.join(names, "product_category_name", "left")
 
 
 def seller_dimension(sellers: DataFrame) -> DataFrame:

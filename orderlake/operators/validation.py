@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.contracts import TableContract
+from orderlake.contracts import Table
 
 RESULT_COLUMNS = ("table_name", "check", "severity", "affected_rows")
 EXAMPLES = 5
@@ -54,14 +54,14 @@ def _error_or_pass(count: str) -> str:
     return f"(CASE WHEN {count} > 0 THEN 'ERROR' ELSE 'PASSED' END)"
 
 
-def validate_table(df: DataFrame, contract: TableContract, ignore: tuple[str, ...] = ()) -> DataFrame:
+def validate_table(df: DataFrame, contract: Table, ignore: tuple[str, ...] = ()) -> DataFrame:
     """Check ``df`` against ``contract``; columns in ``ignore`` take part in no check.
 
     Expressions are written as SQL text, one parse each, so a wide contract
     stays cheap to plan.
     """
     df = df.drop(*ignore)
-    present = [c for c in contract.columns if c.name in df.columns]
+    present = [c for c in contract.fields if c.name in df.columns]
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
     def weighted(cond: str, alias: str) -> str:
@@ -71,34 +71,34 @@ def validate_table(df: DataFrame, contract: TableContract, ignore: tuple[str, ..
     for col in present:
         c = _quote(col.name)
         aggs.append(weighted(_missing_sql(df, col.name), f"null__{col.name}"))
-        numeric = col.wire_type != T.StringType()
-        if col.min_value is not None and numeric:
-            aggs.append(weighted(f"{c} IS NOT NULL AND {c} < {col.min_value!r}", f"min__{col.name}"))
-        if col.max_value is not None and numeric:
-            aggs.append(weighted(f"{c} IS NOT NULL AND {c} > {col.max_value!r}", f"max__{col.name}"))
-        if col.allowed_values is not None:
-            values = ", ".join(_lit(v) for v in col.allowed_values)
+        numeric = col.read_type != T.StringType()
+        if col.at_least is not None and numeric:
+            aggs.append(weighted(f"NOT {_missing_sql(df, col.name)} AND {c} < {col.at_least!r}", f"min__{col.name}"))
+        if col.at_most is not None and numeric:
+            aggs.append(weighted(f"NOT {_missing_sql(df, col.name)} AND {c} > {col.at_most!r}", f"max__{col.name}"))
+        if col.one_of:
+            values = ", ".join(_lit(v) for v in col.one_of)
             aggs.append(weighted(f"{c} IS NOT NULL AND NOT {c} IN ({values})", f"allowed__{col.name}"))
     counts = grouped.agg(*[F.expr(a) for a in aggs])
 
     extras = {}
     for col in present:
-        if col.allowed_values is not None:
-            extras[f"examples__{col.name}"] = F.array_join(_examples(grouped, col.name, col.allowed_values), ", ")
-    pk = [c for c in contract.primary_key if c in df.columns]
+        if col.one_of:
+            extras[f"examples__{col.name}"] = F.array_join(_examples(grouped, col.name, col.one_of), ", ")
+    pk = [c for c in contract.key if c in df.columns]
     if pk:
         extras["_pk_dups"] = (grouped.groupBy(*pk).agg(F.sum("_n").alias("_k"))
                               .agg(F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("long")).scalar())
     if extras:
         counts = counts.withColumns(extras)
 
-    missing_required = [c for c in contract.required_columns() if c not in df.columns]
+    missing_required = [c.name for c in contract.fields if c.required and c.name not in df.columns]
     out = [_row("required_columns", _lit("ERROR" if missing_required else "PASSED"),
                 "_rows" if missing_required else "0",
                 _lit(f"missing required columns: {missing_required}" if missing_required else ""))]
     for col in present:
         nulls = _quote(f"null__{col.name}")
-        if not col.nullable:
+        if col.required:
             out.append(_row(f"null_check_{col.name}", _error_or_pass(nulls), nulls,
                             f"format_string({_lit(col.name + ': %d null values in a NOT NULL column')}, {nulls})"))
         else:
@@ -109,11 +109,11 @@ def validate_table(df: DataFrame, contract: TableContract, ignore: tuple[str, ..
         for kind, op in (("min", "below minimum"), ("max", "above maximum")):
             name = f"{kind}__{col.name}"
             if name in counts.columns:
-                bound = col.min_value if kind == "min" else col.max_value
+                bound = col.at_least if kind == "min" else col.at_most
                 n = _quote(name)
                 out.append(_row(f"{kind}_value_{col.name}", _error_or_pass(n), n,
                                 f"format_string({_lit(f'{col.name}: %d values {op} {bound}')}, {n})"))
-        if col.allowed_values is not None:
+        if col.one_of:
             n = _quote(f"allowed__{col.name}")
             ex = _quote(f"examples__{col.name}")
             out.append(_row(f"allowed_values_{col.name}", _error_or_pass(n), n,
@@ -125,7 +125,7 @@ def validate_table(df: DataFrame, contract: TableContract, ignore: tuple[str, ..
         "duplicate_rows", "'WARNING'", "_dups", "format_string('%d rows repeat an earlier row', _dups)") + " END")
 
     checks = counts.selectExpr("_rows", f"explode(array({', '.join(out)})) AS r").where("r IS NOT NULL")
-    return checks.selectExpr(f"{_lit(contract.table_name)} AS table_name", "r.check", "r.severity",
+    return checks.selectExpr(f"{_lit(contract.name)} AS table_name", "r.check", "r.severity",
                              "r.affected_rows", "r.details", "CAST(_rows AS BIGINT) AS total_rows")
 
 

@@ -11,18 +11,19 @@ from pyspark.sql import types as T
 from orderlake.contracts import CONTRACTS
 from orderlake.functions import bands
 from orderlake.operators import profiling, rules, validation
-from orderlake.sources.exports import read_export
+from orderlake.sources.exports import read_export, read_source
 from orderlake.plans.layers import materialize
 from orderlake.sources.lake import new_run_dir, shared_dir
+from orderlake.sources.topics import parsed_object
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def validate_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+def validate_exports(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Check rows (with details and table sizes) of all seven exports, lazily."""
-    return _union([validation.validate_table(read_export(spark, source_dir, name), contract)
+    return _union([validation.validate_table(read_source(spark, source_dir, name, fmt), contract)
                    for name, contract in CONTRACTS.items()])
 
 
@@ -31,13 +32,13 @@ def append_validation_log(results: DataFrame, log_dir: str) -> None:
     validation.validation_log_lines(results).coalesce(1).write.mode("append").json(log_dir)
 
 
-def validate_all_tables(spark: SparkSession, source_dir: str, log_dir: str | None = None) -> DataFrame:
+def validate_all_tables(spark: SparkSession, source_dir: str, log_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Validate the seven exports against their contracts and log each table's verdict.
 
     The check rows are checkpointed once (they are a few dozen rows), then
     appended to the log and returned, so the exports are scanned once.
     """
-    results = validate_exports(spark, source_dir)
+    results = validate_exports(spark, source_dir, fmt)
     return _validate_and_log(spark, results, log_dir, "validation_log")
 
 
@@ -48,18 +49,18 @@ def _validate_and_log(spark: SparkSession, results: DataFrame, log_dir: str | No
     return results.select(*validation.RESULT_COLUMNS)
 
 
-def validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def validation_summary(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Valid or failed per export and the total number of violations."""
-    return validation.validation_summary(validate_exports(spark, source_dir))
+    return validation.validation_summary(validate_exports(spark, source_dir, fmt))
 
 
-def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Per-column completeness and numeric statistics of every export column.
 
     Each export is profiled in one scan; the exact medians of all exports'
     numeric columns are then computed together in one pass.
     """
-    exports = {name: read_export(spark, source_dir, name) for name in CONTRACTS}
+    exports = {name: read_source(spark, source_dir, name, fmt) for name in CONTRACTS}
     stats = _union([profiling.column_profile(df, name, exact_median=False) for name, df in exports.items()])
     values = _union([profiling.numeric_values(df, name) for name, df in exports.items()])
     return profiling.with_exact_medians(stats, profiling.exact_medians(values))
@@ -70,20 +71,20 @@ def least_complete_columns(spark: SparkSession, source_dir: str, k: int = 3) ->
     return profiling.least_complete(column_profile(spark, source_dir), k)
 
 
-def profile_numeric_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+def profile_numeric_approx(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Numeric statistics with an approximate median, for tables too large to sort."""
-    return _union([profiling.numeric_profile_approx(read_export(spark, source_dir, name), name)
+    return _union([profiling.numeric_profile_approx(read_source(spark, source_dir, name, fmt), name)
                    for name in CONTRACTS])
 
 
-def quality_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_reports(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Quality report rows of all exports, each with its column profile array.
 
     The column profiles (a few rows per table) are computed once and written
     to the shared folder, then joined to the per-table sizes.
     """
-    profiles = materialize(spark, column_profile(spark, source_dir), "quality_profiles")
-    sizes = _union([profiling.table_size(read_export(spark, source_dir, name), name) for name in CONTRACTS])
+    profiles = materialize(spark, column_profile(spark, source_dir, fmt), "quality_profiles")
+    sizes = _union([profiling.table_size(read_source(spark, source_dir, name, fmt), name) for name in CONTRACTS])
     return profiling.quality_reports(sizes, profiles)
 
 
@@ -93,9 +94,13 @@ def store_profiles(reports: DataFrame, store_dir: str) -> None:
      .partitionBy("table_name").json(store_dir))
 
 
+_PROFILE = ("row_count long, column_count int, full_duplicate_rows long, full_duplicate_pct double, "
+            "unique_rows long, overall_score double, table_name string")
+
+
 def read_profiles(spark: SparkSession, store_dir: str) -> DataFrame:
     """Stored profiles in table-name order."""
-    return spark.read.json(store_dir).orderBy("table_name")
+    return spark.read.schema(_PROFILE).json(store_dir).orderBy("table_name")
 
 
 def quality_report(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -147,7 +152,7 @@ def recent_log_violations(log: DataFrame, last: int = 20) -> DataFrame:
     object whose is_valid is the boolean false yields rows.
     """
     tail = log.orderBy(F.desc("line_no")).limit(last)
-    v = F.try_parse_json(F.col("line"))
+    v = parsed_object(F.col("line"))
     flag = F.try_variant_get(v, "$.is_valid", "variant")
     parsed = tail.select(
         "line_no", F.from_json("line", _LOG_ENTRY).alias("e"),

@@ -8,7 +8,7 @@ exactly as the jobs define it.
 
 from __future__ import annotations
 
-_DATE_RX = r"^\s*\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?\s*$"
+_DATE_RX = r"^\s*\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?\s*$"
 
 
 def _parse(col: str) -> str:
@@ -414,12 +414,12 @@ def _column_profile_sql() -> str:
     names = ["mean", "median", "std", "min", "max", "negative_count", "zero_count"]
     parts = []
     for table, contract in CONTRACTS.items():
-        for pos, col in enumerate(contract.columns, 1):
+        for pos, col in enumerate(contract.fields, 1):
             c = f'"{col.name}"'
-            v = f"(CASE WHEN NOT isnan({c}) THEN {c} END)" if col.dtype == "double" else c
+            v = f"(CASE WHEN NOT isnan({c}) THEN {c} END)" if col.kind == "double" else c
             n = f"count({v})"
             nulls = f"(count(*) - {n})"
-            if col.dtype in ("integer", "double"):
+            if col.kind in ("integer", "double"):
                 billionths = f"sum(CAST({v}::DECIMAL(38,9) * 1000000000 AS HUGEINT))"
                 stats = [
                     f"CASE WHEN {n} > 0 THEN {_rr(billionths, f'{n} * 1000000000', 2)} END",
@@ -454,7 +454,7 @@ def _quality_report_sql() -> str:
 
     parts = []
     for table, contract in CONTRACTS.items():
-        k = len(contract.columns)
+        k = len(contract.fields)
         parts.append(
             f"SELECT '{table}' AS table_name, count(*) AS row_count, {k} AS column_count, "
             f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_{table})) AS full_duplicate_rows "
@@ -491,26 +491,26 @@ def _validation_sql() -> str:
             return f"SELECT '{table}', '{name}', 'WARNING', n FROM (SELECT ({count_sql}) AS n) WHERE {kind}"
 
         rows.append(check("required_columns", "0"))
-        for col in contract.columns:
+        for col in contract.fields:
             c = f'"{col.name}"'
-            missing = f"({c} IS NULL OR isnan({c}))" if col.dtype == "double" else f"{c} IS NULL"
+            missing = f"({c} IS NULL OR isnan({c}))" if col.kind == "double" else f"{c} IS NULL"
             nulls = f"SELECT count(*) FILTER (WHERE {missing}) FROM {src}"
-            if not col.nullable:
+            if col.required:
                 rows.append(check(f"null_check_{col.name}", nulls))
             else:
                 rows.append(check(f"high_null_{col.name}", nulls, f"n * 5 > (SELECT count(*) FROM {src}) * 4"))
-            if col.dtype in ("integer", "double"):
-                if col.min_value is not None:
+            if col.kind in ("integer", "double"):
+                if col.at_least is not None:
                     rows.append(check(f"min_value_{col.name}",
-                                      f"SELECT count(*) FILTER (WHERE {c} < {col.min_value!r}) FROM {src}"))
-                if col.max_value is not None:
+                                      f"SELECT count(*) FILTER (WHERE {c} < {col.at_least!r}) FROM {src}"))
+                if col.at_most is not None:
                     rows.append(check(f"max_value_{col.name}",
-                                      f"SELECT count(*) FILTER (WHERE {c} > {col.max_value!r}) FROM {src}"))
-            if col.allowed_values:
-                values = ", ".join(f"'{v}'" for v in col.allowed_values)
+                                      f"SELECT count(*) FILTER (WHERE {c} > {col.at_most!r} AND NOT ({missing})) FROM {src}"))
+            if col.one_of:
+                values = ", ".join(f"'{v}'" for v in col.one_of)
                 rows.append(check(f"allowed_values_{col.name}",
                                   f"SELECT count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({values})) FROM {src}"))
-        pk = ", ".join(f'"{k}"' for k in contract.primary_key)
+        pk = ", ".join(f'"{k}"' for k in contract.key)
         rows.append(check("primary_key_uniqueness",
                           f"SELECT (SELECT count(*) FROM {src}) - (SELECT count(*) FROM (SELECT DISTINCT {pk} FROM {src}))"))
         rows.append(check("duplicate_rows",
@@ -679,8 +679,8 @@ def _feed_ctes(prefix: str) -> str:
   FROM (SELECT *, coalesce(json_type(CASE WHEN json_valid(txt) THEN txt ELSE 'null' END) = 'OBJECT', false) AS ok
         FROM (SELECT *, TRY(decode(payload)) AS txt FROM topic_messages)))"""]
     for table, contract in CONTRACTS.items():
-        cols = ", ".join(f"{_json_field(c.name, c.dtype if c.dtype != 'timestamp' else 'string')} AS {c.name}"
-                         for c in contract.columns)
+        cols = ", ".join(f"{_json_field(c.name, c.kind if c.kind != 'timestamp' else 'string')} AS {c.name}"
+                         for c in contract.fields)
         ctes.append(f"{prefix}{table} AS (SELECT {cols} FROM feed WHERE topic = 'shop.{table}' AND ok)")
     return ",\n".join(ctes)
 

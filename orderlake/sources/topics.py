@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.contracts import CONTRACTS, TableContract
+from orderlake.contracts import CONTRACTS, Table
 from orderlake.operators.gate import DEAD_REASON_MALFORMED, DEAD_REASON_MISSING, REQUIRED_FIELDS, passes_gate
 
 TOPIC_PREFIX = "shop."
@@ -79,9 +79,19 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[
 def parsed_payload(payload: Column) -> Column:
     """The payload as a VARIANT, null unless it is valid UTF-8 holding one JSON object."""
     text = payload.cast("string")
+    return F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), parsed_object(text))
+
+
+def parsed_object(text: Column) -> Column:
+    """The text as a VARIANT, null unless it is exactly one JSON object.
+
+    The parser ignores what follows a value. Put into an array and into an object,
+    a text with anything after its value breaks one of them.
+    """
     v = F.try_parse_json(text)
-    is_object = F.is_valid_utf8(text) & F.schema_of_variant(v).startswith("OBJECT")
-    return F.when(F.coalesce(is_object, F.lit(False)), v)
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1)
+    return F.when(F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & alone, F.lit(False)), v)
 
 
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -101,9 +111,9 @@ def decode_field(v: Column, name: str, dtype: T.DataType) -> Column:
     return F.when(kind == "STRING", F.try_variant_get(raw, "$", "string"))
 
 
-def decode_columns(v: Column, contract: TableContract) -> list[Column]:
+def decode_columns(v: Column, contract: Table) -> list[Column]:
     """The contract's wire columns decoded from a parsed payload."""
-    return [decode_field(v, c.name, c.wire_type).alias(c.name) for c in contract.columns]
+    return [decode_field(v, c.name, c.read_type).alias(c.name) for c in contract.fields]
 
 
 def decode_topic(messages: DataFrame, table: str) -> DataFrame:
@@ -125,7 +135,7 @@ def decode_topic(messages: DataFrame, table: str) -> DataFrame:
 def bronze_rows(messages: DataFrame, table: str) -> DataFrame:
     """Decoded rows of one entity topic with ``_ingested_at`` and ``_source_topic``."""
     decoded = decode_topic(messages, table)
-    return decoded.where(~F.col("_malformed")).select(*CONTRACTS[table].column_names, "_ingested_at",
+    return decoded.where(~F.col("_malformed")).select(*(x.name for x in CONTRACTS[table].fields), "_ingested_at",
                                                       "_source_topic")
 
 

@@ -35,7 +35,7 @@ REVIEW_WATERMARK = "30 days"
 
 
 def bronze_schema(table: str) -> T.StructType:
-    return T.StructType(CONTRACTS[table].wire_schema().fields + LINEAGE.fields)
+    return T.StructType(CONTRACTS[table].read_schema().fields + LINEAGE.fields)
 
 
 def checkpoint_path(lake_dir: str, layer: str, table: str) -> str:

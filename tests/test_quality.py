@@ -9,23 +9,19 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from orderlake.contracts import CONTRACTS, ColumnRule, TableContract
+from orderlake.contracts import CONTRACTS, Field, Table
 from orderlake.functions.dates import parse_text_timestamp
 from orderlake.operators import profiling, rules, validation
 from orderlake.plans import quality
 from orderlake.sources.exports import read_export
 
-TOY = TableContract(
-    "toy", "1", "tests", "made-up table for the tests",
-    (
-        ColumnRule("k", "string", False),
-        ColumnRule("n", "integer", False, min_value=1, max_value=5),
-        ColumnRule("s", "string", True, allowed_values=("a", "b")),
-        ColumnRule("x", "double", True),
-        ColumnRule("absent", "string", True, min_value=0),
-    ),
-    ("k",),
-)
+TOY = Table("toy", ("k",), (
+    Field("k", required=True),
+    Field("n", "integer", required=True, at_least=1, at_most=5),
+    Field("s", one_of=("a", "b")),
+    Field("x", "double", at_most=9.0),
+    Field("absent", at_least=0),
+))
 
 
 def _checks(df, contract=TOY):
@@ -63,7 +59,7 @@ def test_high_null_threshold(spark):
 
 def test_primary_key_with_nulls(spark):
     df = spark.createDataFrame([("a",), ("a",), ("a",), (None,), (None,)], "k string")
-    contract = TableContract("t", "1", "tests", "", (ColumnRule("k", "string", True),), ("k",))
+    contract = Table("t", ("k",), (Field("k"),))
     assert _checks(df, contract)["primary_key_uniqueness"][:2] == ("ERROR", 3)
 
 
@@ -236,7 +232,7 @@ def test_contract_catalog_lists_every_column(spark):
     from orderlake.contracts import catalog_frame
 
     rows = catalog_frame(spark).collect()
-    assert len(rows) == sum(len(c.columns) for c in CONTRACTS.values())
+    assert len(rows) == sum(len(c.fields) for c in CONTRACTS.values())
     status = next(r for r in rows if r.table_name == "orders" and r.column_name == "order_status")
-    assert status.nullable is False and "delivered" in status.allowed_values
-    assert {r.column_name for r in rows if r.table_name == "items" and r.in_primary_key} == {"order_id", "order_item_id"}
+    assert status.required and "delivered" in status.one_of
+    assert {r.column_name for r in rows if r.table_name == "items" and r.in_key} == {"order_id", "order_item_id"}
