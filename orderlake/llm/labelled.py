@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_ROWS = 6000
-MAX_CHARS = 30_000_000
+MAX_ROWS = 4000
+MAX_CHARS = 16_000_000
 
 
 def labelled_sample(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.labelled import fit_logistic, labelled_sample, predict_logistic
-from orderlake.llm.words import map_slices
+from orderlake.llm.words import map_slices, slices
 
 THRESHOLD = 0.5
 END = "$"  # closes a term that is a whole word; a stem goes on with any letters
@@ -220,9 +220,14 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     terms = _terms(texts, labels)
     letters, steps, found = compile_terms(terms)
     model = ToxicityModel(letters, steps, found, np.zeros(2 * len(terms) + 1), np.zeros(2))
-    data = pa.array(texts, pa.string())
-    text, outcome, _ = find_terms(model, data)
-    seen = np.unique(np.column_stack([outcome, text]), axis=0).astype(int).reshape(-1, 2)
+    # Slices keep the arrays of characters small.
+    parts = [x.column("text") for x in slices(pa.record_batch({"text": pa.array(texts, pa.string())}), max_bytes=1 << 20)]
+    first, pairs = 0, [np.empty((0, 2), int)]
+    for part in parts:
+        text, outcome, _ = find_terms(model, part)
+        pairs.append(np.column_stack([outcome, text + first]))
+        first += len(part)
+    seen = np.unique(np.concatenate(pairs), axis=0).astype(int)
     toxic = np.bincount(seen[:, 0], labels[seen[:, 1]], len(model.weights))
     clean = np.bincount(seen[:, 0], 1 - labels[seen[:, 1]], len(model.weights))
     odds = max(labels.mean(), 1e-3) / max(1 - labels.mean(), 1e-3)
@@ -232,7 +237,7 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     model.weights[2::2] = np.where(clean[2::2] == 0, np.maximum(wrong, exact / 2), wrong)
     model.weights[0] = 0
     if len(texts):
-        model.curve = fit_logistic(_sums(model, data), labels)
+        model.curve = fit_logistic(np.concatenate([_sums(model, x) for x in parts]), labels)
     return model
 
 
