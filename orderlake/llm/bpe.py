@@ -14,13 +14,15 @@ import hashlib
 import json
 import unicodedata
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
 from orderlake.llm.words import map_slices
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 120_000
+SLICE_BYTES = 1 << 20
 _START = -1
 
 
@@ -215,10 +217,10 @@ def encode_documents(documents: DataFrame, definition: str, digest: bool = False
         out = {"n_tokens": [x.count(" ") + 1 if x else 0 for x in ids]}
         if digest:
             return out | {"ids": [*map(_sha256, ids)], "decoded": [*map(_sha256, decoded)]}
-        return out | {"ids": [[*map(int, x.split())] for x in ids], "decoded": decoded}
+        return out | {"ids": [np.array(x.split(), np.int32) for x in ids], "decoded": decoded}
 
     columns = "ids_sha256 string, decoded_sha256 string" if digest else "token_ids array<int>, decoded string"
-    return map_slices(documents.select("doc_id", "text"), transform, f"n_tokens long, {columns}")
+    return map_slices(documents.select("doc_id", "text"), transform, f"n_tokens long, {columns}", max_bytes=SLICE_BYTES)
 
 
 def _sha256(text: str) -> str:
