@@ -2,11 +2,10 @@
 
 A Parquet sink only appends, so the summaries are maintained with
 ``foreachBatch``: each micro-batch of a mart is reduced to partial sums and
-counts per key and written under ``batch_id=N`` (overwriting, so a retried
-batch replaces its own partials), then the summary is recomputed from the
-partials, which are a few rows per key and batch, and replaced. Work per
-batch therefore grows with the batch and the number of keys, not with the
-whole mart.
+counts per key, added to the totals stored after the batch before, and written
+under its own ``batch_id=N``. A retried batch starts from the same earlier
+totals and replaces its own, so it never counts twice. Work per batch grows
+with the batch and the number of keys, not with the mart or earlier batches.
 """
 
 from __future__ import annotations
@@ -71,11 +70,11 @@ def _category_summary(partials: DataFrame) -> DataFrame:
 
 
 SUMMARIES = {
-    # summary table: (gold mart it follows, partial aggregation, final aggregation)
-    "state_summary": ("delivery_kpis", _state_partials, _state_summary),
-    "review_summary": ("review_kpis", _review_partials, _review_summary),
-    "payment_summary": ("payment_kpis", _payment_partials, _payment_summary),
-    "category_summary": ("category_kpis", _category_partials, _category_summary),
+    # summary table: (gold mart it follows, key columns, partial aggregation, final aggregation)
+    "state_summary": ("delivery_kpis", ["customer_state"], _state_partials, _state_summary),
+    "review_summary": ("review_kpis", [], _review_partials, _review_summary),
+    "payment_summary": ("payment_kpis", ["payment_type"], _payment_partials, _payment_summary),
+    "category_summary": ("category_kpis", ["product_category_name_english"], _category_partials, _category_summary),
 }
 
 
@@ -83,25 +82,31 @@ def summary_path(lake_dir: str, name: str) -> str:
     return f"{lake_dir.rstrip('/')}/summaries/{name}"
 
 
-def _partials_path(lake_dir: str, name: str) -> str:
-    return f"{lake_dir.rstrip('/')}/summaries/_partials/{name}"
+def _totals_path(lake_dir: str, name: str, batch_id: int) -> str:
+    return f"{lake_dir.rstrip('/')}/summaries/_totals/{name}/batch_id={batch_id}"
 
 
-def refresh_summary(spark: SparkSession, lake_dir: str, name: str) -> None:
-    """Recompute summary ``name`` from its stored partials and replace it."""
-    _, _, final = SUMMARIES[name]
-    partials = spark.read.parquet(_partials_path(lake_dir, name))
-    final(partials).write.mode("overwrite").parquet(summary_path(lake_dir, name))
+def add_batch(batch: DataFrame, batch_id: int, lake_dir: str, name: str) -> None:
+    """Add one micro-batch of a mart to the stored totals of summary ``name`` and replace the summary.
+
+    Batches of a stream are numbered from 0 without gaps.
+    """
+    _, keys, partial, final = SUMMARIES[name]
+    spark, totals = batch.sparkSession, partial(batch)
+    if batch_id > 0:
+        both = totals.unionByName(spark.read.parquet(_totals_path(lake_dir, name, batch_id - 1)))
+        totals = both.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in both.columns if c not in keys))
+    stored = _totals_path(lake_dir, name, batch_id)
+    totals.write.mode("overwrite").parquet(stored)
+    final(spark.read.parquet(stored)).write.mode("overwrite").parquet(summary_path(lake_dir, name))
 
 
 def start_summaries(spark: SparkSession, lake_dir: str, processing_time: str | None = None) -> list[StreamingQuery]:
     """One foreachBatch query per summary, following its gold mart."""
     queries = []
-    for name, (mart, partial, _) in SUMMARIES.items():
-        def handle(batch: DataFrame, batch_id: int, name=name, partial=partial) -> None:
-            out = f"{_partials_path(lake_dir, name)}/batch_id={batch_id}"
-            partial(batch).write.mode("overwrite").parquet(out)
-            refresh_summary(batch.sparkSession, lake_dir, name)
+    for name, (mart, *_) in SUMMARIES.items():
+        def handle(batch: DataFrame, batch_id: int, name=name) -> None:
+            add_batch(batch, batch_id, lake_dir, name)
 
         source = spark.readStream.schema(spark.read.parquet(f"{lake_dir}/gold/{mart}").schema) \
             .parquet(f"{lake_dir}/gold/{mart}")

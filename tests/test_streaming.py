@@ -112,3 +112,24 @@ def test_side_summaries_equal_batch_aggregates(spark, lake):
     got_c = {r.product_category_name_english: r.total_orders
              for r in spark.read.parquet(summaries.summary_path(lake, "category_summary")).collect()}
     assert got_c == want_c
+
+
+def test_summary_batches_add_up_and_retries_do_not_count_twice(spark, scratch_dir):
+    def batch(*types):
+        return spark.createDataFrame([(x, x == "card") for x in types], "payment_type string, used_installments boolean")
+
+    def summary():
+        return {r.payment_type: r.installment_pct
+                for r in spark.read.parquet(summaries.summary_path(scratch_dir, "payment_summary")).collect()}
+
+    def totals(batch_id):
+        rows = spark.read.parquet(f"{scratch_dir}/summaries/_totals/payment_summary/batch_id={batch_id}").collect()
+        return {r.payment_type: (r.n, r.inst) for r in rows}
+
+    summaries.add_batch(batch("card", "cash", None), 0, scratch_dir, "payment_summary")
+    summaries.add_batch(batch("card", "voucher"), 1, scratch_dir, "payment_summary")
+    summaries.add_batch(batch("card", "voucher"), 1, scratch_dir, "payment_summary")
+    assert totals(1) == {"card": (2, 2), "cash": (1, 0), "voucher": (1, 0)}
+    summaries.add_batch(batch("cash"), 2, scratch_dir, "payment_summary")
+    assert totals(2) == {"card": (2, 2), "cash": (2, 0), "voucher": (1, 0)}
+    assert summary() == {"card": 100.0, "cash": 0.0, "voucher": 0.0}
