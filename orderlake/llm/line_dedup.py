@@ -1,10 +1,9 @@
-"""Removal of passages of several lines that occur more than once in a corpus.
+"""Removal of passages of two lines or more that occur earlier in a corpus.
 
-A boundary lies before a line when the hash of it and the line before it divides
-evenly and the hash one line earlier doesn't, so chunks have two lines or more.
-Boundaries depend on these lines alone, so a passage is cut alike wherever
-it stands. Of equal chunks of two lines or more the first stays: the one in the
-document with the smallest doc_id, and there the earliest.
+Every two adjacent lines form a pair. A pair is a repeat if both lines stand side by
+side earlier: in a document with a smaller doc_id, or higher up in the same one.
+Repeats that follow each other make up a repeated passage, which goes in whole, from
+its first line to its last. A line that only occurs alone elsewhere stays.
 """
 
 from __future__ import annotations
@@ -14,68 +13,65 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.storage import checkpointed
 
-DIVISOR = 3
 
+def _lines(text: str) -> Column:
+    """The text's lines; blank ones belong to the line before, so that they neither part nor make a passage."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)", -1)
 
-def _chunks(text: str, divisor: int) -> Column:
-    """The text's chunks in order, as structs of their number, lines and text."""
-    lines = f"split({text}, '\\n', -1)"
-    return F.expr(f"""
-        transform(
-            array({lines}), lines -> transform(
-                array(filter(sequence(1, size(lines)), i -> i = 1 OR i > 2
-                    AND pmod(xxhash64(get(lines, i - 2), get(lines, i - 1)), {divisor}) = 0
-                    AND pmod(xxhash64(get(lines, i - 3), get(lines, i - 2)), {divisor}) <> 0)),
-                starts -> transform(starts, (start, k) -> named_struct(
-                    'number', k,
-                    'lines', coalesce(get(starts, k + 1), size(lines) + 1) - start,
-                    'text', array_join(slice(lines, start, coalesce(get(starts, k + 1), size(lines) + 1) - start), '\\n')
-                ))
-            )[0]
-        )[0]""")
 
+def _ambiguous(documents: DataFrame) -> DataFrame:
+    """Hashes that different lines share, found by comparing the lines' bytes."""
+    lines = documents.select(F.explode(_lines("text")).alias("line")).select(F.substring_index("line", "\n", 1).alias("line"))
+    return lines.select(F.xxhash64("line").alias("hash"), "line").distinct().groupBy("hash").count().where("count > 1").select("hash")
 
-def find_repeats(documents: DataFrame, divisor: int = DIVISOR) -> DataFrame:
-    """Rows of id and number, one for each chunk that repeats an earlier one."""
-    chunks = (
-        documents.where("text IS NOT NULL")
-        .select(F.col("doc_id").alias("id"), F.explode(_chunks("text", divisor)).alias("chunk"))
-        .where("chunk.lines > 1")
-        .selectExpr("id", "chunk.number", "chunk.text AS chunk", "xxhash64(chunk.text) AS hash")
+
+def find_repeats(documents: DataFrame) -> DataFrame:
+    """Rows of id and number, one for each line that forms a repeat with the line after it; numbers start at 0."""
+    hashed = documents.where("text IS NOT NULL").select(
+        F.col("doc_id").alias("id"),
+        F.transform(_lines("text"), lambda x: F.xxhash64(F.substring_index(x, "\n", 1))).alias("hashes"),
+        F.col("text").rlike(r"^[^\S\n]*(\n|$)").alias("blank_start"),
     )
-    # Hashes of all chunks find the candidates; only candidates carry their text, to be compared byte by byte.
-    repeated = chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("id", "number")).alias("first")).where("n > 1")
-    found = checkpointed(chunks.join(repeated.select("hash", "first"), "hash"))
-    firsts = found.where("id <=> first.id AND number = first.number").select("hash", F.col("chunk").alias("same")).distinct()
-    return (
-        found.where("NOT (id <=> first.id AND number = first.number)")
-        .join(firsts, "hash")
-        .where("chunk = same")
-        .select("id", "number")
+    both = F.expr("transform(hashes, (x, i) -> named_struct('line', x, 'next', get(hashes, i + 1)))")
+    pairs = (
+        hashed.select("id", "blank_start", F.posexplode(both).alias("number", "pair"))
+        .where("pair.next IS NOT NULL AND NOT (blank_start AND number = 0)")
+        .select("id", "number", "pair.line", "pair.next")
     )
+    repeated = pairs.groupBy("line", "next").agg(F.count("*").alias("n"), F.min(F.struct("id", "number")).alias("first")).where("n > 1")
+    # Two pairs that share a line, as in three equal lines, are not two copies.
+    found = pairs.join(repeated, ["line", "next"]).where("NOT (id <=> first.id AND number <= first.number + 1)")
+    # Where no hash stands for two lines, equal hashes mean equal bytes. The others are next to none at any size.
+    ambiguous = F.broadcast(checkpointed(_ambiguous(documents)))
+    for side in ("line", "next"):
+        found = found.join(ambiguous.withColumnRenamed("hash", side), side, "left_anti")
+    return found.select("id", "number")
 
 
-def drop_repeated_chunks(documents: DataFrame, divisor: int = DIVISOR) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """Rows of documents as the struct document, with the text that is left, n_lines and n_removed.
 
-    A null text stays null and has no lines. A text that repeats another in whole
-    becomes empty. Rows that share a doc_id lose the same chunks. No row is dropped.
+    A null text stays null and has no lines. A text that repeats others in whole
+    becomes empty. Rows that share a doc_id lose the same lines. No row is dropped.
     """
-    removed = find_repeats(documents, divisor).groupBy("id").agg(F.collect_set("number").alias("numbers"))
+    removed = find_repeats(documents).groupBy("id").agg(F.collect_set("number").alias("numbers"))
     rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("key"))
     joined = rows.join(removed, F.col("key") == F.col("id"), "left")
-    split = joined.withColumn("chunks", F.when(F.col("numbers").isNotNull(), _chunks("document.text", divisor)))
-    left = "array_join(transform(filter(chunks, x -> NOT array_contains(numbers, x.number)), x -> x.text), '\\n')"
-    gone = "aggregate(filter(chunks, x -> array_contains(numbers, x.number)), 0L, (n, x) -> n + x.lines)"
-    return split.select(
+    split = joined.withColumn("lines", F.when(F.col("numbers").isNotNull(), _lines("document.text")))
+    kept = split.withColumn(
+        "kept", F.expr("array_except(sequence(0, size(lines) - 1), concat(numbers, transform(numbers, x -> x + 1)))")
+    )
+    left = kept.select(
         "document",
-        F.expr(f"CASE WHEN numbers IS NULL THEN document.text ELSE {left} END").alias("text"),
+        F.expr("CASE WHEN numbers IS NULL THEN document.text ELSE array_join(transform(kept, x -> get(lines, x)), '\\n') END").alias("text"),
         F.expr("coalesce(regexp_count(document.text, '\\n') + 1, 0)").cast("long").alias("n_lines"),
-        F.expr(f"coalesce({gone}, 0L)").alias("n_removed"),
+        F.expr("numbers IS NOT NULL AND size(kept) = 0").alias("emptied"),
     )
+    n_left = "CASE WHEN emptied OR text IS NULL THEN 0 ELSE regexp_count(text, '\\n') + 1 END"
+    return left.select("document", "text", "n_lines", F.expr(f"n_lines - {n_left}").alias("n_removed"))
 
 
-def dedup_lines(documents: DataFrame, divisor: int = DIVISOR) -> DataFrame:
+def dedup_lines(documents: DataFrame) -> DataFrame:
     """The documents with their columns, less the passages that occur earlier."""
-    rows = drop_repeated_chunks(documents, divisor)
+    rows = drop_repeated_lines(documents)
     return rows.select(*(F.col("text") if x == "text" else F.col("document")[x].alias(x) for x in documents.columns))

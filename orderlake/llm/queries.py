@@ -46,7 +46,7 @@ def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cleaned_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document without the passages of several lines that an earlier document has."""
-    return line_dedup.drop_repeated_chunks(read_documents(spark, source_dir)).select(
+    return line_dedup.drop_repeated_lines(read_documents(spark, source_dir)).select(
         "document.doc_id", "n_lines", "n_removed", "text"
     )
 

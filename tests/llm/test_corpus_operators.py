@@ -128,6 +128,30 @@ def test_repeated_passages_of_lines_go_once(spark):
     assert left[2].count("\n") < 20
 
 
+@pytest.mark.parametrize("size", range(2, 7))
+def test_short_repeated_passages_go_whole(spark, size):
+    passages = ["\n".join(f"passage {k} line {i}" for i in range(size)) for k in range(20)]
+    texts = [f"first {k}\n{x}\nend {k}" for k, x in enumerate(passages)] + [f"own {k}\n\n{x}\n\nlast {k}" for k, x in enumerate(passages)]
+    left = {x.document.doc_id: x for x in line_dedup.drop_repeated_lines(_frame(spark, texts)).collect()}
+    for k in range(20):
+        assert (left[k].text, left[k].n_removed) == (texts[k], 0)
+        assert (left[20 + k].text, left[20 + k].n_removed) == (f"own {k}\n\nlast {k}", size + 1)
+
+
+def test_repeated_lines_match_brute_force(spark):
+    pick = random.Random(7)
+    texts = ["\n".join(pick.choice("abcdefgh") for _ in range(pick.randint(1, 9))) for _ in range(40)] + ["x\nx\nx", "y\ny\ny\ny", "\n\n", "\n\n\n"]
+    first, expected = {}, []
+    for number, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            if any(pair) and first.setdefault(pair, (number, i)) not in ((number, i), (number, i - 1)):
+                gone |= {i, i + 1}
+        expected.append(("\n".join(x for i, x in enumerate(lines) if i not in gone), len(lines), len(gone)))
+    rows = {x.document.doc_id: x for x in line_dedup.drop_repeated_lines(_frame(spark, texts)).collect()}
+    assert [(rows[i].text, rows[i].n_lines, rows[i].n_removed) for i in range(len(texts))] == expected
+
+
 def test_repeat_lengths_match_brute_force():
     pick = random.Random(2)
     for _ in range(50):
