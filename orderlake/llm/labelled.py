@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_ROWS = 4000
@@ -16,10 +16,11 @@ def labelled_sample(
     """Whole texts and their 0/1 labels, a seeded sample of at most max_rows rows and max_chars characters.
 
     labels has doc_id and the label column. Rows without a label or a text are left
-    out. The same rows are drawn each time, whatever their order.
+    out, and so is a text that the characters left have no room for; later ones that
+    fit still come in. The same rows are drawn each time, whatever their order.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    texts = documents.select("doc_id", "text").where("text IS NOT NULL")
+    texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
     order = F.xxhash64(F.lit("sample"), F.col("doc_id").cast("string"))
     drawn = (
         texts.select("doc_id", F.length("text").alias("size"))
@@ -27,12 +28,15 @@ def labelled_sample(
         .withColumn("place", order)
         .orderBy("place", "doc_id")
         .limit(max_rows)
-        .withColumn("total", F.sum("size").over(Window.orderBy("place", "doc_id")))
-        .where(F.col("total") <= max_chars)
-        .select("doc_id", "label", "place")
     )
-    # At most max_rows ids: small enough to send to every task.
-    rows = texts.join(F.broadcast(drawn), "doc_id").orderBy("place", "doc_id").select("text", "label").collect()
+    # At most max_rows ids: small enough to collect and to send to every task.
+    fitting, room = [], max_chars
+    for row in drawn.collect():
+        if row["size"] <= room:
+            fitting.append(row)
+            room -= row["size"]
+    chosen = documents.sparkSession.createDataFrame(fitting, drawn.schema).drop("size")
+    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy("place", "doc_id").select("text", "label").collect()
     return [row.text for row in rows], np.array([row.label for row in rows], int)
 
 

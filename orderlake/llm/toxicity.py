@@ -29,6 +29,7 @@ FUZZY_LETTERS = 5
 NEAR_WORDS = 10
 QUOTED_WEIGHT = 0.25
 NEAR_WEIGHT = 1.25
+NEVER = np.array([0.0, -30.0])  # a curve that gives every text a probability of next to nothing
 _QUOTES = np.array([ord(x) for x in "\"“”„«»"], np.uint32)
 _LETTER = np.array([chr(x).isalpha() for x in range(0x3000)] + [True])
 
@@ -216,7 +217,12 @@ def _sums(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
 
 
 def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
-    """Terms, the weight of each spelled right and wrong, and the curve, from labelled texts."""
+    """Terms, the weight of each spelled right and wrong, and the curve, from labelled texts.
+
+    Nothing can be learned unless there are both toxic and clean texts; then no text counts as toxic.
+    """
+    if len(np.unique(labels)) < 2:
+        return ToxicityModel(*compile_terms([]), np.zeros(1), NEVER)
     terms = _terms(texts, labels)
     letters, steps, found = compile_terms(terms)
     model = ToxicityModel(letters, steps, found, np.zeros(2 * len(terms) + 1), np.zeros(2))
@@ -236,8 +242,7 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     exact, wrong = model.weights[1:-1:2], model.weights[2::2]
     model.weights[2::2] = np.where(clean[2::2] == 0, np.maximum(wrong, exact / 2), wrong)
     model.weights[0] = 0
-    if len(texts):
-        model.curve = fit_logistic(np.concatenate([_sums(model, x) for x in parts]), labels)
+    model.curve = fit_logistic(np.concatenate([_sums(model, x) for x in parts]), labels)
     return model
 
 

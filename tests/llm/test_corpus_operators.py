@@ -14,6 +14,7 @@ from orderlake.llm import (
     bpe, compression_quality, fingerprints, language_model, line_dedup, near_dedup, repetition, source_mix, substring_dedup, toxicity,
 )
 from orderlake.llm.components import connected
+from orderlake.llm.labelled import labelled_sample
 
 SCHEMA = "doc_id long, text string, source string, size long, score double, id long, document string"
 OPERATORS = {
@@ -203,6 +204,25 @@ def test_misspelled_terms_are_found():
     assert text.tolist() == [0, 1, 2] and factor[2] < factor[0]
 
 
+def test_toxic_texts_go_and_all_stay_without_labels(spark):
+    # Texts and labels are made up for the test.
+    clean = [f"a kind word number {i} for every reader" for i in range(60)]
+    toxic = [f"you {x} blockhead {y} go away" for x in "abcdefg" for y in "hijklmn"]
+    rows = _frame(spark, clean + toxic)
+    labels = spark.createDataFrame([(i, int(i >= len(clean))) for i in range(len(clean + toxic))], "doc_id long, toxic int")
+    left = lambda known: {x.doc_id for x in toxicity.drop_toxic(rows, rows, known).collect()}
+    assert left(labels) == set(range(len(clean)))
+    for known in (labels.where("false"), labels.selectExpr("doc_id + 1000 AS doc_id", "toxic"), labels.where("toxic = 1")):
+        assert left(known) == set(range(len(clean + toxic)))
+
+
+def test_long_texts_leave_room_for_others_in_the_sample(spark):
+    texts = ["x" * (101 if i % 3 == 0 else 60 if i % 3 == 1 else 2) for i in range(30)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, toxic int")
+    found, known = labelled_sample(_frame(spark, texts), labels, "toxic", max_rows=20, max_chars=100)
+    assert sorted(map(len, found)) == [2] * 10 + [60] and len(known) == 11
+
+
 def test_quality_of_held_out_texts():
     pick = random.Random(4)
     good = [" ".join(pick.choice(["the", "river", "bends", "under", "old", "stone", "bridges"]) for _ in range(60)) for _ in range(80)]
