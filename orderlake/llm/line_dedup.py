@@ -26,37 +26,44 @@ def _ambiguous(documents: DataFrame) -> DataFrame:
 
 
 def find_repeats(documents: DataFrame) -> DataFrame:
-    """Rows of id and number, one for each line that forms a repeat with the line after it; numbers start at 0."""
+    """Rows of id, version and number, one for each line that forms a repeat with the line after it.
+
+    The version tells texts with the same doc_id apart; numbers start at 0.
+    """
     hashed = documents.where("text IS NOT NULL").select(
         F.col("doc_id").alias("id"),
+        F.xxhash64("text").alias("version"),
         F.transform(_lines("text"), lambda x: F.xxhash64(F.substring_index(x, "\n", 1))).alias("hashes"),
         F.col("text").rlike(r"^[^\S\n]*(\n|$)").alias("blank_start"),
     )
     both = F.expr("transform(hashes, (x, i) -> named_struct('line', x, 'next', get(hashes, i + 1)))")
     pairs = (
-        hashed.select("id", "blank_start", F.posexplode(both).alias("number", "pair"))
+        hashed.select("id", "version", "blank_start", F.posexplode(both).alias("number", "pair"))
         .where("pair.next IS NOT NULL AND NOT (blank_start AND number = 0)")
-        .select("id", "number", "pair.line", "pair.next")
+        .select("id", "version", "number", "pair.line", "pair.next")
     )
-    repeated = pairs.groupBy("line", "next").agg(F.count("*").alias("n"), F.min(F.struct("id", "number")).alias("first")).where("n > 1")
+    first = F.min(F.struct("id", "version", "number")).alias("first")
+    repeated = pairs.groupBy("line", "next").agg(F.count("*").alias("n"), first).where("n > 1")
     # Two pairs that share a line, as in three equal lines, are not two copies.
-    found = pairs.join(repeated, ["line", "next"]).where("NOT (id <=> first.id AND number <= first.number + 1)")
+    found = pairs.join(repeated, ["line", "next"]).where(
+        "NOT (id <=> first.id AND version = first.version AND number <= first.number + 1)"
+    )
     # Where no hash stands for two lines, equal hashes mean equal bytes. The others are next to none at any size.
     ambiguous = F.broadcast(checkpointed(_ambiguous(documents)))
     for side in ("line", "next"):
         found = found.join(ambiguous.withColumnRenamed("hash", side), side, "left_anti")
-    return found.select("id", "number")
+    return found.select("id", "version", "number")
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """Rows of documents as the struct document, with the text that is left, n_lines and n_removed.
 
     A null text stays null and has no lines. A text that repeats others in whole
-    becomes empty. Rows that share a doc_id lose the same lines. No row is dropped.
+    becomes empty. Rows that share doc_id and text lose the same lines. No row is dropped.
     """
-    removed = find_repeats(documents).groupBy("id").agg(F.collect_set("number").alias("numbers"))
-    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("key"))
-    joined = rows.join(removed, F.col("key") == F.col("id"), "left")
+    removed = find_repeats(documents).groupBy("id", "version").agg(F.collect_set("number").alias("numbers"))
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
+    joined = rows.join(removed, ["id", "version"], "left")
     split = joined.withColumn("lines", F.when(F.col("numbers").isNotNull(), _lines("document.text")))
     kept = split.withColumn(
         "kept", F.expr("array_except(sequence(0, size(lines) - 1), concat(numbers, transform(numbers, x -> x + 1)))")

@@ -139,6 +139,12 @@ def test_short_repeated_passages_go_whole(spark, size):
         assert (left[20 + k].text, left[20 + k].n_removed) == (f"own {k}\n\nlast {k}", size + 1)
 
 
+def test_texts_with_one_id_lose_only_their_own_repeated_lines(spark):
+    texts = [(1, "a\nb\nc"), (2, "a\nb\nrest"), (2, "only\nhere\nonce"), (2, "tail\na\nb")]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted(x.text for x in line_dedup.dedup_lines(rows).collect()) == ["a\nb\nc", "only\nhere\nonce", "rest", "tail"]
+
+
 def test_repeated_lines_match_brute_force(spark):
     pick = random.Random(7)
     texts = ["\n".join(pick.choice("abcdefgh") for _ in range(pick.randint(1, 9))) for _ in range(40)] + ["x\nx\nx", "y\ny\ny\ny", "\n\n", "\n\n\n"]
