@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, compression_quality, language_model, line_dedup, near_dedup, repetition, source_mix, substring_dedup, toxicity
+from orderlake.llm import (
+    bpe, compression_quality, language_model, line_dedup, near_dedup, repetition, source_mix, substring_dedup, token_counts, toxicity,
+)
 
 HELD_OUT_FOLDS = 5
+# Tokens that fit into one training sequence.
+TOKEN_LIMIT = 4096
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,12 +66,23 @@ def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     return bpe.encode_documents(read_documents(spark, source_dir), read_tokenizer(), digest=True)
 
 
-def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
-    """The tokenizer file's content, from the folder that TOKENIZER_DIR names unless another is given."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer file's content, from the folder that TOKENIZER_DIR names unless another is given."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The content of a tokenizers JSON file."""
+    return read_tokenizer_file(name, folder).decode("utf-8")
+
+
+def sequence_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether they exceed one training sequence."""
+    counts = token_counts.count_tokens(read_documents(spark, source_dir), read_tokenizer_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each document is toxic, by the abusive terms it holds and their context."""
     scores = toxicity.toxicity_scores(read_documents(spark, source_dir), read_training_labels(spark, source_dir))
