@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
-    bpe, compression_quality, language_model, line_dedup, near_dedup, repetition, source_mix, substring_dedup, token_counts, toxicity,
+    bpe, compression_quality, language_model, line_dedup, near_dedup, phrases, repetition, source_mix, substring_dedup, token_counts, toxicity,
 )
 
 HELD_OUT_FOLDS = 5
@@ -105,3 +105,8 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scores.withColumn("held_out", in_fold(7, 2)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return phrases.collocations(read_documents(spark, source_dir))
