@@ -30,7 +30,8 @@ LONGEST = 4
 NO_LANG = "und"
 # So many phrases wait in a task before they are counted together.
 HELD = 6 << 20
-HELD_TEXTS = 1 << 20
+HELD_TEXTS = 1 << 19
+SENT_ROWS = 50_000
 BITS_EACH = 16
 LEAST_BITS, MOST_BITS = 20, 30
 
@@ -91,9 +92,15 @@ def _phrases(tokens: Tokens, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _counted(batches: Iterator[pa.RecordBatch], find: Callable[[Tokens], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Codes and their counts, over as many slices as fit into memory."""
 
-    def flush() -> pa.RecordBatch:
-        codes, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([codes.view(np.int64), counts], names=["code", "n"])
+    def flush() -> Iterator[pa.RecordBatch]:
+        codes = np.concatenate(held)
+        held.clear()
+        codes.sort()
+        first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+        for begin in range(0, len(first), SENT_ROWS):
+            some = first[begin : begin + SENT_ROWS + 1]
+            counts = np.diff(some, append=len(codes))[:SENT_ROWS]
+            yield pa.RecordBatch.from_arrays([codes[some[:SENT_ROWS]].view(np.int64), counts], names=["code", "n"])
 
     held, size = [], 0
     for part in (x for batch in batches for x in slices(batch)):
@@ -101,10 +108,10 @@ def _counted(batches: Iterator[pa.RecordBatch], find: Callable[[Tokens], list[np
             held.append(codes)
             size += len(codes)
         if size > HELD:
-            yield flush()
-            held, size = [], 0
+            yield from flush()
+            size = 0
     if size:
-        yield flush()
+        yield from flush()
 
 
 def _locally_frequent(documents: DataFrame, least: int, find: Callable[[Tokens], list[np.ndarray]]) -> DataFrame:
@@ -188,7 +195,7 @@ def _exact_counts(documents: DataFrame, known: tuple[np.ndarray, np.ndarray]) ->
             yield from rows(_merged(held))
 
     def rows(merged: tuple[np.ndarray, np.ndarray, pa.Table]) -> Iterator[pa.RecordBatch]:
-        yield from merged[2].append_column("n", pa.array(merged[1])).combine_chunks().to_batches(max_chunksize=50_000)
+        yield from merged[2].append_column("n", pa.array(merged[1])).combine_chunks().to_batches(max_chunksize=SENT_ROWS)
 
     counts = documents.mapInArrow(count, "lang string, phrase string, size int, n long")
     return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
