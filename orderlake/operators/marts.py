@@ -1,4 +1,7 @@
-"""Gold layer: the four row-level marts the KPI views read."""
+"""Gold layer: the four row-level marts the KPI views read.
+
+A mart also keeps the silver columns named after its table.
+"""
 
 from __future__ import annotations
 
@@ -23,8 +26,8 @@ CATEGORY_MART_COLUMNS = ("order_id", "product_category_name_english", "price", "
 PURCHASE_MONTH = "purchase_month"
 
 
-def delivery_mart(silver_orders: DataFrame) -> DataFrame:
-    return silver_orders.select(*DELIVERY_MART_COLUMNS)
+def delivery_mart(silver_orders: DataFrame, *more: str) -> DataFrame:
+    return silver_orders.select(*DELIVERY_MART_COLUMNS, *more)
 
 
 def with_purchase_month(mart: DataFrame) -> DataFrame:
@@ -32,16 +35,16 @@ def with_purchase_month(mart: DataFrame) -> DataFrame:
     return mart.withColumn(PURCHASE_MONTH, F.date_format(utc_date(F.col("order_purchase_timestamp")), "yyyy-MM"))
 
 
-def review_mart(silver_reviews: DataFrame) -> DataFrame:
+def review_mart(silver_reviews: DataFrame, *more: str) -> DataFrame:
     """Review flags plus creation date and comment presence (a blank message counts)."""
     return (silver_reviews
             .withColumn("has_comment", F.col("review_comment_message").isNotNull())
-            .select(*REVIEW_MART_COLUMNS))
+            .select(*REVIEW_MART_COLUMNS, *more))
 
 
-def payment_mart(silver_payments: DataFrame) -> DataFrame:
-    return silver_payments.select(*PAYMENT_MART_COLUMNS)
+def payment_mart(silver_payments: DataFrame, *more: str) -> DataFrame:
+    return silver_payments.select(*PAYMENT_MART_COLUMNS, *more)
 
 
-def category_mart(silver_items: DataFrame) -> DataFrame:
-    return silver_items.select(*CATEGORY_MART_COLUMNS)
+def category_mart(silver_items: DataFrame, *more: str) -> DataFrame:
+    return silver_items.select(*CATEGORY_MART_COLUMNS, *more)

@@ -30,7 +30,8 @@ LOG_FILE = "topic_messages.parquet"
 
 
 def _log_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return topics.read_log_stream(spark, source_dir, glob=LOG_FILE)
+    # A stream takes a single file only by a pattern; this one matches the exact name, be it a file or a folder.
+    return topics.read_log_stream(spark, f"{source_dir.rstrip('/')}/{LOG_FILE[:-1]}[{LOG_FILE[-1]}]")
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,14 +128,14 @@ def silver_stream(spark: SparkSession, source_dir: str, lake_dir: str | None = N
     translation = read_translation(spark, source_dir)
     stream_lake.run_bronze(_log_stream(spark, source_dir), lake)
     stream_lake.run_silver(spark, lake, translation)
-    return read_table(spark, lake, "silver", "orders", stream_lake.silver_schema(spark, "orders", translation))
+    return stream_lake.current_silver(spark, lake, "orders", translation)
 
 
 def gold_stream(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the feed through bronze and silver into the four gold marts; returns the delivery mart."""
     lake = lake_dir or new_run_dir(spark, "gold_stream")
     stream_lake.run_pipeline(spark, _log_stream(spark, source_dir), lake, read_translation(spark, source_dir))
-    return read_table(spark, lake, "gold", "delivery_kpis")
+    return stream_lake.current_gold(spark, lake, "delivery_kpis")
 
 
 def gold_summaries(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from orderlake.operators import profiling, rules, validation
 from orderlake.sources.exports import read_export, read_source
 from orderlake.plans.layers import materialize
 from orderlake.sources.lake import new_run_dir, shared_dir
-from orderlake.sources.topics import parsed_object
+from orderlake.sources.topics import accept_repeated_keys, parsed_object
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -151,6 +151,7 @@ def recent_log_violations(log: DataFrame, last: int = 20) -> DataFrame:
     Blank or broken lines count toward ``last`` but yield nothing; only a JSON
     object whose is_valid is the boolean false yields rows.
     """
+    accept_repeated_keys(log.sparkSession)
     tail = log.orderBy(F.desc("line_no")).limit(last)
     v = parsed_object(F.col("line"))
     flag = F.try_variant_get(v, "$.is_valid", "variant")

@@ -36,8 +36,14 @@ ENTITY_TOPICS = {name: topic_of(name) for name in CONTRACTS}
 
 # Reading the log
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let this session read JSON objects that name a key twice; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_log(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Batch-read a Parquet copy of the broker log (a file or a folder)."""
+    accept_repeated_keys(spark)
     reader = spark.read.schema(TOPIC_LOG_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -46,7 +52,8 @@ def read_log(spark: SparkSession, path: str, glob: str | None = None) -> DataFra
 
 def read_log_stream(spark: SparkSession, folder: str, glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Tail a folder of broker-log Parquet files as a stream, from the earliest file."""
+    """Tail broker-log Parquet files as a stream, from the earliest file; folder may be a pattern."""
+    accept_repeated_keys(spark)
     reader = spark.readStream.schema(TOPIC_LOG_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -62,6 +69,7 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[
     Needs the Kafka connector on the classpath; the columns are renamed to the
     log envelope.
     """
+    accept_repeated_keys(spark)
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", ",".join(topics))

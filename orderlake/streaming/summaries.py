@@ -15,19 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.numeric import cents, round_count_ratio, round_ratio
+from orderlake.streaming.changes import CHANGE
 from orderlake.streaming.lake import checkpoint_path
 
 
 def _state_partials(batch: DataFrame) -> DataFrame:
+    """Sums weighted by _change, so that a withdrawn row takes back what it added."""
+    weight, days = F.col(CHANGE).cast("long"), cents(F.col("delivery_days"))
+    only = lambda condition: F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))
     return (batch.where(F.col("customer_state").isNotNull()).groupBy("customer_state")
-            .agg(F.count("order_id").alias("orders"), F.count_if(F.col("is_late")).alias("late"),
-                 F.sum(cents(F.col("delivery_days"))).alias("dsum"), F.count("delivery_days").alias("dn")))
+            .agg(only(F.col("order_id").isNotNull()).alias("orders"), only(F.col("is_late")).alias("late"),
+                 F.sum(days * weight).alias("dsum"), only(F.col("delivery_days").isNotNull()).alias("dn")))
 
 
 def _state_summary(partials: DataFrame) -> DataFrame:
     agg = partials.groupBy("customer_state").agg(
         F.sum("orders").alias("total_orders"), F.sum("late").alias("late_orders"),
-        F.sum("dsum").alias("dsum"), F.sum("dn").alias("dn"))
+        F.sum("dsum").alias("dsum"), F.sum("dn").alias("dn")).where(F.col("total_orders") > 0)
     return agg.select(
         "customer_state", F.col("total_orders").cast("long"), F.col("late_orders").cast("long"),
         round_count_ratio(F.col("late_orders") * 100, F.col("total_orders"), 1).alias("late_pct"),
@@ -61,12 +65,13 @@ def _payment_summary(partials: DataFrame) -> DataFrame:
 
 def _category_partials(batch: DataFrame) -> DataFrame:
     name = "product_category_name_english"
-    return batch.where(F.col(name).isNotNull()).groupBy(name).agg(F.count("order_id").alias("n"))
+    counted = F.when(F.col("order_id").isNotNull(), F.col(CHANGE).cast("long"))
+    return batch.where(F.col(name).isNotNull()).groupBy(name).agg(F.coalesce(F.sum(counted), F.lit(0)).alias("n"))
 
 
 def _category_summary(partials: DataFrame) -> DataFrame:
     name = "product_category_name_english"
-    return partials.groupBy(name).agg(F.sum("n").cast("long").alias("total_orders"))
+    return partials.groupBy(name).agg(F.sum("n").cast("long").alias("total_orders")).where(F.col("total_orders") > 0)
 
 
 SUMMARIES = {
