@@ -50,6 +50,12 @@ def round_count_ratio(num: Column, den: Column, digits: int) -> Column:
     return F.when(den != 0, sign * q / F.lit(float(10 ** digits)) + F.lit(0.0))
 
 
+def round_percent(part: Column, whole: Column, units: int = 1) -> Column:
+    """part / whole * 100 (1 dp) for doubles that are whole numbers of 1 / units, such as rounded means."""
+    p, w = (F.round(x * units).try_cast("long") for x in (part, whole))
+    return F.when(F.abs(whole) < 1e12, round_count_ratio(p * 100, w, 1)).otherwise(F.round(part / whole * 100, 1))
+
+
 def cents(x: Column) -> Column:
     """A money or 2-decimal double as an exact count of hundredths."""
     return (x.cast("decimal(20,2)") * F.lit(100)).cast(_WIDE)
@@ -65,6 +71,38 @@ def round_money(total: Column, count: Column, digits: int) -> Column:
     return round_ratio(total, count.cast("decimal(20,0)") * F.lit(10 ** 9).cast("decimal(10,0)"), digits)
 
 
+# Amounts below this are summed exactly; the sum of 10^11 of them still fits a decimal.
+EXACT_BELOW = 1e18
+
+
+def money_sum(x: Column, weight: Column | None = None) -> Column:
+    """Aggregate over amounts, null and NaN left out: (exact, rest, n).
+
+    exact adds up billionths, rest the amounts too large for that, as doubles; n counts
+    both. A weight of -1 takes an amount back out. Read it with ``money_value`` and
+    ``money_mean``.
+    """
+    sign = F.lit(1).cast("long") if weight is None else weight.cast("long")
+    known, small = x.isNotNull() & ~F.isnan(x), F.abs(x) < EXACT_BELOW
+    exact = F.sum(F.when(known & small, (billionths(x) * sign).cast(_WIDE)))
+    return F.struct(
+        F.coalesce(exact, F.lit(0)).cast(_WIDE).alias("exact"),
+        F.coalesce(F.sum(F.when(known & ~small, x * sign)), F.lit(0.0)).alias("rest"),
+        F.coalesce(F.sum(F.when(known, sign)), F.lit(0)).alias("n"))
+
+
+def money_mean(total: Column, digits: int, count: Column | None = None) -> Column:
+    """The mean of a ``money_sum``, rounded; null if nothing was summed."""
+    n = total["n"] if count is None else count
+    large = F.round((total["exact"].cast("double") / 1e9 + total["rest"]) / n, digits)
+    return F.when(total["n"] > 0, F.when(total["rest"] == 0, round_money(total["exact"], n, digits)).otherwise(large))
+
+
+def money_value(total: Column, digits: int) -> Column:
+    """A ``money_sum``, rounded; null if nothing was summed."""
+    return money_mean(total, digits, F.lit(1))
+
+
 # The same rounding as SQL text, for jobs that build many expressions at once
 # (one parse per expression instead of one JVM call per expression node).
 

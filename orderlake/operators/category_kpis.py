@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import bands
-from orderlake.functions.numeric import billionths, round_count_ratio, round_money
+from orderlake.functions.numeric import money_mean, money_sum, money_value, round_percent
 
 NAME = "product_category_name_english"
 
@@ -15,30 +15,23 @@ def _named(mart: DataFrame) -> DataFrame:
     return mart.where(F.col(NAME).isNotNull())
 
 
-def _ratio_from_rounded(freight_units: Column, price_units: Column) -> Column:
-    """freight / (price + freight) * 100 (1 dp) from means already rounded to whole units."""
-    total = price_units + freight_units
-    return round_count_ratio(freight_units * 100, total, 1)
-
-
 def category_overview(mart: DataFrame) -> DataFrame:
     """Distinct categories, revenue, mean price and freight (0 dp) and the overall freight ratio (1 dp)."""
     agg = _named(mart).agg(
         F.count_distinct(F.col(NAME)).alias("categories"),
-        F.sum(billionths(F.col("item_total_value"))).alias("_rev"),
-        F.sum(billionths(F.col("price"))).alias("_psum"), F.count("price").alias("_pn"),
-        F.sum(billionths(F.col("freight_value"))).alias("_fsum"), F.count("freight_value").alias("_fn"),
+        money_sum(F.col("item_total_value")).alias("_rev"),
+        money_sum(F.col("price")).alias("_psum"),
+        money_sum(F.col("freight_value")).alias("_fsum"),
     )
     staged = agg.select(
         "categories",
-        round_money(F.col("_rev"), F.lit(1), 0).alias("revenue"),
-        round_money(F.col("_psum"), F.col("_pn"), 0).alias("avg_price"),
-        round_money(F.col("_fsum"), F.col("_fn"), 0).alias("avg_freight"),
+        money_value(F.col("_rev"), 0).alias("revenue"),
+        money_mean(F.col("_psum"), 0).alias("avg_price"),
+        money_mean(F.col("_fsum"), 0).alias("avg_freight"),
     )
     p, f = F.col("avg_price"), F.col("avg_freight")
     total = p + f
-    ratio = F.when(total <= 0, F.lit(0.0)).otherwise(
-        round_count_ratio(f.cast("long") * 100, total.cast("long"), 1))
+    ratio = F.when(total <= 0, F.lit(0.0)).otherwise(round_percent(f, total))
     return staged.withColumn("freight_ratio_pct", ratio)
 
 
@@ -46,20 +39,19 @@ def category_performance(mart: DataFrame) -> DataFrame:
     """Per English category: lines, revenue, mean price and freight, freight ratio (all 1 dp)."""
     agg = (_named(mart).groupBy(NAME).agg(
         F.count("order_id").alias("orders"),
-        F.sum(billionths(F.col("item_total_value"))).alias("_rev"),
-        F.sum(billionths(F.col("price"))).alias("_psum"), F.count("price").alias("_pn"),
-        F.sum(billionths(F.col("freight_value"))).alias("_fsum"), F.count("freight_value").alias("_fn"),
+        money_sum(F.col("item_total_value")).alias("_rev"),
+        money_sum(F.col("price")).alias("_psum"),
+        money_sum(F.col("freight_value")).alias("_fsum"),
     ))
     staged = agg.select(
         NAME, "orders",
-        round_money(F.col("_rev"), F.lit(1), 1).alias("revenue"),
-        round_money(F.col("_psum"), F.col("_pn"), 1).alias("avg_price"),
-        round_money(F.col("_fsum"), F.col("_fn"), 1).alias("avg_freight"),
+        money_value(F.col("_rev"), 1).alias("revenue"),
+        money_mean(F.col("_psum"), 1).alias("avg_price"),
+        money_mean(F.col("_fsum"), 1).alias("avg_freight"),
     )
-    # Means are in tenths after rounding; the ratio is taken from those rounded means.
-    p10 = F.round(F.col("avg_price") * 10).cast("long")
-    f10 = F.round(F.col("avg_freight") * 10).cast("long")
-    return staged.withColumn("freight_ratio_pct", _ratio_from_rounded(f10, p10))
+    # The ratio is taken from the rounded means.
+    price, freight = F.col("avg_price"), F.col("avg_freight")
+    return staged.withColumn("freight_ratio_pct", round_percent(freight, price + freight, 10))
 
 
 def _ranked(df: DataFrame, k: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import bands
-from orderlake.functions.numeric import billionths, round_count_ratio, round_money
+from orderlake.functions.numeric import money_mean, money_sum, money_value, round_count_ratio
 from orderlake.functions.text import display_label
 
 
@@ -14,15 +14,14 @@ def payment_overview(mart: DataFrame) -> DataFrame:
     """Payment count, revenue and mean payment (0 dp), instalment share (1 dp)."""
     agg = mart.agg(
         F.count(F.lit(1)).alias("payments"),
-        F.sum(billionths(F.col("payment_value"))).alias("_vsum"),
-        F.count("payment_value").alias("_vn"),
+        money_sum(F.col("payment_value")).alias("_paid"),
         F.count_if(F.col("used_installments")).alias("_inst"),
     )
     n = F.col("payments")
     return agg.select(
         n,
-        round_money(F.col("_vsum"), F.lit(1), 0).alias("revenue"),
-        round_money(F.col("_vsum"), F.col("_vn"), 0).alias("avg_payment"),
+        money_value(F.col("_paid"), 0).alias("revenue"),
+        money_mean(F.col("_paid"), 0).alias("avg_payment"),
         round_count_ratio(F.col("_inst") * 100, n, 1).alias("installment_pct"),
     )
 
@@ -36,15 +35,14 @@ def payment_methods(mart: DataFrame) -> DataFrame:
     agg = (mart.where(F.col("payment_type").isNotNull())
            .groupBy("payment_type")
            .agg(F.count("order_id").alias("orders"),
-                F.sum(billionths(F.col("payment_value"))).alias("_vsum"),
-                F.count("payment_value").alias("_vn")))
+                money_sum(F.col("payment_value")).alias("_paid")))
     all_orders = F.sum("orders").over(Window.partitionBy())
     return agg.select(
         "payment_type",
         display_label(F.col("payment_type")).alias("label"),
         "orders",
-        round_money(F.col("_vsum"), F.col("_vn"), 0).alias("avg_value"),
-        round_money(F.col("_vsum"), F.lit(1), 0).alias("total_value"),
+        money_mean(F.col("_paid"), 0).alias("avg_value"),
+        money_value(F.col("_paid"), 0).alias("total_value"),
         round_count_ratio(F.col("orders") * 100, all_orders, 1).alias("share_pct"),
     )
 

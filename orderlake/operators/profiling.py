@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.numeric import round_count_ratio, round_count_ratio_sql, round_ratio_sql
+from orderlake.functions.numeric import EXACT_BELOW, round_count_ratio, round_count_ratio_sql, round_ratio_sql
 
 _NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 APPROX_ACCURACY = 10_000  # rank error at most count / 10000
@@ -108,7 +108,8 @@ def column_profile(df: DataFrame, table_name: str, exact_median: bool = True) ->
 
     All statistics of a table come from one aggregate (one scan). The
     expressions are written as SQL text so that a wide table costs one parse
-    per expression. Means are exact (sums in billionths); min, max and std
+    per expression. Means are exact (sums in billionths) unless a value is too
+    large for that; min, max and std
     round the double. The median is exact (``exact_medians``, rounded to 2
     decimals), or with ``exact_median=False`` the unrounded
     ``percentile_approx`` value.
@@ -121,7 +122,9 @@ def column_profile(df: DataFrame, table_name: str, exact_median: bool = True) ->
         aggs.append(f"count({v}) AS {_quote(name + '__n')}")
         if _is_numeric(df, name):
             aggs += [
-                f"sum(CAST(CAST({v} AS DECIMAL(38,9)) * 1000000000 AS DECIMAL(38,0))) AS {_quote(name + '__sum')}",
+                f"sum(CASE WHEN abs(CAST({v} AS DOUBLE)) < {EXACT_BELOW} THEN CAST(CAST({v} AS DECIMAL(38,9)) * 1000000000 AS DECIMAL(38,0)) END)"
+                f" AS {_quote(name + '__sum')}",
+                f"CASE WHEN max(abs(CAST({v} AS DOUBLE))) >= {EXACT_BELOW} THEN avg({v}) END AS {_quote(name + '__large')}",
                 f"CAST(percentile_approx({v}, 0.5, {APPROX_ACCURACY}) AS DOUBLE) AS {_quote(name + '__med')}",
                 f"stddev_samp({v}) AS {_quote(name + '__std')}",
                 f"CAST(min({v}) AS DOUBLE) AS {_quote(name + '__min')}",
@@ -146,7 +149,8 @@ def column_profile(df: DataFrame, table_name: str, exact_median: bool = True) ->
             f"'null_count', CAST({nulls} AS BIGINT), "
             f"'null_pct', {round_count_ratio_sql(nulls + ' * 100', '_rows', 2)}, "
             f"'completeness_pct', {round_count_ratio_sql(n + ' * 100', '_rows', 2)}, "
-            f"'mean', {stat('sum', round_ratio_sql('@', n + ' * 1000000000', 2), 'DOUBLE')}, "
+            f"'mean', coalesce({stat('large', 'round(@, 2)', 'DOUBLE')}, "
+            f"{stat('sum', round_ratio_sql('@', n + ' * 1000000000', 2), 'DOUBLE')}), "
             f"'median', {stat('med', '@', 'DOUBLE')}, "
             f"'std', {stat('std', 'round(@, 2)', 'DOUBLE')}, "
             f"'min', {stat('min', 'round(@, 2)', 'DOUBLE')}, "

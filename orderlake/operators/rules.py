@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import parse_text_timestamp, utc_date
-from orderlake.functions.numeric import cents
+from orderlake.functions.numeric import money_sum, money_value
 
 
 def _result(counts: DataFrame, table: str, checks: list[tuple[str, str]]) -> DataFrame:
@@ -55,32 +55,27 @@ def item_sequence(items: DataFrame) -> DataFrame:
     return _result(counts, "items", [("item_sequence", "broken")])
 
 
-def _money(x: Column) -> Column:
-    """Cents of a money value, NaN read as null."""
-    return cents(F.when(~F.isnan(x), x))
-
-
 def paid_and_due(payments: DataFrame, items: DataFrame) -> DataFrame:
-    """Per order: paid and due in exact cents, from one shuffle.
+    """Per order: the amount paid and the price and freight due, from one shuffle.
 
-    Both sides are reduced to (order_id, paid, due) rows and unioned, so a
-    single grouping by order_id replaces a full outer join, and partial
-    aggregation shrinks an order with very many rows before the shuffle.
+    Both sides are reduced to (order_id, paid, price, freight) rows and unioned, so a
+    single grouping by order_id replaces a full outer join, and partial aggregation
+    shrinks an order with very many rows before the shuffle.
     """
-    paid = payments.where(F.col("order_id").isNotNull()).select(
-        "order_id", _money(F.col("payment_value")).alias("paid"), F.lit(None).cast("decimal(38,0)").alias("due"))
-    due = items.where(F.col("order_id").isNotNull()).select(
-        "order_id", F.lit(None).cast("decimal(38,0)").alias("paid"),
-        (F.coalesce(_money(F.col("price")), F.lit(0)) + F.coalesce(_money(F.col("freight_value")), F.lit(0)))
-        .cast("decimal(38,0)").alias("due"))
-    return (paid.unionByName(due).groupBy("order_id")
-            .agg(F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(38,0)").alias("paid_cents"),
-                 F.coalesce(F.sum("due"), F.lit(0)).cast("decimal(38,0)").alias("due_cents")))
+    none = F.lit(None).cast("double")
+    paid = payments.select("order_id", F.col("payment_value").alias("paid"), none.alias("price"), none.alias("freight"))
+    due = items.select("order_id", none.alias("paid"), "price", F.col("freight_value").alias("freight"))
+    sums = (paid.unionByName(due).where(F.col("order_id").isNotNull()).groupBy("order_id")
+            .agg(*(money_sum(F.col(x)).alias(x) for x in ("paid", "price", "freight"))))
+    both = F.struct(*((F.col("price")[x] + F.col("freight")[x]).alias(x) for x in ("exact", "rest", "n")))
+    left = F.struct(*((F.col("paid")[x] - F.col("due")[x]).alias(x) for x in ("exact", "rest")), F.lit(1).alias("n"))
+    return sums.select("order_id", "paid", both.alias("due")).withColumn("difference", left)
 
 
 def _breaks(tolerance: float) -> Column:
-    limit = F.lit(str(tolerance)).cast("decimal(20,6)") * 100
-    return F.abs(F.col("paid_cents") - F.col("due_cents")) > limit
+    exact, rest = F.col("difference.exact"), F.col("difference.rest")
+    limit = F.lit(str(tolerance)).cast("decimal(20,9)") * F.lit(10 ** 9).cast("decimal(10,0)")
+    return F.when(rest == 0, F.abs(exact) > limit).otherwise(F.abs(exact.cast("double") / 1e9 + rest) > tolerance)
 
 
 def payment_reconciliation(payments: DataFrame, items: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -91,11 +86,8 @@ def payment_reconciliation(payments: DataFrame, items: DataFrame, tolerance: flo
 
 def unreconciled_orders(payments: DataFrame, items: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The breaking orders with paid, due and their difference (2 dp)."""
-    return (paid_and_due(payments, items).where(_breaks(tolerance))
-            .select("order_id",
-                    (F.col("paid_cents") / 100).cast("double").alias("paid"),
-                    (F.col("due_cents") / 100).cast("double").alias("due"),
-                    ((F.col("paid_cents") - F.col("due_cents")) / 100).cast("double").alias("difference")))
+    rounded = (F.coalesce(money_value(F.col(x), 2), F.lit(0.0)).alias(x) for x in ("paid", "due", "difference"))
+    return paid_and_due(payments, items).where(_breaks(tolerance)).select("order_id", *rounded)
 
 
 def review_after_delivery(reviews: DataFrame, orders: DataFrame) -> DataFrame:

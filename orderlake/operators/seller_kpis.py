@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.numeric import billionths, round_count_ratio, round_money
+from orderlake.functions.numeric import money_mean, money_sum, round_count_ratio, round_percent
 
 
 def order_lateness(delivery_mart: DataFrame) -> DataFrame:
@@ -27,15 +27,14 @@ def seller_performance(silver_items: DataFrame, delivery_mart: DataFrame) -> Dat
         F.count(F.lit(1)).alias("lines"),
         F.count("order_late").alias("delivered_lines"),
         F.count_if(F.col("order_late")).alias("late_lines"),
-        F.sum(billionths(F.col("price"))).alias("_psum"), F.count("price").alias("_pn"),
-        F.sum(billionths(F.col("freight_value"))).alias("_fsum"), F.count("freight_value").alias("_fn"),
+        money_sum(F.col("price")).alias("_psum"),
+        money_sum(F.col("freight_value")).alias("_fsum"),
     )
     staged = agg.select(
         "seller_state", "lines", "delivered_lines", "late_lines",
         round_count_ratio(F.col("late_lines") * 100, F.col("delivered_lines"), 1).alias("late_pct"),
-        round_money(F.col("_psum"), F.col("_pn"), 1).alias("avg_price"),
-        round_money(F.col("_fsum"), F.col("_fn"), 1).alias("avg_freight"),
+        money_mean(F.col("_psum"), 1).alias("avg_price"),
+        money_mean(F.col("_fsum"), 1).alias("avg_freight"),
     )
-    p10 = F.round(F.col("avg_price") * 10).cast("long")
-    f10 = F.round(F.col("avg_freight") * 10).cast("long")
-    return staged.withColumn("freight_ratio_pct", round_count_ratio(f10 * 100, p10 + f10, 1))
+    price, freight = F.col("avg_price"), F.col("avg_freight")
+    return staged.withColumn("freight_ratio_pct", round_percent(freight, price + freight, 10))

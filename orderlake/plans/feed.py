@@ -24,7 +24,7 @@ from orderlake.sources import topics
 from orderlake.sources.exports import read_export, read_translation
 from orderlake.sources.lake import new_run_dir, read_table, shared_dir
 from orderlake.streaming import lake as stream_lake
-from orderlake.streaming import summaries
+from orderlake.streaming import merge, sales, summaries
 
 LOG_FILE = "topic_messages.parquet"
 
@@ -160,3 +160,19 @@ def validate_bronze_feed(spark: SparkSession, source_dir: str, log_dir: str | No
         validation.validate_table(topics.bronze_rows(log, name), contract, ignore=("_ingested_at", "_source_topic"))
         for name, contract in CONTRACTS.items()])
     return _validate_and_log(spark, results, log_dir, "bronze_validation_log")
+
+
+def merge_history(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Merge exports and feed into current and history tables; returns each order's current version."""
+    lake = lake_dir or new_run_dir(spark, "merge_history")
+    merge.merge_exports(spark, source_dir, lake)
+    merge.merge_feed(_log_stream(spark, source_dir), lake)
+    origin = F.when(F.col(f"{merge.VERSION}.from_feed"), "feed").otherwise("export").alias("origin")
+    return merge.merged(spark, lake, "orders").select(*CONTRACTS["orders"].read_schema().names, origin)
+
+
+def live_sales_by_hour(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Orders placed and money received per UTC hour, each order and payment counted once, at its earliest message."""
+    lake = lake_dir or new_run_dir(spark, "live_sales")
+    stream_lake.await_completion([sales.start_sales(_log_stream(spark, source_dir), lake)])
+    return sales.hourly_sales(spark, lake)
