@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.contracts import Table
 from orderlake.functions.numeric import EXACT_BELOW, round_count_ratio, round_count_ratio_sql, round_ratio_sql
 
 _NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
@@ -225,3 +226,32 @@ def numeric_profile_approx(df: DataFrame, table_name: str) -> DataFrame:
     return (prof.where(F.col("min").isNotNull())
             .select("table_name", "column_name", "mean", F.col("median").alias("approx_median"), "std",
                     "min", "max", "negative_count", "zero_count"))
+
+
+def delivered_columns(df: DataFrame, contract: Table) -> DataFrame:
+    """One row for each column of the table or its contract: whether it is declared and present, and what it holds.
+
+    non_null leaves out NaN, distinct_values compares text exactly, and characters adds
+    up the length of all text values; all three are null for an absent column. Values
+    are counted column by column in one grouping.
+    """
+    declared = contract.read_schema()
+    numeric = [x.name for x in [*declared, *df.schema] if not isinstance(x.dataType, T.StringType)]
+    names = [*declared.names, *(x for x in df.columns if x not in declared.names)]
+    listed = df.sparkSession.createDataFrame(
+        [(contract.name, x, x in declared.names, x in df.columns, x in numeric) for x in names],
+        "table_name string, column_name string, declared boolean, present boolean, _numeric boolean")
+
+    def text(field: T.StructField) -> Column:
+        c = F.col(_quote(field.name))
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(~F.isnan(c), c + 0.0)  # -0.0 equals 0.0
+        return F.struct(F.lit(field.name).alias("column_name"), c.cast("string").alias("value"))
+
+    values = df.select(F.inline(F.array(*map(text, df.schema)))).where(F.col("value").isNotNull())
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("column_name").agg(
+        F.sum("n").alias("non_null"), F.count(F.lit(1)).alias("distinct_values"), F.sum(F.length("value") * F.col("n")).alias("characters"))
+    figure = lambda x: F.when(F.col("present"), F.coalesce(x, F.lit(0))).alias(x)
+    return listed.join(F.broadcast(counts), "column_name", "left").select(
+        "table_name", "column_name", "declared", "present", figure("non_null"), figure("distinct_values"),
+        F.when(~F.col("_numeric"), figure("characters")).alias("characters"))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from orderlake.contracts import CONTRACTS
 from orderlake.functions.numeric import round_count_ratio
-from orderlake.operators import validation
+from orderlake.operators import late_forecast, silver, validation
 from orderlake.plans.quality import _validate_and_log
 from orderlake.sources import topics
 from orderlake.sources.exports import read_export, read_translation
@@ -176,3 +176,12 @@ def live_sales_by_hour(spark: SparkSession, source_dir: str, lake_dir: str | Non
     lake = lake_dir or new_run_dir(spark, "live_sales")
     stream_lake.await_completion([sales.start_sales(_log_stream(spark, source_dir), lake)])
     return sales.hourly_sales(spark, lake)
+
+
+def late_delivery_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each order on the feed is to arrive late, learnt from the exported deliveries."""
+    customers = read_export(spark, source_dir, "customers")
+    forecast = late_forecast.fit(silver.silver_orders(read_export(spark, source_dir, "orders"), customers))
+    log = _log(spark, source_dir)
+    homes = customers.unionByName(topics.bronze_rows(log, "customers").select(customers.columns))
+    return late_forecast.late_probabilities(forecast, late_forecast.placed_orders(topics.bronze_rows(log, "orders"), homes))

@@ -10,10 +10,10 @@ from pyspark.sql import types as T
 
 from orderlake.contracts import CONTRACTS
 from orderlake.functions import bands
-from orderlake.operators import profiling, rules, validation
-from orderlake.sources.exports import read_export, read_source
+from orderlake.operators import profiling, references, rules, validation
 from orderlake.plans.layers import materialize
-from orderlake.sources.lake import new_run_dir, shared_dir
+from orderlake.sources.exports import read_all_exports, read_export, read_source, read_translation
+from orderlake.sources.lake import new_run_dir, shared_dir, table_path, write_table
 from orderlake.sources.topics import accept_repeated_keys, parsed_object
 
 
@@ -199,3 +199,27 @@ def unreconciled_orders(spark: SparkSession, source_dir: str, tolerance: float =
 def rule_review_after_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews are created on or after their order's delivery day."""
     return rules.review_after_delivery(*_exports(spark, source_dir, "reviews", "orders"))
+
+
+def broken_references(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Check every reference between the exports; rows that point to nothing go to the quarantine table."""
+    tables = read_all_exports(spark, source_dir) | {"category_names": read_translation(spark, source_dir)}
+    counts, lost = references.check_references(tables)
+    write_table(lost, lake_dir or new_run_dir(spark, "broken_references"), "quarantine", "broken_references", mode="append")
+    return counts
+
+
+def csv_export_ingest(spark: SparkSession, csv_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Load the seven exports from CSV into typed tables; report what each column delivered.
+
+    Columns are found by name, whatever their order. Each loaded table is validated
+    against its contract, and the verdicts are logged beside the tables.
+    """
+    lake = lake_dir or new_run_dir(spark, "csv_export_ingest")
+    loaded = {}
+    for name in CONTRACTS:
+        write_table(read_source(spark, csv_dir, name, "csv"), lake, "exports", name)
+        loaded[name] = spark.read.parquet(table_path(lake, "exports", name))
+    verdicts = _union([validation.validate_table(loaded[name], contract) for name, contract in CONTRACTS.items()])
+    append_validation_log(verdicts, f"{lake}/validation_log")
+    return _union([profiling.delivered_columns(loaded[name], contract) for name, contract in CONTRACTS.items()])

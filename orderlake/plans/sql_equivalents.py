@@ -675,7 +675,7 @@ def _feed_ctes(prefix: str) -> str:
 
     # p is the payload text when it is one JSON object and '{}' otherwise, so decoding never fails
     ctes = ["""feed AS (
-  SELECT topic, kafka_partition, kafka_offset, payload, ok, CASE WHEN ok THEN txt ELSE '{}' END AS p
+  SELECT topic, kafka_partition, kafka_offset, published_at, payload, ok, CASE WHEN ok THEN txt ELSE '{}' END AS p
   FROM (SELECT *, coalesce(json_type(CASE WHEN json_valid(txt) THEN txt ELSE 'null' END) = 'OBJECT', false) AS ok
         FROM (SELECT *, TRY(decode(payload)) AS txt FROM topic_messages)))"""]
     for table, contract in CONTRACTS.items():
@@ -761,3 +761,48 @@ b AS (SELECT seller_state, lines, delivered_lines, late_lines,
 SELECT *, {_rr('CAST(round(avg_freight * 10) AS BIGINT) * 100',
                'CAST(round(avg_price * 10) AS BIGINT) + CAST(round(avg_freight * 10) AS BIGINT)', 1)}
        AS freight_ratio_pct FROM b"""
+
+
+def _order_columns(*, fed: bool) -> str:
+    from orderlake.contracts import CONTRACTS
+
+    names = [x.name for x in CONTRACTS["orders"].fields]
+    return ", ".join(f"{_json_field(x, 'string')} AS {x}" if fed else x for x in names)
+
+
+MERGE_HISTORY = f"""WITH {_FEED_AS_EXPORTS.split('shop_orders AS')[0].rstrip().rstrip(',')},
+versions AS (
+  SELECT {_order_columns(fed=True)}, 'feed' AS origin, published_at, kafka_partition, kafka_offset
+  FROM feed WHERE topic = 'shop.orders' AND ok
+  UNION ALL SELECT {_order_columns(fed=False)}, 'export', NULL, NULL, NULL FROM shop_orders),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY origin DESC, published_at DESC, kafka_partition DESC, kafka_offset DESC,
+         {', '.join(f'{x} DESC NULLS LAST' for x in _order_columns(fed=False).split(', '))}) AS place
+  FROM versions WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_status IS NOT NULL)
+SELECT {_order_columns(fed=False)}, origin FROM ranked WHERE place = 1"""
+
+LIVE_SALES_BY_HOUR = f"""WITH {_FEED_AS_EXPORTS.split('shop_orders AS')[0].rstrip().rstrip(',')},
+o AS (SELECT min(published_at) AS t FROM feed
+      WHERE topic = 'shop.orders' AND ok AND {_json_field('customer_id', 'string')} IS NOT NULL AND {_json_field('order_status', 'string')} IS NOT NULL
+        AND {_json_field('order_id', 'string')} IS NOT NULL GROUP BY {_json_field('order_id', 'string')}),
+p AS (SELECT min(published_at) AS t, any_value({_json_field('payment_value', 'double')}) AS v FROM feed
+      WHERE topic = 'shop.payments' AND ok AND {_json_field('order_id', 'string')} IS NOT NULL AND {_json_field('payment_type', 'string')} IS NOT NULL
+        AND {_json_field('payment_value', 'double')} IS NOT NULL GROUP BY payload),
+u AS (SELECT t, 1 AS o, 0 AS p, 0 AS v FROM o UNION ALL SELECT t, 0, 1, CAST(greatest(v, 0)::DECIMAL(38,9) * 1000000000 AS HUGEINT) FROM p)
+SELECT date_trunc('hour', t) AS hour, sum(o)::BIGINT AS orders, sum(p)::BIGINT AS payments, {_rr('sum(v)', '1000000000', 2)} AS revenue
+FROM u GROUP BY 1"""
+
+
+def _broken_reference(child: str, column: str, parent: str) -> str:
+    views = {x: x if x == "category_names" else f"shop_{x}" for x in (child, parent)}
+    lost = f"{column} NOT IN (SELECT {column} FROM {views[parent]} WHERE {column} IS NOT NULL)"
+    return f"""SELECT '{child}' AS child_table, '{column}' AS column_name, '{parent}' AS parent_table, count({column}) AS child_rows,
+  count(*) FILTER (WHERE {lost}) AS orphan_rows, count(DISTINCT {column}) FILTER (WHERE {lost}) AS orphan_values,
+  (SELECT count(DISTINCT {column}) FROM {views[parent]} WHERE {column} NOT IN (SELECT {column} FROM {views[child]} WHERE {column} IS NOT NULL))
+  AS unused_parents FROM {views[child]}"""
+
+
+BROKEN_REFERENCES = " UNION ALL ".join(_broken_reference(*x) for x in (
+    ("orders", "customer_id", "customers"), ("items", "order_id", "orders"), ("payments", "order_id", "orders"),
+    ("reviews", "order_id", "orders"), ("items", "product_id", "products"), ("items", "seller_id", "sellers"),
+    ("products", "product_category_name", "category_names")))

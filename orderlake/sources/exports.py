@@ -53,9 +53,12 @@ def read_export(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
 def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """Header CSV with quoted multi-line fields; all columns are text unless ``infer``.
 
-    Leading and trailing spaces inside fields are kept: review text carries them.
+    Leading and trailing spaces inside fields are kept: review text carries them. An
+    empty field is null, one of two quotes is empty text.
     """
     reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+              # The reader takes empty text for null as well unless null has a mark of its own. No text holds this one.
+              .option("nullValue", "\uffff").option("emptyValue", "")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     return reader.option("inferSchema", infer).csv(path)
 

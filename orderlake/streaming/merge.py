@@ -11,6 +11,9 @@ retried step replaces its own files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,8 +94,11 @@ def _sharing_keys(rows: DataFrame, others: DataFrame, table: str) -> DataFrame:
 def merge_step(rows: DataFrame, lake_dir: str, table: str, step: str) -> None:
     """Merge new rows into the stored ones; ``step`` names the files, so a retry replaces its own."""
     spark, columns = rows.sparkSession, _columns(table)
-    stored = _sharing_keys(merged(spark, lake_dir, table, but=step), rows, table)
-    both = rows.unionByName(stored)
+    if step == EXPORTS:  # nothing is stored yet
+        stored, both = rows.limit(0), rows
+    else:
+        stored = _sharing_keys(merged(spark, lake_dir, table, but=step), rows, table)
+        both = rows.unionByName(stored)
     winners = newest(both, table)
     # History first: once the merged rows are stored, the step counts as done.
     for layer, result in (("history", both.select(columns).subtract(winners.select(columns))),
@@ -100,18 +106,25 @@ def merge_step(rows: DataFrame, lake_dir: str, table: str, step: str) -> None:
         result.write.mode("overwrite").parquet(f"{table_path(lake_dir, layer, table)}/step={step}")
 
 
+def _for_each_table(merge: Callable[[str], None]) -> None:
+    """Tables don't depend on each other, and Spark runs jobs from several threads side by side."""
+    with ThreadPoolExecutor(len(CONTRACTS)) as pool:
+        list(pool.map(merge, CONTRACTS))
+
+
 def merge_exports(spark: SparkSession, source_dir: str, lake_dir: str) -> None:
     """Store the exports' rows, once for each lake."""
-    for table in CONTRACTS:
+    def merge(table: str) -> None:
         if read_table(spark, lake_dir, "merged", f"{table}/step={EXPORTS}") is None:
             merge_step(exported(spark, source_dir, table), lake_dir, table, EXPORTS)
 
+    _for_each_table(merge)
+
 
 def merge_feed(messages: DataFrame, lake_dir: str) -> None:
     """Merge all messages that the lake hasn't seen."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        for table in CONTRACTS:
-            merge_step(published(batch, table), lake_dir, table, f"feed-{batch_id}")
+        _for_each_table(lambda table: merge_step(published(batch, table), lake_dir, table, f"feed-{batch_id}"))
 
     await_completion([messages.writeStream.foreachBatch(merge).queryName("merge_feed")
                       .option("checkpointLocation", checkpoint_path(lake_dir, "merged", "feed"))

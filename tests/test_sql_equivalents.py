@@ -73,6 +73,9 @@ CASES = {
     "lexicon_complaint": (text.lexicon_complaint, sql.LEXICON_COMPLAINT),
     "review_enrich": (text.review_enrich, sql.REVIEW_ENRICH),
     "review_mart_lexicon": (layers.review_mart_lexicon_frame, sql.REVIEW_MART_LEXICON),
+    "merge_history": (feed.merge_history, sql.MERGE_HISTORY),
+    "live_sales_by_hour": (feed.live_sales_by_hour, sql.LIVE_SALES_BY_HOUR),
+    "broken_references": (quality.broken_references, sql.BROKEN_REFERENCES),
     "classifier_agreement": (text.classifier_agreement, sql.CLASSIFIER_AGREEMENT),
 }
 
