@@ -32,7 +32,9 @@ NO_LANG = "und"
 HELD = 6 << 20
 HELD_TEXTS = 1 << 19
 SENT_ROWS = 50_000
-BITS_EACH = 16
+# Phrases that share the leading bits of their hash are counted as one until the exact count.
+CODE_BITS = 32
+BITS_EACH = 64
 LEAST_BITS, MOST_BITS = 20, 30
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -90,7 +92,7 @@ def _phrases(tokens: Tokens, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch], find: Callable[[Tokens], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Codes and their counts, over as many slices as fit into memory."""
+    """The leading bits of codes and their counts, over as many slices as fit into memory."""
 
     def flush() -> Iterator[pa.RecordBatch]:
         codes = np.concatenate(held)
@@ -100,12 +102,12 @@ def _counted(batches: Iterator[pa.RecordBatch], find: Callable[[Tokens], list[np
         for begin in range(0, len(first), SENT_ROWS):
             some = first[begin : begin + SENT_ROWS + 1]
             counts = np.diff(some, append=len(codes))[:SENT_ROWS]
-            yield pa.RecordBatch.from_arrays([codes[some[:SENT_ROWS]].view(np.int64), counts], names=["code", "n"])
+            yield pa.RecordBatch.from_arrays([codes[some[:SENT_ROWS]].astype(np.int64), counts], names=["code", "n"])
 
     held, size = [], 0
     for part in (x for batch in batches for x in slices(batch)):
         for codes in find(_tokens(part)):
-            held.append(codes)
+            held.append((codes >> np.uint64(64 - CODE_BITS)).astype(np.uint32))
             size += len(codes)
         if size > HELD:
             yield from flush()
@@ -115,17 +117,23 @@ def _counted(batches: Iterator[pa.RecordBatch], find: Callable[[Tokens], list[np
 
 
 def _locally_frequent(documents: DataFrame, least: int, find: Callable[[Tokens], list[np.ndarray]]) -> DataFrame:
-    """Codes that reach the least count within one of the shards."""
+    """Codes that reach their share of the least count within a shard, and may reach it in all.
+
+    Where a phrase is not frequent, it occurs less often than that share. So a phrase
+    can only reach the least count if its surplus in the other shards makes up the rest.
+    """
+    share = math.ceil(least / SHARDS)
     dealt = documents.mapInArrow(lambda batches: _counted(batches, find), "code long, n long")
     shard = (F.spark_partition_id() % SHARDS).alias("shard")
     counts = dealt.select(shard, "code", "n").groupBy("shard", "code").agg(F.sum("n").alias("n"))
-    return checkpointed(counts.where(F.col("n") >= math.ceil(least / SHARDS)).select("code").distinct())
+    surplus = counts.where(F.col("n") >= share).groupBy("code").agg(F.sum(F.col("n") - (share - 1)).alias("surplus"))
+    return checkpointed(surplus.where(F.col("surplus") >= least - SHARDS * (share - 1)).select("code"))
 
 
 def _bit_map(codes: DataFrame) -> np.ndarray:
     """A bit for each code; Spark sets them, and only the map, of 128 MB at most, comes to the driver."""
     bits = min(max((codes.count() * BITS_EACH).bit_length(), LEAST_BITS), MOST_BITS)
-    place = F.shiftrightunsigned("code", 64 - bits)
+    place = F.shiftright("code", CODE_BITS - bits)
     parts = codes.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg((place % (1 << 15)).cast("long")).alias("bits"))
     known = np.zeros(1 << (bits - 3), np.uint8)
     for part, found in parts.toLocalIterator():
@@ -195,7 +203,8 @@ def _exact_counts(documents: DataFrame, known: tuple[np.ndarray, np.ndarray]) ->
             yield from rows(_merged(held))
 
     def rows(merged: tuple[np.ndarray, np.ndarray, pa.Table]) -> Iterator[pa.RecordBatch]:
-        yield from merged[2].append_column("n", pa.array(merged[1])).combine_chunks().to_batches(max_chunksize=SENT_ROWS)
+        # Neighbours with a common beginning take less room in a shuffle.
+        yield from merged[2].append_column("n", pa.array(merged[1])).sort_by("phrase").combine_chunks().to_batches(max_chunksize=SENT_ROWS)
 
     counts = documents.mapInArrow(count, "lang string, phrase string, size int, n long")
     return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
