@@ -30,7 +30,7 @@ LONGEST = 4
 NO_LANG = "und"
 # So many phrases wait in a task before they are counted together.
 HELD = 6 << 20
-HELD_TEXTS = 1 << 19
+HELD_TEXTS = 1 << 20
 SENT_ROWS = 50_000
 # Phrases that share the leading bits of their hash are counted as one until the exact count.
 CODE_BITS = 32
@@ -157,12 +157,32 @@ def _texts(tokens: Tokens, first: np.ndarray, size: int) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def _merged(held: list[tuple[np.ndarray, np.ndarray, pa.Table]]) -> tuple[np.ndarray, np.ndarray, pa.Table]:
-    """Phrases of several slices with their counts added up."""
-    codes, first, place = np.unique(np.concatenate([x[0] for x in held]), return_index=True, return_inverse=True)
-    counts = np.zeros(len(codes), np.int64)
-    np.add.at(counts, place, np.concatenate([x[1] for x in held]))
-    return codes, counts, pa.concat_tables([x[2] for x in held]).take(pa.array(first))
+class _Counts:
+    """Counts of phrases by code, with the words of each kept from where it first occurred."""
+
+    def __init__(self) -> None:
+        self.codes, self.counts, self.rows = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.texts: list[pa.Table] = []
+
+    def add(self, codes: np.ndarray, counts: np.ndarray, text: Callable[[np.ndarray], pa.Table]) -> None:
+        """Ascending codes and their counts; text makes the rows of those that are new."""
+        place = np.searchsorted(self.codes, codes)
+        new = np.ones(len(codes), bool)
+        inside = place < len(self.codes)
+        new[inside] = self.codes[place[inside]] != codes[inside]
+        self.counts[place[~new]] += counts[~new]
+        rows = len(self.codes) + np.arange(np.count_nonzero(new))
+        for name, values in (("codes", codes[new]), ("counts", counts[new]), ("rows", rows)):
+            setattr(self, name, np.insert(getattr(self, name), place[new], values))
+        self.texts.append(text(new))
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        if self.texts:
+            counts = np.empty_like(self.counts)
+            counts[self.rows] = self.counts
+            # Neighbours with a common beginning take less room in a shuffle.
+            table = pa.concat_tables(self.texts).append_column("n", pa.array(counts)).sort_by("phrase")
+            yield from table.combine_chunks().to_batches(max_chunksize=SENT_ROWS)
 
 
 def _exact_counts(documents: DataFrame, known: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -173,38 +193,34 @@ def _exact_counts(documents: DataFrame, known: tuple[np.ndarray, np.ndarray]) ->
     shared = [documents.sparkSession.sparkContext.broadcast(x) for x in known]
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32())])
 
-    def found(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Table]]:
+    def add(part: pa.RecordBatch, counts: _Counts) -> None:
         tokens, langs = _tokens(part), part.column("lang")
+
+        def text(begin: np.ndarray, size: int) -> pa.Table:
+            columns = [langs.take(pa.array(tokens.text[begin])), _texts(tokens, begin, size).cast(pa.string()), np.full(len(begin), size, np.int32)]
+            return pa.table(columns, schema=schema)
+
         for size in range(1, LONGEST + 1):
             codes, begin = _phrases(tokens, size)
             kept = _within(codes, shared[size > 2].value)
-            codes, first, counts = np.unique(codes[kept], return_index=True, return_counts=True)
+            codes, first, found = np.unique(codes[kept], return_index=True, return_counts=True)
             begin = begin[kept][first]
-            columns = [langs.take(pa.array(tokens.text[begin])), _texts(tokens, begin, size).cast(pa.string()), np.full(len(codes), size, np.int32)]
-            yield codes, counts, pa.table(columns, schema=schema)
-        # All words of each text's language; their code is that of no word in it.
-        empty = pa.table([langs, [""] * part.num_rows, np.zeros(part.num_rows, np.int32)], schema=schema)
+            counts.add(codes, found, lambda new: text(begin[new], size))
+        # All words of each language; their code is that of no word in it.
         data, ends = text_bytes(langs)
-        yield hash_spans(data, ends[:-1], ends[1:]), np.bincount(tokens.text, minlength=part.num_rows), empty
+        codes, first, place = np.unique(hash_spans(data, ends[:-1], ends[1:]), return_index=True, return_inverse=True)
+        words = np.bincount(place, np.bincount(tokens.text, minlength=part.num_rows)).astype(np.int64)
+        counts.add(codes, words, lambda new: pa.table(
+            [langs.take(pa.array(first[new])), [""] * np.count_nonzero(new), np.zeros(np.count_nonzero(new), np.int32)], schema=schema))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        counts = _Counts()
         for part in (x for batch in batches for x in slices(batch)):
-            for more in found(part):
-                held.append(more)
-                size += len(more[0])
-            if size > HELD_TEXTS:
-                held = [_merged(held)]
-                size = len(held[0][0])
-                if size > HELD_TEXTS // 2:
-                    yield from rows(held.pop())
-                    size = 0
-        if held:
-            yield from rows(_merged(held))
-
-    def rows(merged: tuple[np.ndarray, np.ndarray, pa.Table]) -> Iterator[pa.RecordBatch]:
-        # Neighbours with a common beginning take less room in a shuffle.
-        yield from merged[2].append_column("n", pa.array(merged[1])).sort_by("phrase").combine_chunks().to_batches(max_chunksize=SENT_ROWS)
+            add(part, counts)
+            if len(counts.codes) > HELD_TEXTS:
+                yield from counts.batches()
+                counts = _Counts()
+        yield from counts.batches()
 
     counts = documents.mapInArrow(count, "lang string, phrase string, size int, n long")
     return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
