@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 
 from orderlake.llm.words import map_slices
 
-MAX_CACHED_WORDS = 120_000
+# Words are remembered in two generations of so many characters; each word adds a fixed part for its entries.
+GENERATION_CHARS, ENTRY_CHARS = 10 << 20, 40
 SLICE_BYTES = 1 << 20
 _START = -1
 
@@ -130,6 +131,7 @@ class WordTokenizer:
         self.symbols = byte_symbols()
         self.spelled = _Known(self)
         self.pieces: dict[str, list[int]] = {}
+        self.older_pieces: dict[str, list[int]] = {}
         self.vanishing = False
 
     def encode_word(self, word: str) -> list[int]:
@@ -141,8 +143,9 @@ class WordTokenizer:
         found = []
         for piece in self.pattern.findall(lowered):
             if (ids := self.pieces.get(piece)) is None:
-                plain = piece.isascii() and piece.isprintable()
-                ids = self.automaton.path(piece if plain else "".join(self.symbols[x] for x in piece.encode()))
+                if (ids := self.older_pieces.get(piece)) is None:
+                    plain = piece.isascii() and piece.isprintable()
+                    ids = self.automaton.path(piece if plain else "".join(self.symbols[x] for x in piece.encode()))
                 self.pieces[piece] = ids
             found += ids
         return found
@@ -151,11 +154,10 @@ class WordTokenizer:
         return [token for word in split_space(text) for token in self.encode_word(word)]
 
     def forget(self) -> None:
-        """Drop the words seen when they are many, so a worker's memory stays bounded."""
-        if len(self.spelled) > MAX_CACHED_WORDS:
-            self.spelled = _Known(self)
-        if len(self.pieces) > MAX_CACHED_WORDS:
-            self.pieces = {}
+        """Drop the words not seen for a while when they take much room, so a worker's memory stays bounded."""
+        if self.spelled.size > GENERATION_CHARS:
+            self.spelled = _Known(self, self.spelled)
+            self.pieces, self.older_pieces = {}, self.pieces
 
     def decode(self, ids: list[int]) -> str:
         """The arc labels on the path, joined by spaces as this tokenizer's decoder does."""
@@ -174,12 +176,20 @@ class WordTokenizer:
 class _Known(dict):
     """The ids of each word seen, joined by spaces, and in labels what such a string decodes to."""
 
-    def __init__(self, tokenizer: WordTokenizer) -> None:
+    def __init__(self, tokenizer: WordTokenizer, older: _Known | None = None) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.older = tokenizer, older
         self.labels: dict[str, str] = {}
+        self.size = 0
+        if older is not None:
+            older.older = None
 
     def __missing__(self, word: str) -> str:
+        self.size += len(word) + ENTRY_CHARS
+        if self.older is not None and (found := self.older.get(word)) is not None:
+            self[word] = found
+            self.labels[found] = self.older.labels[found]
+            return found
         ids = self.tokenizer.encode_word(word)
         # Some characters are dropped, and with them a word of nothing else.
         self.tokenizer.vanishing |= not ids
