@@ -133,7 +133,7 @@ def test_repeated_passages_of_lines_go_once(spark):
 def test_short_repeated_passages_go_whole(spark, size):
     passages = ["\n".join(f"passage {k} line {i}" for i in range(size)) for k in range(20)]
     texts = [f"first {k}\n{x}\nend {k}" for k, x in enumerate(passages)] + [f"own {k}\n\n{x}\n\nlast {k}" for k, x in enumerate(passages)]
-    left = {x.document.doc_id: x for x in line_dedup.drop_repeated_lines(_frame(spark, texts)).collect()}
+    left = {x.document.doc_id: x for x in line_dedup.drop_repeated_lines(_frame(spark, texts), least_characters=1).collect()}
     for k in range(20):
         assert (left[k].text, left[k].n_removed) == (texts[k], 0)
         assert (left[20 + k].text, left[20 + k].n_removed) == (f"own {k}\n\nlast {k}", size + 1)
@@ -142,7 +142,7 @@ def test_short_repeated_passages_go_whole(spark, size):
 def test_texts_with_one_id_lose_only_their_own_repeated_lines(spark):
     texts = [(1, "a\nb\nc"), (2, "a\nb\nrest"), (2, "only\nhere\nonce"), (2, "tail\na\nb")]
     rows = spark.createDataFrame(texts, "doc_id long, text string")
-    assert sorted(x.text for x in line_dedup.dedup_lines(rows).collect()) == ["a\nb\nc", "only\nhere\nonce", "rest", "tail"]
+    assert sorted(x.text for x in line_dedup.dedup_lines(rows, least_characters=1).collect()) == ["a\nb\nc", "only\nhere\nonce", "rest", "tail"]
 
 
 def test_repeated_lines_match_brute_force(spark):
@@ -155,10 +155,39 @@ def test_repeated_lines_match_brute_force(spark):
             if any(pair) and first.setdefault(pair, (number, i)) not in ((number, i), (number, i - 1)):
                 gone |= {i, i + 1}
         expected.append(("\n".join(x for i, x in enumerate(lines) if i not in gone), len(lines), len(gone)))
-    rows = {x.document.doc_id: x for x in line_dedup.drop_repeated_lines(_frame(spark, texts)).collect()}
+    rows = {x.document.doc_id: x for x in line_dedup.drop_repeated_lines(_frame(spark, texts), least_characters=1).collect()}
     assert [(rows[i].text, rows[i].n_lines, rows[i].n_removed) for i in range(len(texts))] == expected
 
 
+@pytest.mark.parametrize("least", [4, 9])
+def test_repeated_passages_of_a_least_size_match_brute_force(spark, least):
+    pick = random.Random(least)
+    texts = ["\n".join(pick.choice(["a", "  bb", "ccc", "dddddd"]) for _ in range(pick.randint(1, 12))) for _ in range(30)]
+    seen, expected = [], []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        for i in range(len(lines)):
+            for j in range(i + 2, len(lines) + 1):
+                passage = lines[i:j]
+                if sum(len(x.strip()) for x in passage) >= least:
+                    earlier = [*seen, lines[:i]]
+                    if any(passage == x[k : k + j - i] for x in earlier for k in range(len(x))):
+                        gone |= set(range(i, j))
+        seen.append(lines)
+        expected.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+    left = {x.doc_id: x.text for x in line_dedup.dedup_lines(_frame(spark, texts), least_characters=least).collect()}
+    assert [left[i] for i in range(len(texts))] == expected
+
+
+def test_code_and_verse_keep_their_short_common_lines(spark):
+    loops = ["int sum(int n) {\n  for (;;) {\n    n += 1;\n  }\n  return n;\n}", "int top(int m) {\n  while (m) {\n    m -= 1;\n  }\n  return n;\n}"]
+    verse = [f"Verse {k} is new\nRow, row, row your boat\nGently down the stream" for k in range(3)]
+    long = "\n".join(f"This long line number {i} of a notice stands in two documents and says the same in both of them, word by word." for i in range(2))
+    texts = [*loops, *verse, f"one\n{long}\nthe end", f"two\n{long}\nanother end"]
+    left = {x.doc_id: x.text for x in line_dedup.dedup_lines(_frame(spark, texts)).collect()}
+    assert [left[i] for i in range(7)] == [*texts[:6], "two\nanother end"]
+
+
 def test_repeat_lengths_match_brute_force():
     pick = random.Random(2)
     for _ in range(50):
