@@ -1,49 +1,36 @@
 """What validation and the readers need to know about the seven order tables.
 
-Each table names its key and its fields. Files and feed messages carry dates as
-text, so a field's type when read differs from the type it stands for.
+A table has a key, a Spark schema and a list of limits on its values. NOT NULL columns
+must be filled. Files and feed messages carry dates as text, so timestamps are read
+as strings.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-@dataclass(frozen=True)
-class Field:
-    """A column: its kind, whether it must be filled, and which values it may take."""
+class Limit(NamedTuple):
+    """What every value of a column must meet: ">=" or "<=" a number, or "in" a tuple of texts."""
 
-    name: str
-    kind: str = "string"
-    required: bool = False
-    at_least: float | None = None
-    at_most: float | None = None
-    one_of: tuple[str, ...] = ()
-
-    @property
-    def read_type(self) -> T.DataType:
-        return {"integer": T.IntegerType(), "double": T.DoubleType()}.get(self.kind, T.StringType())
+    column: str
+    test: str
+    bound: float | tuple[str, ...]
 
 
-@dataclass(frozen=True)
-class Table:
+class Table(NamedTuple):
     name: str
     key: tuple[str, ...]
-    fields: tuple[Field, ...]
+    schema: T.StructType
+    limits: tuple[Limit, ...] = ()
 
     def read_schema(self) -> T.StructType:
-        return T.StructType([T.StructField(x.name, x.read_type) for x in self.fields])
-
-
-def _required(*names: str) -> tuple[Field, ...]:
-    return tuple(Field(name, required=True) for name in names)
-
-
-def _dates(*names: str) -> tuple[Field, ...]:
-    return tuple(Field(name, "timestamp") for name in names)
+        """The columns as files and messages deliver them: dates as text, and any value may be missing."""
+        types = ((x.name, T.StringType() if x.dataType == T.TimestampType() else x.dataType) for x in self.schema)
+        return T.StructType([T.StructField(*x) for x in types])
 
 
 ORDER_STATUSES = ("delivered", "shipped", "canceled", "unavailable", "created", "approved", "processing", "invoiced")
@@ -52,54 +39,57 @@ PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card", "not_defined"
 STATES = ("SP", "RJ", "MG", "RS", "PR", "SC", "BA", "GO", "ES", "PE", "CE", "PA", "MA", "MT",
           "MS", "PB", "RN", "AL", "PI", "SE", "RO", "AM", "TO", "AC", "AP", "RR", "DF")
 
-_TABLES = (
-    Table("orders", ("order_id",), (
-        *_required("order_id", "customer_id"),
-        Field("order_status", required=True, one_of=ORDER_STATUSES),
-        Field("order_purchase_timestamp", "timestamp", required=True),
-        *_dates("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"),
-        Field("order_estimated_delivery_date", "timestamp", required=True),
-    )),
-    Table("items", ("order_id", "order_item_id"), (
-        *_required("order_id"),
-        Field("order_item_id", "integer", required=True, at_least=1),
-        *_required("product_id", "seller_id"),
-        *_dates("shipping_limit_date"),
-        Field("price", "double", required=True, at_least=0.01, at_most=10000.0),
-        Field("freight_value", "double", required=True, at_least=0.0),
-    )),
-    Table("customers", ("customer_id",), (
-        *_required("customer_id", "customer_unique_id", "customer_zip_code_prefix"),
-        Field("customer_city"),
-        Field("customer_state", required=True, one_of=STATES),
-    )),
-    Table("payments", ("order_id", "payment_sequential"), (
-        *_required("order_id"),
-        Field("payment_sequential", "integer", required=True, at_least=1),
-        Field("payment_type", required=True, one_of=PAYMENT_TYPES),
-        Field("payment_installments", "integer", required=True, at_least=1, at_most=24),
-        Field("payment_value", "double", required=True, at_least=0.0),
-    )),
-    Table("reviews", ("review_id",), (
-        *_required("review_id", "order_id"),
-        Field("review_score", "integer", required=True, at_least=1, at_most=5),
-        Field("review_comment_title"),
-        Field("review_comment_message"),
-        *_dates("review_creation_date", "review_answer_timestamp"),
-    )),
-    Table("products", ("product_id",), (
-        *_required("product_id"),
-        Field("product_category_name"),
-        *(Field(f"product_{x}", "double", at_least=0.0) for x in ("weight_g", "length_cm", "height_cm", "width_cm")),
-    )),
-    Table("sellers", ("seller_id",), (
-        *_required("seller_id", "seller_zip_code_prefix"),
-        Field("seller_city"),
-        *_required("seller_state"),
-    )),
-)
-
-CONTRACTS: dict[str, Table] = {table.name: table for table in _TABLES}
+_SCHEMAS = {
+    "orders": """order_id string NOT NULL, customer_id string NOT NULL, order_status string NOT NULL,
+        order_purchase_timestamp timestamp NOT NULL, order_approved_at timestamp, order_delivered_carrier_date timestamp,
+        order_delivered_customer_date timestamp, order_estimated_delivery_date timestamp NOT NULL""",
+    "items": """order_id string NOT NULL, order_item_id int NOT NULL, product_id string NOT NULL, seller_id string NOT NULL,
+        shipping_limit_date timestamp, price double NOT NULL, freight_value double NOT NULL""",
+    "customers": """customer_id string NOT NULL, customer_unique_id string NOT NULL, customer_zip_code_prefix string NOT NULL,
+        customer_city string, customer_state string NOT NULL""",
+    "payments": """order_id string NOT NULL, payment_sequential int NOT NULL, payment_type string NOT NULL,
+        payment_installments int NOT NULL, payment_value double NOT NULL""",
+    "reviews": """review_id string NOT NULL, order_id string NOT NULL, review_score int NOT NULL, review_comment_title string,
+        review_comment_message string, review_creation_date timestamp, review_answer_timestamp timestamp""",
+    "products": """product_id string NOT NULL, product_category_name string, product_weight_g double,
+        product_length_cm double, product_height_cm double, product_width_cm double""",
+    "sellers": "seller_id string NOT NULL, seller_zip_code_prefix string NOT NULL, seller_city string, seller_state string NOT NULL",
+}
+
+_KEYS = {
+    "orders": ("order_id",),
+    "items": ("order_id", "order_item_id"),
+    "customers": ("customer_id",),
+    "payments": ("order_id", "payment_sequential"),
+    "reviews": ("review_id",),
+    "products": ("product_id",),
+    "sellers": ("seller_id",),
+}
+
+_LIMITS = {
+    "orders": [("order_status", "in", ORDER_STATUSES)],
+    "items": [("order_item_id", ">=", 1), ("price", ">=", 0.01), ("price", "<=", 10000.0), ("freight_value", ">=", 0.0)],
+    "customers": [("customer_state", "in", STATES)],
+    "payments": [
+        ("payment_sequential", ">=", 1), ("payment_type", "in", PAYMENT_TYPES),
+        ("payment_installments", ">=", 1), ("payment_installments", "<=", 24), ("payment_value", ">=", 0.0),
+    ],
+    "reviews": [("review_score", ">=", 1), ("review_score", "<=", 5)],
+    "products": [(x, ">=", 0.0) for x in ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")],
+}
+
+
+def parse_schema(columns: str) -> T.StructType:
+    """The schema of a column list in SQL, of the types that the tables use; works without a Spark session."""
+    types = {"string": T.StringType(), "int": T.IntegerType(), "double": T.DoubleType(), "timestamp": T.TimestampType()}
+    words = (x.split() for x in columns.split(","))
+    return T.StructType([T.StructField(name, types[kind], not null) for name, kind, *null in words])
+
+
+CONTRACTS: dict[str, Table] = {
+    name: Table(name, _KEYS[name], parse_schema(columns), tuple(Limit(*x) for x in _LIMITS.get(name, ())))
+    for name, columns in _SCHEMAS.items()
+}
 
 TRANSLATION_SCHEMA = T.StructType([
     T.StructField("product_category_name", T.StringType()),
@@ -107,14 +97,12 @@ TRANSLATION_SCHEMA = T.StructType([
 ])
 
 
-def catalog_frame(spark: SparkSession):
-    """One row for each field of each table, in order, with its rules."""
+def catalog_frame(spark: SparkSession) -> DataFrame:
+    """One row for each column of each table, in order, with what it must meet."""
     rows = [
-        (table.name, place, x.name, x.kind, x.required, None if x.at_least is None else float(x.at_least),
-         None if x.at_most is None else float(x.at_most),
-         list(x.one_of), x.name in table.key)
-        for table in _TABLES for place, x in enumerate(table.fields, 1)
+        (table.name, place, x.name, x.dataType.simpleString(), not x.nullable, x.name in table.key,
+         [f"{test} {', '.join(bound) if test == 'in' else bound}" for column, test, bound in table.limits if column == x.name])
+        for table in CONTRACTS.values() for place, x in enumerate(table.schema, 1)
     ]
     return spark.createDataFrame(
-        rows, "table_name string, position int, column_name string, kind string, required boolean, "
-              "at_least double, at_most double, one_of array<string>, in_key boolean")
+        rows, "table_name string, position int, column_name string, type string, required boolean, in_key boolean, limits array<string>")

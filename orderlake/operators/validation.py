@@ -1,10 +1,9 @@
 """Contract validation: every declared rule of a table as one result row.
 
-All checks of a table come from one shuffle. The table is first grouped by
-all of its columns (map-side combined, so repeated rows shrink early); the
-null, bound and allowed-value counts are weighted sums over those groups,
-duplicate rows are the groups' surplus, and the primary-key surplus is a
-second, smaller aggregation over the same groups. Result rows are
+The table is first grouped by all of its columns (map-side combined, so repeated
+rows shrink early); null counts and values beyond a limit are weighted sums over
+those groups, and duplicate rows are the groups' surplus. The primary-key surplus
+and examples of invalid values are further, smaller aggregations over the groups. Result rows are
 ``table_name, check, severity, affected_rows, details`` with severity ERROR,
 WARNING or PASSED; passing warning checks emit nothing.
 """
@@ -15,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.contracts import Table
+from orderlake.contracts import Limit, Table
 
 RESULT_COLUMNS = ("table_name", "check", "severity", "affected_rows")
 EXAMPLES = 5
+# The name of each limit's check.
+LIMIT_CHECKS = {">=": "min_value", "<=": "max_value", "in": "allowed_values"}
 
 
 def _quote(name: str) -> str:
@@ -37,6 +38,23 @@ def _missing_sql(df: DataFrame, name: str) -> str:
     return f"({c} IS NULL)"
 
 
+def _beyond(df: DataFrame, limit: Limit) -> str:
+    """SQL for a value that is there and breaks the limit."""
+    bound = f"({', '.join(map(_lit, limit.bound))})" if limit.test == "in" else repr(limit.bound)
+    return f"NOT {_missing_sql(df, limit.column)} AND NOT {_quote(limit.column)} {limit.test} {bound}"
+
+
+def _limit_row(limit: Limit) -> str:
+    check = f"{LIMIT_CHECKS[limit.test]}_{limit.column}"
+    n = _quote(check)
+    if limit.test == "in":
+        details = f"format_string({_lit(limit.column + ': %d invalid values, e.g. [%s]')}, {n}, {_quote('examples__' + limit.column)})"
+    else:
+        side = "below minimum" if limit.test == ">=" else "above maximum"
+        details = f"format_string({_lit(f'{limit.column}: %d values {side} {limit.bound}')}, {n})"
+    return _row(check, _error_or_pass(n), n, details)
+
+
 def _examples(grouped: DataFrame, name: str, allowed: tuple[str, ...]) -> Column:
     """Up to five smallest distinct invalid values, as a scalar array (a bounded top-k)."""
     c = F.col(name)
@@ -61,30 +79,19 @@ def validate_table(df: DataFrame, contract: Table, ignore: tuple[str, ...] = ())
     stays cheap to plan.
     """
     df = df.drop(*ignore)
-    present = [c for c in contract.fields if c.name in df.columns]
+    present = [c for c in contract.schema if c.name in df.columns]
+    limits = [x for x in contract.limits if x.column in df.columns]
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
     def weighted(cond: str, alias: str) -> str:
         return f"coalesce(sum(CASE WHEN {cond} THEN _n END), 0) AS {_quote(alias)}"
 
     aggs = ["coalesce(sum(_n), 0) AS _rows", "coalesce(sum(_n - 1), 0) AS _dups"]
-    for col in present:
-        c = _quote(col.name)
-        aggs.append(weighted(_missing_sql(df, col.name), f"null__{col.name}"))
-        numeric = col.read_type != T.StringType()
-        if col.at_least is not None and numeric:
-            aggs.append(weighted(f"NOT {_missing_sql(df, col.name)} AND {c} < {col.at_least!r}", f"min__{col.name}"))
-        if col.at_most is not None and numeric:
-            aggs.append(weighted(f"NOT {_missing_sql(df, col.name)} AND {c} > {col.at_most!r}", f"max__{col.name}"))
-        if col.one_of:
-            values = ", ".join(_lit(v) for v in col.one_of)
-            aggs.append(weighted(f"{c} IS NOT NULL AND NOT {c} IN ({values})", f"allowed__{col.name}"))
+    aggs += [weighted(_missing_sql(df, col.name), f"null__{col.name}") for col in present]
+    aggs += [weighted(_beyond(df, x), f"{LIMIT_CHECKS[x.test]}_{x.column}") for x in limits]
     counts = grouped.agg(*[F.expr(a) for a in aggs])
 
-    extras = {}
-    for col in present:
-        if col.one_of:
-            extras[f"examples__{col.name}"] = F.array_join(_examples(grouped, col.name, col.one_of), ", ")
+    extras = {f"examples__{x.column}": F.array_join(_examples(grouped, x.column, x.bound), ", ") for x in limits if x.test == "in"}
     pk = [c for c in contract.key if c in df.columns]
     if pk:
         extras["_pk_dups"] = (grouped.groupBy(*pk).agg(F.sum("_n").alias("_k"))
@@ -92,13 +99,13 @@ def validate_table(df: DataFrame, contract: Table, ignore: tuple[str, ...] = ())
     if extras:
         counts = counts.withColumns(extras)
 
-    missing_required = [c.name for c in contract.fields if c.required and c.name not in df.columns]
+    missing_required = [c.name for c in contract.schema if not c.nullable and c.name not in df.columns]
     out = [_row("required_columns", _lit("ERROR" if missing_required else "PASSED"),
                 "_rows" if missing_required else "0",
                 _lit(f"missing required columns: {missing_required}" if missing_required else ""))]
     for col in present:
         nulls = _quote(f"null__{col.name}")
-        if col.required:
+        if not col.nullable:
             out.append(_row(f"null_check_{col.name}", _error_or_pass(nulls), nulls,
                             f"format_string({_lit(col.name + ': %d null values in a NOT NULL column')}, {nulls})"))
         else:
@@ -106,18 +113,7 @@ def validate_table(df: DataFrame, contract: Table, ignore: tuple[str, ...] = ())
             out.append(f"CASE WHEN {nulls} * 5 > _rows * 4 THEN " + _row(
                 f"high_null_{col.name}", "'WARNING'", nulls,
                 f"format_string({_lit(col.name + ': %d of %d values are null')}, {nulls}, _rows)") + " END")
-        for kind, op in (("min", "below minimum"), ("max", "above maximum")):
-            name = f"{kind}__{col.name}"
-            if name in counts.columns:
-                bound = col.at_least if kind == "min" else col.at_most
-                n = _quote(name)
-                out.append(_row(f"{kind}_value_{col.name}", _error_or_pass(n), n,
-                                f"format_string({_lit(f'{col.name}: %d values {op} {bound}')}, {n})"))
-        if col.one_of:
-            n = _quote(f"allowed__{col.name}")
-            ex = _quote(f"examples__{col.name}")
-            out.append(_row(f"allowed_values_{col.name}", _error_or_pass(n), n,
-                            f"format_string({_lit(col.name + ': %d invalid values, e.g. [%s]')}, {n}, {ex})"))
+    out += map(_limit_row, limits)
     if pk:
         out.append(_row("primary_key_uniqueness", _error_or_pass("_pk_dups"), "_pk_dups",
                         f"format_string({_lit(f'primary key {pk}: %d rows repeat a key')}, _pk_dups)"))

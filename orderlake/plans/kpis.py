@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import bands
-from orderlake.operators import category_kpis, customers, delivery_kpis, payment_kpis, review_kpis, seller_kpis
+from orderlake.operators import category_kpis, customers, delivery_kpis, late_orders, payment_kpis, review_kpis, seller_kpis
 from orderlake.operators.delivery_kpis import date_range, state_filter
 from orderlake.plans.layers import (
     category_mart_frame,
@@ -19,6 +19,7 @@ from orderlake.plans.layers import (
     materialize,
     payment_mart_frame,
     review_mart_frame,
+    silver_orders_frame,
 )
 from orderlake.sources.exports import read_export
 
@@ -203,6 +204,16 @@ def kpi_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer state: late orders by cause, the seller's late hand-over or the carrier's delay."""
+    return late_orders.late_delivery_causes(silver_orders_frame(spark, source_dir), read_export(spark, source_dir, "items"))
+
+
+def late_delivery_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much more often late orders get bad reviews than punctual ones."""
+    return late_orders.late_delivery_impact(delivery_mart_frame(spark, source_dir), review_mart_frame(spark, source_dir))
+
+
 # Customers
 
 def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -414,12 +414,12 @@ def _column_profile_sql() -> str:
     names = ["mean", "median", "std", "min", "max", "negative_count", "zero_count"]
     parts = []
     for table, contract in CONTRACTS.items():
-        for pos, col in enumerate(contract.fields, 1):
+        for pos, col in enumerate(contract.schema, 1):
             c = f'"{col.name}"'
-            v = f"(CASE WHEN NOT isnan({c}) THEN {c} END)" if col.kind == "double" else c
+            v = f"(CASE WHEN NOT isnan({c}) THEN {c} END)" if col.dataType.typeName() == "double" else c
             n = f"count({v})"
             nulls = f"(count(*) - {n})"
-            if col.kind in ("integer", "double"):
+            if col.dataType.typeName() in ("integer", "double"):
                 billionths = f"sum(CAST({v}::DECIMAL(38,9) * 1000000000 AS HUGEINT))"
                 stats = [
                     f"CASE WHEN {n} > 0 THEN {_rr(billionths, f'{n} * 1000000000', 2)} END",
@@ -454,7 +454,7 @@ def _quality_report_sql() -> str:
 
     parts = []
     for table, contract in CONTRACTS.items():
-        k = len(contract.fields)
+        k = len(contract.schema)
         parts.append(
             f"SELECT '{table}' AS table_name, count(*) AS row_count, {k} AS column_count, "
             f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_{table})) AS full_duplicate_rows "
@@ -491,23 +491,22 @@ def _validation_sql() -> str:
             return f"SELECT '{table}', '{name}', 'WARNING', n FROM (SELECT ({count_sql}) AS n) WHERE {kind}"
 
         rows.append(check("required_columns", "0"))
-        for col in contract.fields:
+        for col in contract.schema:
             c = f'"{col.name}"'
-            missing = f"({c} IS NULL OR isnan({c}))" if col.kind == "double" else f"{c} IS NULL"
+            missing = f"({c} IS NULL OR isnan({c}))" if col.dataType.typeName() == "double" else f"{c} IS NULL"
             nulls = f"SELECT count(*) FILTER (WHERE {missing}) FROM {src}"
-            if col.required:
+            if not col.nullable:
                 rows.append(check(f"null_check_{col.name}", nulls))
             else:
                 rows.append(check(f"high_null_{col.name}", nulls, f"n * 5 > (SELECT count(*) FROM {src}) * 4"))
-            if col.kind in ("integer", "double"):
-                if col.at_least is not None:
-                    rows.append(check(f"min_value_{col.name}",
-                                      f"SELECT count(*) FILTER (WHERE {c} < {col.at_least!r}) FROM {src}"))
-                if col.at_most is not None:
-                    rows.append(check(f"max_value_{col.name}",
-                                      f"SELECT count(*) FILTER (WHERE {c} > {col.at_most!r} AND NOT ({missing})) FROM {src}"))
-            if col.one_of:
-                values = ", ".join(f"'{v}'" for v in col.one_of)
+            limits = {x.test: x.bound for x in contract.limits if x.column == col.name}
+            if ">=" in limits:
+                rows.append(check(f"min_value_{col.name}", f"SELECT count(*) FILTER (WHERE {c} < {limits['>=']!r}) FROM {src}"))
+            if "<=" in limits:
+                rows.append(check(f"max_value_{col.name}",
+                                  f"SELECT count(*) FILTER (WHERE {c} > {limits['<=']!r} AND NOT ({missing})) FROM {src}"))
+            if "in" in limits:
+                values = ", ".join(f"'{v}'" for v in limits["in"])
                 rows.append(check(f"allowed_values_{col.name}",
                                   f"SELECT count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({values})) FROM {src}"))
         pk = ", ".join(f'"{k}"' for k in contract.key)
@@ -679,8 +678,8 @@ def _feed_ctes(prefix: str) -> str:
   FROM (SELECT *, coalesce(json_type(CASE WHEN json_valid(txt) THEN txt ELSE 'null' END) = 'OBJECT', false) AS ok
         FROM (SELECT *, TRY(decode(payload)) AS txt FROM topic_messages)))"""]
     for table, contract in CONTRACTS.items():
-        cols = ", ".join(f"{_json_field(c.name, c.kind if c.kind != 'timestamp' else 'string')} AS {c.name}"
-                         for c in contract.fields)
+        cols = ", ".join(f"{_json_field(c.name, c.dataType.typeName())} AS {c.name}"
+                         for c in contract.read_schema())
         ctes.append(f"{prefix}{table} AS (SELECT {cols} FROM feed WHERE topic = 'shop.{table}' AND ok)")
     return ",\n".join(ctes)
 
@@ -763,10 +762,39 @@ SELECT *, {_rr('CAST(round(avg_freight * 10) AS BIGINT) * 100',
        AS freight_ratio_pct FROM b"""
 
 
+LATE_DELIVERY_CAUSES = f"""WITH {_SILVER_ORDERS_CTE},
+late AS (SELECT DISTINCT order_id, customer_state, order_delivered_carrier_date AS handed FROM silver_orders
+         WHERE is_late AND customer_state IS NOT NULL),
+cause AS (SELECT customer_state,
+                 CASE WHEN EXISTS (SELECT 1 FROM shop_items i WHERE i.order_id = late.order_id
+                                   AND late.handed > {_parse('i.shipping_limit_date')}) THEN 'seller'
+                      WHEN handed IS NOT NULL AND EXISTS (SELECT 1 FROM shop_items i WHERE i.order_id = late.order_id
+                                   AND {_parse('i.shipping_limit_date')} IS NOT NULL) THEN 'carrier' END AS cause
+          FROM late),
+n AS (SELECT customer_state, count(*) AS late_orders, count(*) FILTER (WHERE cause = 'seller') AS seller_late,
+             count(*) FILTER (WHERE cause = 'carrier') AS carrier_late,
+             count(*) FILTER (WHERE cause IS NULL) AS unknown_cause FROM cause GROUP BY customer_state)
+SELECT *, {_rr('seller_late * 100', '(seller_late + carrier_late)', 1)} AS seller_pct FROM n"""
+
+LATE_DELIVERY_IMPACT = f"""WITH {_SILVER_ORDERS_CTE}, {_REVIEWS_CTE},
+kinds AS (SELECT order_id, CASE WHEN bool_or(coalesce(is_late, false)) THEN 'late' ELSE 'on_time' END AS delivery
+          FROM mart GROUP BY order_id),
+n AS (SELECT d.delivery, (SELECT count(*) FROM kinds k WHERE k.delivery = d.delivery) AS orders,
+             count(r.order_id) AS reviews, count(*) FILTER (WHERE r.is_bad_review) AS bad_reviews,
+             count(*) FILTER (WHERE r.is_delivery_complaint) AS complaints,
+             sum(r.review_score) AS score, count(r.review_score) AS scored
+      FROM (VALUES ('late'), ('on_time')) d(delivery) LEFT JOIN kinds k ON k.delivery = d.delivery
+           LEFT JOIN rmart r ON r.order_id = k.order_id GROUP BY d.delivery),
+punctual AS (SELECT reviews AS o_reviews, bad_reviews AS o_bad FROM n WHERE delivery = 'on_time')
+SELECT delivery, orders, reviews, bad_reviews, {_rr('bad_reviews * 100', 'reviews', 1)} AS bad_pct,
+       {_rr('complaints * 100', 'reviews', 1)} AS complaint_pct, {_rr('score', 'scored', 2)} AS avg_score,
+       {_rr('bad_reviews * o_reviews', '(reviews * o_bad)', 2)} AS bad_ratio FROM n, punctual"""
+
+
 def _order_columns(*, fed: bool) -> str:
     from orderlake.contracts import CONTRACTS
 
-    names = [x.name for x in CONTRACTS["orders"].fields]
+    names = CONTRACTS["orders"].schema.names
     return ", ".join(f"{_json_field(x, 'string')} AS {x}" if fed else x for x in names)
 
 

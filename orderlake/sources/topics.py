@@ -121,7 +121,7 @@ def decode_field(v: Column, name: str, dtype: T.DataType) -> Column:
 
 def decode_columns(v: Column, contract: Table) -> list[Column]:
     """The contract's wire columns decoded from a parsed payload."""
-    return [decode_field(v, c.name, c.read_type).alias(c.name) for c in contract.fields]
+    return [decode_field(v, c.name, c.dataType).alias(c.name) for c in contract.read_schema()]
 
 
 def decode_topic(messages: DataFrame, table: str) -> DataFrame:
@@ -143,7 +143,7 @@ def decode_topic(messages: DataFrame, table: str) -> DataFrame:
 def bronze_rows(messages: DataFrame, table: str) -> DataFrame:
     """Decoded rows of one entity topic with ``_ingested_at`` and ``_source_topic``."""
     decoded = decode_topic(messages, table)
-    return decoded.where(~F.col("_malformed")).select(*(x.name for x in CONTRACTS[table].fields), "_ingested_at",
+    return decoded.where(~F.col("_malformed")).select(*CONTRACTS[table].schema.names, "_ingested_at",
                                                       "_source_topic")
 
 

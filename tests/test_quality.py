@@ -9,19 +9,16 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from orderlake.contracts import CONTRACTS, Field, Table
+from orderlake.contracts import CONTRACTS, Limit, Table, parse_schema
 from orderlake.functions.dates import parse_text_timestamp
 from orderlake.operators import profiling, rules, validation
 from orderlake.plans import quality
 from orderlake.sources.exports import read_export
 
-TOY = Table("toy", ("k",), (
-    Field("k", required=True),
-    Field("n", "integer", required=True, at_least=1, at_most=5),
-    Field("s", one_of=("a", "b")),
-    Field("x", "double", at_most=9.0),
-    Field("absent", at_least=0),
-))
+TOY = Table(
+    "toy", ("k",), parse_schema("k string NOT NULL, n int NOT NULL, s string, x double, absent string"),
+    (Limit("n", ">=", 1), Limit("n", "<=", 5), Limit("s", "in", ("a", "b")), Limit("x", "<=", 9.0), Limit("absent", ">=", 0)),
+)
 
 
 def _checks(df, contract=TOY):
@@ -232,7 +229,7 @@ def test_contract_catalog_lists_every_column(spark):
     from orderlake.contracts import catalog_frame
 
     rows = catalog_frame(spark).collect()
-    assert len(rows) == sum(len(c.fields) for c in CONTRACTS.values())
+    assert len(rows) == sum(len(c.schema) for c in CONTRACTS.values())
     status = next(r for r in rows if r.table_name == "orders" and r.column_name == "order_status")
-    assert status.required and "delivered" in status.one_of
+    assert status.required and status.limits[0].startswith("in delivered, ")
     assert {r.column_name for r in rows if r.table_name == "items" and r.in_key} == {"order_id", "order_item_id"}

@@ -39,7 +39,7 @@ def test_publish_then_decode_is_lossless(spark, sf001):
         assert total == export.count()
         log = messages.select("topic", F.lit(0).alias("kafka_partition"), F.lit(0).cast("long").alias("kafka_offset"),
                               F.current_timestamp().alias("published_at"), "payload")
-        decoded = topics.bronze_rows(log, name).select(*(x.name for x in contract.fields))
+        decoded = topics.bronze_rows(log, name).select(*contract.schema.names)
         passing = gate(export, name)
         # NaN is published as null, as JSON has no NaN
         def no_nan(df):

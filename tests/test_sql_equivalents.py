@@ -57,6 +57,8 @@ CASES = {
     "repeat_customers": (kpis.repeat_customers, sql.REPEAT_CUSTOMERS),
     "monthly_delivery_trend": (kpis.monthly_delivery_trend, sql.MONTHLY_DELIVERY_TREND),
     "seller_performance": (kpis.seller_performance, sql.SELLER_PERFORMANCE),
+    "late_delivery_causes": (kpis.late_delivery_causes, sql.LATE_DELIVERY_CAUSES),
+    "late_delivery_impact": (kpis.late_delivery_impact, sql.LATE_DELIVERY_IMPACT),
     "column_profile": (quality.column_profile, sql.COLUMN_PROFILE),
     "least_complete_columns": (quality.least_complete_columns, sql.LEAST_COMPLETE_COLUMNS),
     "quality_report": (quality.quality_report, sql.QUALITY_REPORT),
