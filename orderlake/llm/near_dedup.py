@@ -21,9 +21,7 @@ from orderlake.llm.words import hash_words, map_slices, mix, split_words, window
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 SKETCH = 24
-# Sketches of similar documents share all but so many values, and miss their expected share by so many deviations at most.
-UNSHARED = 17
-MARGIN = 6
+UNSHARED = 12
 LIST_ROWS = 1500
 
 
@@ -142,7 +140,7 @@ def _joined(similar: np.ndarray) -> list[tuple[int, int]]:
 def _link_units(rows: DataFrame, percent: int, sketched: bool) -> DataFrame:
     """Links a and b that join all similar members of each unit; rows have bucket, unit, id and values."""
     share = percent / 100
-    least = share - MARGIN * (share * (1 - share) / SKETCH) ** 0.5
+    least = share - 4 * (share * (1 - share) / SKETCH) ** 0.5
 
     def run(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by([("unit", "ascending"), ("id", "ascending")])

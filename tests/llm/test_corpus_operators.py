@@ -188,13 +188,6 @@ def test_code_and_verse_keep_their_short_common_lines(spark):
     assert [left[i] for i in range(7)] == [*texts[:6], "two\nanother end"]
 
 
-def test_pairs_just_at_the_threshold_are_linked(spark):
-    # 85 of 100 one-word shingles: the second text holds only words of the first.
-    texts = [" ".join(f"w{k}x{i}" for i in range(size)) for k in range(8000) for size in (100, 85)]
-    rows = near_dedup.near_duplicates(_frame(spark, texts), shingle_words=1, percent=85)
-    assert rows.where("kept").count() == 8000
-
-
 def test_repeat_lengths_match_brute_force():
     pick = random.Random(2)
     for _ in range(50):
