@@ -18,11 +18,13 @@ from pyspark.sql import types as T
 
 from orderlake.contracts import CONTRACTS
 from orderlake.functions.numeric import round_count_ratio
-from orderlake.operators import late_forecast, silver, validation
+from orderlake.operators import drift, erasure, late_forecast, review_model, silver, validation
+from orderlake.operators.gate import gate
+from orderlake.operators.order_facts import order_facts as facts_of_orders
 from orderlake.plans.quality import _validate_and_log
 from orderlake.sources import topics
-from orderlake.sources.exports import read_export, read_translation
-from orderlake.sources.lake import new_run_dir, read_table, shared_dir
+from orderlake.sources.exports import read_all_exports, read_export, read_translation
+from orderlake.sources.lake import new_run_dir, read_table, shared_dir, write_table
 from orderlake.streaming import lake as stream_lake
 from orderlake.streaming import merge, sales, summaries
 
@@ -185,3 +187,62 @@ def late_delivery_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     log = _log(spark, source_dir)
     homes = customers.unionByName(topics.bronze_rows(log, "customers").select(customers.columns))
     return late_forecast.late_probabilities(forecast, late_forecast.placed_orders(topics.bronze_rows(log, "orders"), homes))
+
+
+def order_facts(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Merge exports and feed, then build the gold table with one row for each order."""
+    lake = lake_dir or new_run_dir(spark, "order_facts")
+    merge.merge_exports(spark, source_dir, lake)
+    merge.merge_feed(_log_stream(spark, source_dir), lake)
+    current = [merge.merged(spark, lake, x).drop(merge.VERSION) for x in ("orders", "customers", "items", "payments", "reviews")]
+    return spark.read.parquet(write_table(facts_of_orders(*current), lake, "gold", "order_facts"))
+
+
+def feed_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed between the exports and the live feed: missing values and distributions, column by column."""
+    log = _log(spark, source_dir)
+    shared_dir(spark)  # checkpoint() needs the shared checkpoint folder to be set
+    exported = {name: gate(rows, name) for name, rows in read_all_exports(spark, source_dir).items()}
+    live = {name: gate(topics.bronze_rows(log, name), name) for name in CONTRACTS}
+    return drift.column_drift(exported, live).withColumnsRenamed(
+        {"old_null_share": "export_null_share", "new_null_share": "feed_null_share"})
+
+
+PERSONAL_TABLES = ("customers", "orders", "items", "payments", "reviews")
+
+
+def personal_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Everything stored about buyers: five tables of exports and feed together, and the feed's dead letters.
+
+    Dead letters keep their message and show the ids that it names.
+    """
+    log = _log(spark, source_dir)
+    tables = {}
+    for name in PERSONAL_TABLES:
+        exported = read_export(spark, source_dir, name)
+        tables[name] = exported.unionByName(topics.bronze_rows(log, name).select(exported.columns))
+    ids = [topics.decode_field(F.col("_v"), x, T.StringType()).alias(x) for x in (erasure.PERSON, erasure.CUSTOMER, erasure.ORDER)]
+    letters = log.where(F.col("topic") == topics.DEAD_LETTER_TOPIC).withColumn("_v", topics.parsed_payload(F.col("payload")))
+    tables["dead_letters"] = letters.where(F.col("_v").isNotNull()).select(*log.columns, *ids)
+    return tables
+
+
+def customer_erasure(spark: SparkSession, source_dir: str, requests: DataFrame, lake_dir: str | None = None) -> DataFrame:
+    """Store the personal tables without the persons in ``requests`` (customer_unique_id); report what went."""
+    lake = lake_dir or new_run_dir(spark, "customer_erasure")
+    shared_dir(spark)  # checkpoint() needs the shared checkpoint folder to be set
+    tables = personal_tables(spark, source_dir)
+    reports = []
+    for name, kept in erasure.without_persons(tables, requests).items():
+        left = spark.read.parquet(write_table(kept, lake, "erased", name)).agg(F.count("*").alias("kept"))
+        total = tables[name].agg(F.count("*").alias("row_count"))
+        reports.append(total.select(F.lit(name).alias("table_name"), "row_count", (F.col("row_count") - left.scalar()).alias("erased_rows")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def bad_review_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each review on the feed is a bad one, learnt from the scored reviews in the exports."""
+    model = review_model.fit(read_export(spark, source_dir, "reviews"))
+    live = gate(topics.bronze_rows(_log(spark, source_dir), "reviews"), "reviews")
+    worded = live.where("review_comment_title IS NOT NULL OR review_comment_message IS NOT NULL")
+    return review_model.bad_probabilities(model, worded.select("review_id", "review_comment_title", "review_comment_message").distinct())

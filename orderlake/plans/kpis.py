@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import bands
-from orderlake.operators import category_kpis, customers, delivery_kpis, late_orders, payment_kpis, review_kpis, seller_kpis
+from orderlake.operators import baskets, category_kpis, customers, delivery_kpis, late_orders, payment_kpis, review_kpis, seller_kpis
 from orderlake.operators.delivery_kpis import date_range, state_filter
 from orderlake.plans.layers import (
     category_mart_frame,
@@ -214,6 +214,13 @@ def late_delivery_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_orders.late_delivery_impact(delivery_mart_frame(spark, source_dir), review_mart_frame(spark, source_dir))
 
 
+# Products
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, and how much more often than chance."""
+    return baskets.bought_together(read_export(spark, source_dir, "items"))
+
+
 # Customers
 
 def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:

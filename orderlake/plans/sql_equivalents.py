@@ -834,3 +834,88 @@ BROKEN_REFERENCES = " UNION ALL ".join(_broken_reference(*x) for x in (
     ("orders", "customer_id", "customers"), ("items", "order_id", "orders"), ("payments", "order_id", "orders"),
     ("reviews", "order_id", "orders"), ("items", "product_id", "products"), ("items", "seller_id", "sellers"),
     ("products", "product_category_name", "category_names")))
+
+
+BOUGHT_TOGETHER = """WITH h AS (SELECT DISTINCT order_id, product_id FROM shop_items
+  WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND seller_id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)),
+c AS (SELECT product_id, count(*) AS n FROM h GROUP BY 1),
+p AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS orders_together
+      FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT p.*, c.n AS product_orders, o.n AS other_orders,
+       orders_together::DOUBLE * (SELECT count(DISTINCT order_id) FROM h) / (c.n::DOUBLE * o.n) AS lift
+FROM p JOIN c USING (product_id) JOIN c o ON o.product_id = p.other_product_id"""
+
+
+def _passes_gate(table: str) -> str:
+    from orderlake.contracts import CONTRACTS
+    from orderlake.operators.gate import REQUIRED_FIELDS
+
+    types = {x.name: x.dataType.typeName() for x in CONTRACTS[table].read_schema()}
+    return " AND ".join(f"{x} IS NOT NULL" + (f" AND NOT isnan({x})" if types[x] == "double" else "") for x in REQUIRED_FIELDS[table])
+
+
+def _merged_cte(table: str) -> str:
+    """CTE ``m_<table>``: the current version of each row of the exports and the feed."""
+    from orderlake.contracts import CONTRACTS
+
+    schema, key = CONTRACTS[table].read_schema(), CONTRACTS[table].key
+    columns = ", ".join(schema.names)
+    fed = ", ".join(f"{_json_field(x.name, x.dataType.typeName())} AS {x.name}" for x in schema)
+    alone = f"CASE WHEN {' OR '.join(f'{x} IS NULL' for x in key)} THEN row({columns}) END"
+    return f"""m_{table} AS (SELECT {columns} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {', '.join(key)}, {alone} ORDER BY fed DESC, published_at DESC, kafka_partition DESC,
+    kafka_offset DESC, {', '.join(f'{x} DESC NULLS LAST' for x in schema.names)}) AS place
+  FROM (SELECT {fed}, 1 AS fed, published_at, kafka_partition, kafka_offset FROM feed WHERE topic = 'shop.{table}' AND ok
+        UNION ALL SELECT {columns}, 0, NULL, NULL, NULL FROM shop_{table}) WHERE {_passes_gate(table)}) WHERE place = 1)"""
+
+
+def _money(column: str) -> str:
+    """The sum of a money column in billionths, null and NaN left out."""
+    return f"coalesce(sum(CAST(({column})::DECIMAL(38,9) * 1000000000 AS HUGEINT)) FILTER (WHERE NOT isnan({column})), 0)"
+
+
+_MERGED_TABLES = ("orders", "customers", "items", "payments", "reviews")
+_FEED_CTE = _FEED_AS_EXPORTS.split("shop_orders AS")[0].rstrip().rstrip(",")
+
+ORDER_FACTS = f"""WITH {_FEED_CTE}, {', '.join(_merged_cte(x) for x in _MERGED_TABLES)},
+i AS (SELECT order_id, count(*) AS lines, count(DISTINCT seller_id) AS sellers, {_money('price')} AS iv, {_money('freight_value')} AS fv
+      FROM m_items GROUP BY 1),
+p AS (SELECT order_id, {_money('CASE WHEN payment_value < 0 THEN 0 ELSE payment_value END')} AS paid FROM m_payments GROUP BY 1),
+r AS (SELECT order_id, count(*) AS reviews, sum(review_score) AS score, count(review_score) AS scored FROM m_reviews GROUP BY 1),
+d AS (SELECT *, {_parse('order_purchase_timestamp')} AS bought, {_parse('order_delivered_customer_date')} AS arrived,
+             {_parse('order_estimated_delivery_date')} AS promised FROM m_orders)
+SELECT order_id, customer_unique_id, customer_state, order_status, bought AS purchased_at,
+  CASE WHEN order_status = 'delivered' AND bought IS NOT NULL AND arrived IS NOT NULL THEN
+    {_hundredths(_secs('arrived') + ' - ' + _secs('bought'), 86400)} > {_hundredths(_secs('promised') + ' - ' + _secs('bought'), 86400)} END AS is_late,
+  coalesce(lines, 0) AS lines, coalesce(sellers, 0) AS sellers,
+  {_rr('coalesce(iv, 0)', '1000000000', 2)} AS items_value, {_rr('coalesce(fv, 0)', '1000000000', 2)} AS freight_value,
+  {_rr('coalesce(paid, 0)', '1000000000', 2)} AS paid, coalesce(reviews, 0) AS reviews, {_rr('score', 'scored', 2)} AS avg_score
+FROM d LEFT JOIN i USING (order_id) LEFT JOIN p USING (order_id) LEFT JOIN r USING (order_id) LEFT JOIN m_customers USING (customer_id)"""
+
+
+def _column_drift(table: str, column: str, dtype: str) -> str:
+    from orderlake.operators.drift import CATEGORIES
+
+    known = f"{column} IS NOT NULL" + (f" AND NOT isnan({column})" if dtype == "double" else "")
+    sides = {x: f"(SELECT {column} AS v, {known} AS known FROM {x}_{table} WHERE {_passes_gate(table)})" for x in ("shop", "bronze")}
+    counts = f"""(SELECT v, count(*) FILTER (WHERE side = 0) AS a, count(*) FILTER (WHERE side = 1) AS b FROM
+      (SELECT v, 0 AS side FROM {sides['shop']} WHERE known UNION ALL SELECT v, 1 FROM {sides['bronze']} WHERE known) GROUP BY v)"""
+    distance = "NULL"
+    if column in CATEGORIES:
+        distance = f"(SELECT CASE WHEN sum(a) > 0 AND sum(b) > 0 THEN 1 END * (SELECT sum(abs(a / ta - b / tb)) / 2 FROM {counts}, (SELECT sum(a) AS ta, sum(b) AS tb FROM {counts})) FROM {counts})"
+    elif dtype != "string":
+        distance = f"""(SELECT max(abs(ra / ta - rb / tb)) FROM (SELECT sum(a) OVER w AS ra, sum(b) OVER w AS rb, sum(a) OVER () AS ta, sum(b) OVER () AS tb
+          FROM {counts} WINDOW w AS (ORDER BY v)) WHERE ta > 0 AND tb > 0)"""
+    share = lambda x: f"(SELECT count(*) FILTER (WHERE NOT known) / nullif(count(*), 0) FROM {sides[x]})"
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {share('shop')} AS export_null_share,
+      {share('bronze')} AS feed_null_share, {distance}::DOUBLE AS distance"""
+
+
+def _feed_drift_sql() -> str:
+    from orderlake.contracts import CONTRACTS
+
+    return f"WITH {_feed_ctes('bronze_')} " + " UNION ALL ".join(
+        _column_drift(name, x.name, x.dataType.typeName()) for name, table in CONTRACTS.items() for x in table.read_schema())
+
+
+FEED_DRIFT = _feed_drift_sql()

@@ -78,6 +78,9 @@ CASES = {
     "merge_history": (feed.merge_history, sql.MERGE_HISTORY),
     "live_sales_by_hour": (feed.live_sales_by_hour, sql.LIVE_SALES_BY_HOUR),
     "broken_references": (quality.broken_references, sql.BROKEN_REFERENCES),
+    "bought_together": (kpis.bought_together, sql.BOUGHT_TOGETHER),
+    "order_facts": (feed.order_facts, sql.ORDER_FACTS),
+    "feed_drift": (feed.feed_drift, sql.FEED_DRIFT),
     "classifier_agreement": (text.classifier_agreement, sql.CLASSIFIER_AGREEMENT),
 }
 
