@@ -1,14 +1,17 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
 One hash function orders all shingles; a document's sketch is its smallest values.
-Inverted lists of retained values bring documents together. Where sketches overlap
-enough, full shingle sets confirm the similarity. Within a list only those links are
+Inverted lists of retained values bring documents together. Where the smallest values
+of a union are shared often enough, full shingle sets confirm the similarity. Within a list only those links are
 kept that connect it, so a large group makes no more rows than it has members.
 Documents with equal sets are one document throughout.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +23,8 @@ from orderlake.llm.words import hash_words, map_slices, mix, split_words, window
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-SKETCH = 24
-UNSHARED = 12
+SKETCH = 32
+MISSED = 5e-6  # the chance that sketches hide a pair whose similarity is just enough; it falls fast above that
 LIST_ROWS = 1500
 
 
@@ -60,18 +63,29 @@ def sketch_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     return map_slices(documents.select("doc_id", "text"), transform, "n_shingles long, one long, two long, sketch array<long>, packed binary")
 
 
-def _inverted_lists(classes: DataFrame) -> DataFrame:
+def least_shared(percent: int) -> int:
+    """How many of a union's SKETCH smallest values similar documents share, but for a chance of MISSED."""
+    share, chance = percent / 100, 0.0
+    for shared in range(SKETCH + 1):
+        chance += comb(SKETCH, shared) * share**shared * (1 - share) ** (SKETCH - shared)
+        if chance > MISSED:
+            return shared
+    return SKETCH
+
+
+def _inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
     """Rows of list and id: the lists of retained values in which similar documents must meet.
 
-    Sketches of similar documents differ in fewer than UNSHARED values. So they share
-    one of the UNSHARED rarest values of either, and lists of the others, which hold
+    A sketch has few values that a similar document's lacks. So two sketches share one of
+    the rarest values of either, one more than these, and lists of the others, which hold
     passages and phrases that many documents have, are not needed.
     """
     values = classes.select("id", F.explode("sketch").alias("value"))
     counts = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     shared = values.join(counts, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("shared"))
     single = "(size(sketch) - size(shared))"
-    needed = f"least({UNSHARED}, CAST(ceil(0.2 * n_shingles) AS INT) + 4) - {single}"
+    unshared = f"CAST(floor(n_shingles * {100 - percent} / {percent}) AS INT)"
+    needed = f"least({SKETCH - least_shared(percent)}, {unshared}) + 1 - {single}"
     rare = classes.join(shared, "id").withColumn("needed", F.expr(needed)).where("needed > 0")
     return rare.select("id", F.explode(F.slice("shared", F.lit(1), F.col("needed"))).alias("one")).selectExpr("one.value AS list", "id")
 
@@ -123,14 +137,32 @@ def shared_values(sets: list[np.ndarray]) -> np.ndarray:
     return shared + shared.T
 
 
-def _joined(similar: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect whatever the matrix connects, one for each member but the first of a group."""
+def union_shares(sketch: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """For each other sketch: the part of the union's smallest values that both documents have."""
+    sizes = np.array([len(x) for x in others])
+    none = np.iinfo(np.uint64).max
+    held = np.full((len(others), SKETCH), none, np.uint64)
+    held[np.arange(SKETCH) < sizes[:, None]] = np.concatenate(others)
+    both = np.sort(np.hstack([held, np.broadcast_to(sketch, (len(others), len(sketch)))]), axis=1)
+    again = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] != none)
+    place = np.arange(1, both.shape[1]) - np.cumsum(again, axis=1)  # among the union's values, from 0
+    union = np.minimum(SKETCH, sizes + len(sketch) - again.sum(axis=1))
+    return (again & (place < SKETCH)).sum(axis=1) / union
+
+
+def _joined(similar: np.ndarray, confirm: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect whatever the matrix connects, one for each member but the first of a group.
+
+    confirm takes a member and those that may be similar to it, and returns those that are.
+    """
     left, links = np.ones(len(similar), bool), []
     for root in range(len(similar)):
         queue = [root] if left[root] else []
         left[root] = False
         while queue:
-            found = np.flatnonzero(similar[queue.pop()] & left)
+            member = queue.pop()
+            found = np.flatnonzero(similar[member] & left)
+            found = confirm(member, found) if len(found) else found
             left[found] = False
             links += [(root, x) for x in found.tolist()]
             queue += found.tolist()
@@ -139,8 +171,7 @@ def _joined(similar: np.ndarray) -> list[tuple[int, int]]:
 
 def _link_units(rows: DataFrame, percent: int, sketched: bool) -> DataFrame:
     """Links a and b that join all similar members of each unit; rows have bucket, unit, id and values."""
-    share = percent / 100
-    least = share - 4 * (share * (1 - share) / SKETCH) ** 0.5
+    least = least_shared(percent) / SKETCH
 
     def run(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by([("unit", "ascending"), ("id", "ascending")])
@@ -152,10 +183,15 @@ def _link_units(rows: DataFrame, percent: int, sketched: bool) -> DataFrame:
             if b - a > 1:
                 shared, size = shared_values(sets[a:b]), np.array([len(x) for x in sets[a:b]])
                 if sketched:
+                    # A union's smallest values hold no more shared ones than both sketches do.
                     similar = shared >= least * np.maximum(size[:, None], size)
                 else:
                     similar = 100 * shared.astype(np.int64) >= percent * (size[:, None] + size - shared.astype(np.int64))
-                for x, y in _joined(similar):
+
+                def confirm(member: int, found: np.ndarray) -> np.ndarray:
+                    return found[union_shares(sets[a + member], [sets[a + x] for x in found]) >= least] if sketched else found
+
+                for x, y in _joined(similar, confirm):
                     one.append(ids[a + x])
                     two.append(ids[a + y])
         return pa.table({"a": pa.array(one, pa.int64()), "b": pa.array(two, pa.int64())})
@@ -195,7 +231,7 @@ def near_duplicates(
             F.min("doc_id").cast("long").alias("id"), F.first("sketch").alias("sketch"), F.first("packed").alias("packed")
         )
     )
-    units = _split_lists(checkpointed(_inverted_lists(classes)))
+    units = _split_lists(checkpointed(_inverted_lists(classes, percent)))
     rows = units.join(classes.select("id", "packed"), "id").withColumnRenamed("packed", "values")
     # Links between sketches only gather documents that may be similar; full sets decide.
     likely = connected(_link_units(rows, percent, sketched=True))

@@ -23,7 +23,6 @@ from orderlake.llm.words import map_slices, slices
 THRESHOLD = 0.5
 END = "$"  # closes a term that is a whole word; a stem goes on with any letters
 SHORTEST_STEM, LONGEST_STEM = 4, 8
-MAX_TERMS = 400
 LEAST_EVIDENCE = 12.0
 FUZZY_LETTERS = 5
 NEAR_WORDS = 10
@@ -53,7 +52,7 @@ def _characters(texts: pa.Array) -> np.ndarray:
 
 
 def _stems(word: str) -> list[str]:
-    """The word as a term, and every stem it may go back to."""
+    """The word as a term, and every stem it may go back to; a short word has none."""
     return [f"{word}{END}", *(word[:size] for size in range(SHORTEST_STEM, min(len(word), LONGEST_STEM + 1)))]
 
 
@@ -71,9 +70,9 @@ def _terms(texts: list[str], labels: np.ndarray) -> list[str]:
     around: dict[str, set[int]] = {}
     for text in (texts[i] for i in np.flatnonzero(labels == 1)):
         words = _words(text)
-        in_texts.update({stem for word in set(words) if len(word) >= SHORTEST_STEM for stem in _stems(word)})
+        in_texts.update({stem for word in set(words) if word for stem in _stems(word)})
         for before, word, after in zip(words, words[1:], words[2:]):
-            if len(word) >= SHORTEST_STEM:
+            if word:
                 around.setdefault(word, set()).add(hash((before, after)))
     contexts: dict[str, set[int]] = {}
     for word, found in around.items():
@@ -82,13 +81,13 @@ def _terms(texts: list[str], labels: np.ndarray) -> list[str]:
                 contexts.setdefault(stem, set()).update(found)
     toxic = {stem: min(in_texts[stem], len(found)) for stem, found in contexts.items()}
     del in_texts, around, contexts
-    starts = {stem[:SHORTEST_STEM] for stem in toxic}
+    starts = {stem.rstrip(END)[:SHORTEST_STEM] for stem in toxic}
     clean_words = Counter(
         word for i in np.flatnonzero(labels == 0) for word in set(_words(texts[i])) if word[:SHORTEST_STEM] in starts
     )
     clean: Counter[str] = Counter()
     for word, count in clean_words.items():
-        for stem in _stems(word) if len(word) >= SHORTEST_STEM else ():
+        for stem in _stems(word) if word else ():
             if stem in toxic:
                 clean[stem] += count
     share = max(labels.mean(), 1e-9) if len(labels) else 1.0
@@ -102,14 +101,15 @@ def _terms(texts: list[str], labels: np.ndarray) -> list[str]:
 
     found = {stem: evidence(count, clean[stem]) for stem, count in toxic.items() if count > 2}
     found = {stem: value for stem, value in found.items() if value >= LEAST_EVIDENCE}
-    kept: list[str] = []
+    kept: dict[str, None] = {}
+    longer: set[str] = set()  # whatever a kept term starts with
     # Of a term and its stems the one with the most evidence stays, the longer at a tie.
     for stem in sorted(found, key=lambda x: (-found[x], -len(x), x)):
-        if not any(stem.startswith(x) or x.startswith(stem) for x in kept):
-            kept.append(stem)
-            if len(kept) == MAX_TERMS:
-                break
-    return kept
+        starts_with = {stem[:size] for size in range(1, len(stem) + 1)}
+        if stem not in longer and starts_with.isdisjoint(kept):
+            kept[stem] = None
+            longer |= starts_with
+    return list(kept)
 
 
 def compile_terms(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -239,6 +239,30 @@ def test_misspelled_terms_are_found():
     assert text.tolist() == [0, 1, 2] and factor[2] < factor[0]
 
 
+def test_union_shares_match_whole_sets():
+    pick, size = np.random.default_rng(1), near_dedup.SKETCH
+    sets = [np.unique(pick.integers(0, 90, n).astype(np.uint64)) for n in (1, 5, 20, 60, 200, 200, 400)]
+    for one in sets:
+        expected = [np.isin(np.union1d(one, x)[:size], np.intersect1d(one, x)).mean() for x in sets]
+        assert np.allclose(near_dedup.union_shares(one[:size], [x[:size] for x in sets]), expected)
+
+
+def test_pairs_just_similar_enough_are_linked(spark):
+    """One text is the start of the other, with exactly 85 % of its shingles."""
+    long = [" ".join(f"{i}w{j}" for j in range(102)) for i in range(1500)]
+    short = [" ".join(x.split()[:87]) for x in long] + [" ".join(x.split()[:86]) for x in long[:20]]
+    rows = near_dedup.near_duplicates(_frame(spark, long + short), shingle_words=3, percent=85).collect()
+    group = {r.doc_id: r.component_id for r in rows}
+    assert all(group[1500 + i] == i for i in range(1500)) and all(group[3000 + i] in (i, 3000 + i) for i in range(20))
+
+
+def test_short_words_and_all_telling_words_become_terms():
+    words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnprstvz"] + [f"{a}{b}zzq{a}{b}" for a in "bcdfghklmnprstvw" for b in "abcdefghiklmnop"]
+    toxic = [f"{i} x{chr(97 + i)} {' '.join(words[j] + ' ' + chr(97 + i) for j in range(len(words)))}" for i in range(20)]
+    terms = toxicity._terms(toxic + ["a clean text"] * 60, np.array([1] * 20 + [0] * 60))
+    assert len(terms) > 400 and "bal$" in terms
+
+
 def test_toxic_texts_go_and_all_stay_without_labels(spark):
     # Texts and labels are made up for the test.
     clean = [f"a kind word number {i} for every reader" for i in range(60)]
