@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -62,7 +63,7 @@ def write_table(df: DataFrame, lake_dir: str, layer: str, table: str, mode: str
 
 def read_table(spark: SparkSession, lake_dir: str, layer: str, table: str,
                schema: T.StructType | None = None) -> DataFrame | None:
-    """Batch-read a lake table; None when it does not exist yet.
+    """Batch-read a lake table; None when it does not exist yet or has no files.
 
     Reading through Spark honours a streaming sink's commit log, so files of
     an unfinished micro-batch are never seen.
@@ -71,6 +72,8 @@ def read_table(spark: SparkSession, lake_dir: str, layer: str, table: str,
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
