@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.storage import checkpointed
-from orderlake.llm.words import hash_spans, slices, text_bytes, windows
+from orderlake.llm.words import hash_spans, mix, slices, text_bytes, windows
 
 SHARDS = 8
 LONGEST = 4
@@ -57,6 +57,12 @@ class Tokens:
     code: np.ndarray  # a hash of the word and the text's language
 
 
+def _lang_codes(langs: pa.Array) -> np.ndarray:
+    """A hash of each language, other than that of a word spelt like it: "es" in "de" is not "de" in "es"."""
+    data, ends = text_bytes(langs)
+    return mix(~hash_spans(data, ends[:-1], ends[1:]))
+
+
 def _tokens(part: pa.RecordBatch) -> Tokens:
     data, offsets = text_bytes(part.column("text"))
     # A line feed behind each text parts it from the next.
@@ -69,9 +75,7 @@ def _tokens(part: pa.RecordBatch) -> Tokens:
     start, end = edges[::2], edges[1::2]
     text = np.searchsorted(offsets, start, "right") - 1
     piece = np.searchsorted(np.flatnonzero(_BREAK[data]), start)
-    langs, ends = text_bytes(part.column("lang"))
-    salt = hash_spans(langs, ends[:-1], ends[1:])
-    return Tokens(data, start, end, piece, text, hash_spans(data, start, end) ^ salt[text])
+    return Tokens(data, start, end, piece, text, hash_spans(data, start, end) ^ _lang_codes(part.column("lang"))[text])
 
 
 def _places(codes: np.ndarray, bits: int) -> np.ndarray:
@@ -207,8 +211,7 @@ def _exact_counts(documents: DataFrame, known: tuple[np.ndarray, np.ndarray]) ->
             begin = begin[kept][first]
             counts.add(codes, found, lambda new: text(begin[new], size))
         # All words of each language; their code is that of no word in it.
-        data, ends = text_bytes(langs)
-        codes, first, place = np.unique(hash_spans(data, ends[:-1], ends[1:]), return_index=True, return_inverse=True)
+        codes, first, place = np.unique(_lang_codes(langs), return_index=True, return_inverse=True)
         words = np.bincount(place, np.bincount(tokens.text, minlength=part.num_rows)).astype(np.int64)
         counts.add(codes, words, lambda new: pa.table(
             [langs.take(pa.array(first[new])), [""] * np.count_nonzero(new), np.zeros(np.count_nonzero(new), np.int32)], schema=schema))

@@ -53,5 +53,13 @@ def test_matches_plain_counting(spark, monkeypatch, parts, held):
     assert len(found) > 60
 
 
+def test_words_spelt_like_languages(spark):
+    pick = random.Random(3)
+    names = ["de", "es", "en", "und"]
+    rows = [(" ".join(pick.choices(names + ["a", "b"], [5, 3, 2, 1, 1, 1], k=40)), pick.choice([*names, "", None])) for _ in range(60)]
+    frame = spark.createDataFrame([(i, *x, "n", "p", 0.0) for i, x in enumerate(rows)], SCHEMA).coalesce(1)
+    assert sorted(tuple(x) for x in phrases.collocations(frame, least=5).collect()) == _expected(rows, 5, 2000, 80)
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
