@@ -18,6 +18,9 @@ def order_facts(orders: DataFrame, customers: DataFrame, items: DataFrame, payme
     """
     dated = with_order_durations(parse_order_dates(orders))
     delivered = (F.col("order_status") == "delivered") & F.col("order_purchase_timestamp").isNotNull() & F.col("order_delivered_customer_date").isNotNull()
+    # Only these columns take part in the joins.
+    dated = dated.select("order_id", "customer_id", "order_status", F.col("order_purchase_timestamp").alias("purchased_at"),
+                         F.when(delivered, F.col("is_late")).alias("is_late"))
     bought = items.groupBy("order_id").agg(
         F.count("*").alias("lines"), F.count_distinct("seller_id").alias("sellers"),
         money_sum(F.col("price")).alias("items_value"), money_sum(F.col("freight_value")).alias("freight_value"))
@@ -31,6 +34,5 @@ def order_facts(orders: DataFrame, customers: DataFrame, items: DataFrame, payme
     count = lambda x: F.coalesce(x, F.lit(0)).cast("long").alias(x)
     money = lambda x: F.coalesce(money_value(F.col(x), 2), F.lit(0.0)).alias(x)
     return joined.select(
-        "order_id", "customer_unique_id", "customer_state", "order_status", F.col("order_purchase_timestamp").alias("purchased_at"),
-        F.when(delivered, F.col("is_late")).alias("is_late"), count("lines"), count("sellers"),
+        "order_id", "customer_unique_id", "customer_state", "order_status", "purchased_at", "is_late", count("lines"), count("sellers"),
         money("items_value"), money("freight_value"), money("paid"), count("reviews"), "avg_score")
