@@ -29,5 +29,23 @@ def without_persons(tables: dict[str, DataFrame], requests: DataFrame) -> dict[s
     persons = requests.select(PERSON).where(F.col(PERSON).isNotNull()).distinct().checkpoint()
     customers = _values(tables, CUSTOMER, persons)
     gone = (persons, customers, _values(tables, ORDER, customers))
-    return {name: reduce(lambda rows, ids: rows.join(ids, ids.columns, "left_anti").select(rows.columns)
-                         if ids.columns[0] in rows.columns else rows, gone, table) for name, table in tables.items()}
+    return {name: _without(table, gone) for name, table in tables.items()}
+
+
+def _without(rows: DataFrame, gone: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """Rows that name none of the persons, customer_ids and orders that go.
+
+    An order goes with each of its customer_ids, and a customer_id with each of its
+    persons. So a row that names both needs only the later one looked up.
+    """
+    persons, customers, orders = (ids if ids.columns[0] in rows.columns else None for ids in gone)
+    there = lambda ids: F.col(ids.columns[0]).isNotNull() if ids else F.lit(False)
+    without = lambda part, ids: part.join(ids, ids.columns, "left_anti").select(rows.columns) if ids else part
+    if customers is None:
+        return without(without(rows, persons), orders)
+    named = rows.where(there(customers))
+    unnamed = without(without(rows.where(~there(customers)), persons), orders)
+    if orders is None:
+        return without(named, customers).unionByName(unnamed)
+    placed, unplaced = named.where(there(orders)), named.where(~there(orders))
+    return without(placed, orders).unionByName(without(unplaced, customers)).unionByName(unnamed)

@@ -36,6 +36,15 @@ def test_all_traces_of_a_person_go(spark):
     assert all(rows_of(again[x]) == rows_of(kept[x]) for x in kept)
 
 
+def test_an_order_with_all_ids_is_looked_up_once(spark):
+    shared_dir(spark)
+    orders = spark.range(3).selectExpr("concat('o', id) AS order_id", "concat('c', id) AS customer_id")
+    buyers = spark.range(3).selectExpr("concat('c', id) AS customer_id", "concat('p', id % 2) AS customer_unique_id")
+    kept = without_persons({"customers": buyers, "orders": orders}, buyers.where("customer_unique_id = 'p0'"))["orders"]
+    assert rows_of(kept) == [("o1", "c1")]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("LeftAnti") == 1
+
+
 def _tables(spark, **rows):
     """The seven tables with the given columns filled, and no rows where none are given."""
     out = {}
