@@ -50,10 +50,10 @@ class Forecast:
 def fit(deliveries: DataFrame) -> Forecast:
     """Learn from delivered orders (silver orders) whose lateness is known.
 
-    Without both late and punctual orders, every order gets the same chance.
+    Without both late and punctual orders, every order gets the same chance. Needs a checkpoint folder.
     """
     known = deliveries.where(F.col("is_late").isNotNull()).select(
-        "customer_state", "delivery_days", F.col("estimated_days").alias("promised_days"), F.col("is_late").cast("double").alias("label"))
+        "customer_state", "delivery_days", F.col("estimated_days").alias("promised_days"), F.col("is_late").cast("double").alias("label")).checkpoint()  # read several times, and dates are slow to parse
     n, late, mean = known.agg(F.count(F.lit(1)), F.sum("label"), F.avg("delivery_days")).first()
     overall = mean or 0.0
     per_state = known.where(F.col("customer_state").isNotNull()).groupBy(_state(F.col("customer_state")).alias("_state"))

@@ -6,11 +6,13 @@ import json
 
 from orderlake.operators import late_forecast
 from orderlake.operators.references import Reference, orphans, reference_counts
+from orderlake.sources.lake import shared_dir
 
 DELIVERED = "customer_state string, delivery_days double, estimated_days double, is_late boolean"
 
 
 def _forecast(spark, rows):
+    shared_dir(spark)
     return late_forecast.fit(spark.createDataFrame(rows, DELIVERED))
 
 
@@ -32,6 +34,20 @@ def test_without_both_outcomes_every_order_gets_one_chance(spark):
         assert [round(r.late_probability, 6) for r in found] == [chance, chance]
 
 
+def test_deliveries_are_worked_out_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    rows = [("SP", 5.0 + i % 9, 9.0, i % 9 > 4) for i in range(100)]
+    shared_dir(spark)
+    late_forecast.fit(spark.createDataFrame(rows, DELIVERED).mapInArrow(count, DELIVERED))
+    assert worked_out.value == 100
+
+
 def test_orphans_are_kept_with_the_reference_they_break(spark):
     child = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), (None, 3)], "seller_id string, n int")
     parent = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "seller_id string")
