@@ -66,6 +66,9 @@ def test_versions_and_history(spark, source, tmp_path):
     current, old, _ = state()
     assert current == {"a": ("shipped", "feed"), "b": ("invoiced", "feed")}
     assert old == [("a", "approved"), ("a", "canceled"), ("a", "delivered"), ("b", "created")]
+    # With few rows replaced, reading the current ones needs no shuffle.
+    plan = merge.merged(spark, lake, "orders")._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "hashpartitioning" not in plan
 
 
 def test_hourly_sales_in_any_order_of_arrival(spark, source, tmp_path):

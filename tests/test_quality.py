@@ -56,7 +56,7 @@ def test_high_null_threshold(spark):
 
 def test_primary_key_with_nulls(spark):
     df = spark.createDataFrame([("a",), ("a",), ("a",), (None,), (None,)], "k string")
-    contract = Table("t", ("k",), (Field("k"),))
+    contract = Table("t", ("k",), parse_schema("k string"))
     assert _checks(df, contract)["primary_key_uniqueness"][:2] == ("ERROR", 3)
 
 
