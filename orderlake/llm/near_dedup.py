@@ -26,6 +26,7 @@ SIMILARITY_PERCENT = 80
 SKETCH = 32
 MISSED = 5e-6  # the chance that sketches hide a pair whose similarity is just enough; it falls fast above that
 LIST_ROWS = 1500
+VALUES_AT_ONCE, ROWS_AT_ONCE = 1 << 19, 256  # bound what the comparison of a unit's members holds besides its result
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -111,6 +112,23 @@ def shared_values(sets: list[np.ndarray]) -> np.ndarray:
     if count == 2:
         shared[0, 1] = shared[1, 0] = len(np.intersect1d(*sets, assume_unique=True))
         return shared
+    # Hashes spread evenly, so equal ranges of them hold about as many values each.
+    ranges = -(-sum(map(len, sets)) // VALUES_AT_ONCE)
+    edges = np.array([2**64 * x // ranges for x in range(1, ranges)], np.uint64)
+    cuts = [[0, *np.searchsorted(x, edges).tolist(), len(x)] for x in sets]
+    for number in range(ranges):
+        _count_shared(shared, [x[cut[number] : cut[number + 1]] for x, cut in zip(sets, cuts)])
+    for a in range(0, count, ROWS_AT_ONCE):
+        b = a + ROWS_AT_ONCE
+        corner = np.triu(shared[a:b, a:b], 1)
+        shared[a:b, a:b] = corner + corner.T
+        shared[b:, a:b] = shared[a:b, b:].T
+    return shared
+
+
+def _count_shared(shared: np.ndarray, sets: list[np.ndarray]) -> None:
+    """Add the number of values that two sets share, right of the diagonal only."""
+    count = len(sets)
     owner = np.repeat(np.arange(count), [len(x) for x in sets])
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
@@ -132,9 +150,22 @@ def shared_values(sets: list[np.ndarray]) -> np.ndarray:
         at = np.repeat(begin[chosen] - np.cumsum(size[chosen]) + size[chosen], size[chosen]) + np.arange(size[chosen].sum())
         held = np.zeros((count, len(chosen)), np.float32)
         held[owner[at], np.repeat(np.arange(len(chosen)), size[chosen])] = 1
-        product = held @ held.T
-        shared += np.triu(product, 1)
-    return shared + shared.T
+        for a in range(0, count, ROWS_AT_ONCE):
+            shared[a : a + ROWS_AT_ONCE, a:] += held[a : a + ROWS_AT_ONCE] @ held[a:].T
+
+
+def similar_sets(sets: list[np.ndarray], percent: int, sketched: bool) -> np.ndarray:
+    """Whether each two of the sorted sets are similar; of sketches, whether their documents may be."""
+    shared, size = shared_values(sets), np.array([len(x) for x in sets])
+    similar = np.empty(shared.shape, bool)
+    for a in range(0, len(sets), ROWS_AT_ONCE):
+        both, own = shared[a : a + ROWS_AT_ONCE].astype(np.int64), size[a : a + ROWS_AT_ONCE, None]
+        if sketched:
+            # A union's smallest values hold no more shared ones than both sketches do.
+            similar[a : a + ROWS_AT_ONCE] = both >= least_shared(percent) / SKETCH * np.maximum(own, size)
+        else:
+            similar[a : a + ROWS_AT_ONCE] = 100 * both >= percent * (own + size - both)
+    return similar
 
 
 def union_shares(sketch: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
@@ -174,24 +205,20 @@ def _link_units(rows: DataFrame, percent: int, sketched: bool) -> DataFrame:
     least = least_shared(percent) / SKETCH
 
     def run(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by([("unit", "ascending"), ("id", "ascending")])
         units, ids = bucket.column("unit").to_numpy(), bucket.column("id").to_numpy()
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in bucket.column("values").combine_chunks()]
+        order = np.lexsort((ids, units))
+        units, ids = units[order], ids[order]
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in bucket.column("values")]
+        sets = [sets[x] for x in order.tolist()]
         begin = np.append(np.flatnonzero(np.append(True, units[1:] != units[:-1])), len(units))
         one, two = [], []
         for a, b in zip(begin.tolist(), begin[1:].tolist()):
             if b - a > 1:
-                shared, size = shared_values(sets[a:b]), np.array([len(x) for x in sets[a:b]])
-                if sketched:
-                    # A union's smallest values hold no more shared ones than both sketches do.
-                    similar = shared >= least * np.maximum(size[:, None], size)
-                else:
-                    similar = 100 * shared.astype(np.int64) >= percent * (size[:, None] + size - shared.astype(np.int64))
 
                 def confirm(member: int, found: np.ndarray) -> np.ndarray:
                     return found[union_shares(sets[a + member], [sets[a + x] for x in found]) >= least] if sketched else found
 
-                for x, y in _joined(similar, confirm):
+                for x, y in _joined(similar_sets(sets[a:b], percent, sketched), confirm):
                     one.append(ids[a + x])
                     two.append(ids[a + y])
         return pa.table({"a": pa.array(one, pa.int64()), "b": pa.array(two, pa.int64())})

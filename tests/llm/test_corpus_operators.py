@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -99,6 +100,20 @@ def test_shared_values_counts_common_and_rare_values():
     assert all(shared[i, j] == len(np.intersect1d(sets[i], sets[j])) for i in range(50) for j in range(50) if i != j)
 
 
+def test_comparing_a_large_group_of_near_copies_takes_little_memory():
+    pick, count = np.random.default_rng(1), 2 * near_dedup.LIST_ROWS
+    passage = pick.integers(0, 2**64, 200, np.uint64)
+    sets = [np.unique(np.append(passage[pick.random(200) < 0.93], pick.integers(0, 2**64, 5, np.uint64))) for _ in range(count)]
+    tracemalloc.start()
+    similar = near_dedup.similar_sets(sets, 85, sketched=False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    for i, j in pick.integers(0, count, (2000, 2)).tolist():
+        both = len(np.intersect1d(sets[i], sets[j]))
+        assert i == j or similar[i, j] == (100 * both >= 85 * (len(sets[i]) + len(sets[j]) - both))
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     assert {x.member: x.component for x in connected(links).collect()} == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
