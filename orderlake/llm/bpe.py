@@ -13,16 +13,21 @@ from __future__ import annotations
 import hashlib
 import json
 import unicodedata
+from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from orderlake.llm.words import map_slices
 
-# Words are remembered in two generations of so many characters; each word adds a fixed part for its entries.
-GENERATION_CHARS, ENTRY_CHARS = 10 << 20, 40
+# Words, and the pieces that the pattern cuts them into, are remembered in two generations of so many characters
+# each; an entry adds a fixed part. A piece takes longer to work out than a word whose pieces are known.
+WORD_CHARS, PIECE_CHARS, ENTRY_CHARS = 5 << 20, 8 << 20, 40
+MAX_ARCS = 1 << 19
 SLICE_BYTES = 1 << 20
 _START = -1
 
@@ -61,11 +66,9 @@ class MergeAutomaton:
         that it was copied from, up to the copy. An arc is missing if it was cut, or if
         the arc of its left part was cut before the merge could take it over.
         """
-        if state == _START:
-            return True
         known = self.arcs.get((state, token))
         if known is None:
-            known = self.arcs[state, token] = not self._is_cut(state, token)
+            known = self.arcs[state, token] = state == _START or not self._is_cut(state, token)
         return known
 
     def _is_cut(self, state: int, token: int) -> bool:
@@ -94,8 +97,10 @@ class MergeAutomaton:
         while begin < size:
             while stop > begin:
                 token = ids.get(word[begin:stop] if stop < size else word[begin:] + suffix)
-                if token is not None and (arcs.get((state, token)) or self.has_arc(state, token)):
-                    break
+                if token is not None:
+                    known = arcs.get((state, token))
+                    if known or known is None and self.has_arc(state, token):
+                        break
                 stop -= 1
             if stop > begin:
                 tokens.append(token)
@@ -127,77 +132,68 @@ class WordTokenizer:
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         merges = [tuple(x) if isinstance(x, list) else tuple(x.split(" ")) for x in model["merges"]]
         self.automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        self.labels = {number: label for label, number in [*model["vocab"].items(), *self.special.items()]}
+        labels = {number: label for label, number in [*model["vocab"].items(), *self.special.items()]}
+        self.labels = pa.array([labels.get(x) for x in range(max(labels) + 1)], pa.string())
         self.symbols = byte_symbols()
-        self.spelled = _Known(self)
-        self.pieces: dict[str, list[int]] = {}
-        self.older_pieces: dict[str, list[int]] = {}
-        self.vanishing = False
+        self.words = _Recent(self._encode_word)
+        self.pieces = _Recent(self._encode_piece)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        plain = piece.isascii() and piece.isprintable()
+        return _packed(self.automaton.path(piece if plain else "".join(self.symbols[x] for x in piece.encode())))
 
-    def encode_word(self, word: str) -> list[int]:
+    def _encode_word(self, word: str) -> bytes:
         """Token ids of a run of characters without white space."""
-        if self.special_pattern and (parts := self.special_pattern.split(word))[1:]:
-            return [y for x in parts for y in ([self.special[x]] if x in self.special else self.encode_word(x))]
+        if any(x in word for x in self.special):
+            parts = self.special_pattern.split(word)
+            return b"".join(_packed([self.special[x]]) if x in self.special else self._encode_word(x) for x in parts)
         # Each letter is lowered alone, so a sigma that ends a word stays an ordinary one.
         lowered = (word if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ")).lower()
-        found = []
-        for piece in self.pattern.findall(lowered):
-            if (ids := self.pieces.get(piece)) is None:
-                if (ids := self.older_pieces.get(piece)) is None:
-                    plain = piece.isascii() and piece.isprintable()
-                    ids = self.automaton.path(piece if plain else "".join(self.symbols[x] for x in piece.encode()))
-                self.pieces[piece] = ids
-            found += ids
-        return found
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(lowered)))
+
+    def encode_packed(self, text: str) -> bytes:
+        """The ids of a text's tokens, four bytes each."""
+        return b"".join(map(self.words.__getitem__, split_space(text)))
 
     def encode(self, text: str) -> list[int]:
-        return [token for word in split_space(text) for token in self.encode_word(word)]
+        return np.frombuffer(self.encode_packed(text), np.int32).tolist()
 
     def forget(self) -> None:
-        """Drop the words not seen for a while when they take much room, so a worker's memory stays bounded."""
-        if self.spelled.size > GENERATION_CHARS:
-            self.spelled = _Known(self, self.spelled)
-            self.pieces, self.older_pieces = {}, self.pieces
+        """Drop what was not seen for a while when it takes much room, so a worker's memory stays bounded."""
+        if self.words.size > WORD_CHARS:
+            self.words = _Recent(self._encode_word, self.words)
+        if self.pieces.size > PIECE_CHARS:
+            self.pieces = _Recent(self._encode_piece, self.pieces)
+        if len(self.automaton.arcs) > MAX_ARCS:
+            self.automaton.arcs = {}
 
     def decode(self, ids: list[int]) -> str:
         """The arc labels on the path, joined by spaces as this tokenizer's decoder does."""
-        return " ".join(self.labels[x] for x in ids)
+        return " ".join(self.labels.take(pa.array(ids, pa.int32())).to_pylist())
 
-    def encode_joined(self, text: str) -> tuple[str, str]:
-        """The text's ids, and what they decode to, each joined by spaces."""
-        words = split_space(text)
-        ids = [*map(self.spelled.__getitem__, words)]
-        labels = [*map(self.spelled.labels.__getitem__, ids)]
-        if self.vanishing:
-            ids, labels = [x for x in ids if x], [x for x in labels if x]
-        return " ".join(ids), " ".join(labels)
 
+class _Recent(dict):
+    """The token ids of each string seen lately, worked out when it is first asked for."""
 
-class _Known(dict):
-    """The ids of each word seen, joined by spaces, and in labels what such a string decodes to."""
-
-    def __init__(self, tokenizer: WordTokenizer, older: _Known | None = None) -> None:
+    def __init__(self, encode: Callable[[str], bytes], older: _Recent | None = None) -> None:
         super().__init__()
-        self.tokenizer, self.older = tokenizer, older
-        self.labels: dict[str, str] = {}
-        self.size = 0
+        self.encode, self.older, self.size = encode, older, 0
         if older is not None:
             older.older = None
 
-    def __missing__(self, word: str) -> str:
-        self.size += len(word) + ENTRY_CHARS
-        if self.older is not None and (found := self.older.get(word)) is not None:
-            self[word] = found
-            self.labels[found] = self.older.labels[found]
-            return found
-        ids = self.tokenizer.encode_word(word)
-        # Some characters are dropped, and with them a word of nothing else.
-        self.tokenizer.vanishing |= not ids
-        found = self[word] = " ".join(map(str, ids))
-        self.labels[found] = self.tokenizer.decode(ids)
+    def __missing__(self, text: str) -> bytes:
+        self.size += len(text) + ENTRY_CHARS
+        found = self.older.get(text) if self.older is not None else None
+        if found is None:
+            found = self.encode(text)
+        self[text] = found
         return found
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 _CONTROLS = regex.compile("[\x1c-\x1f]")
 
 
@@ -218,16 +214,17 @@ def encode_documents(documents: DataFrame, definition: str, digest: bool = False
 
     def transform(part: pa.RecordBatch) -> dict[str, object]:
         tokenizer = _tokenizer(shared.value)
-        ids, decoded = [], []
-        for text in part.column("text").to_pylist():
-            one, two = tokenizer.encode_joined(text or "")
-            ids.append(one)
-            decoded.append(two)
+        packed = [tokenizer.encode_packed(text or "") for text in part.column("text").to_pylist()]
         tokenizer.forget()
-        out = {"n_tokens": [x.count(" ") + 1 if x else 0 for x in ids]}
+        ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
+        ends = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype=np.int32)
+        by_text = lambda tokens: pa.ListArray.from_arrays(ends, tokens)
+        decoded = pc.binary_join(by_text(tokenizer.labels.take(ids)), " ")
+        out = {"n_tokens": np.diff(ends)}
         if digest:
-            return out | {"ids": [*map(_sha256, ids)], "decoded": [*map(_sha256, decoded)]}
-        return out | {"ids": [np.array(x.split(), np.int32) for x in ids], "decoded": decoded}
+            joined = pc.binary_join(by_text(ids.cast(pa.string())), " ")
+            return out | {"ids": [*map(_sha256, joined.to_pylist())], "decoded": [*map(_sha256, decoded.to_pylist())]}
+        return out | {"ids": by_text(ids), "decoded": decoded}
 
     columns = "ids_sha256 string, decoded_sha256 string" if digest else "token_ids array<int>, decoded string"
     return map_slices(documents.select("doc_id", "text"), transform, f"n_tokens long, {columns}", max_bytes=SLICE_BYTES)

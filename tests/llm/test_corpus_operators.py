@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import tracemalloc
@@ -233,6 +234,35 @@ def test_tokens_equal_the_tokenizers_library():
         assert ours.encode(text) == ids and ours.decode(ids) == theirs.decode(ids, skip_special_tokens=False)
 
 
+def test_remembered_words_take_little_memory():
+    tokenizer = bpe.WordTokenizer(open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read())
+    tracemalloc.start()
+    for i in range(1_000_000, 1_250_000, 1000):
+        tokenizer.encode_packed(" ".join(map(str, range(i, i + 1000))))
+        tokenizer.forget()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+
+
+def test_tokens_of_a_table(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    theirs, definition = Tokenizer.from_file(path), open(path, encoding="utf-8").read()
+    texts = ["Two words, 12", None, "", " \n", "É <|endoftext|>x", "\x1c"]
+    rows = _frame(spark, texts)
+    digests = {x.doc_id: x for x in bpe.encode_documents(rows, definition, digest=True).collect()}
+    found = bpe.encode_documents(rows.unionByName(rows), definition).collect()
+    assert len(found) == 2 * len(texts)
+    for row in found:
+        ids = theirs.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        decoded = theirs.decode(ids, skip_special_tokens=False)
+        assert (row.n_tokens, row.token_ids, row.decoded) == (len(ids), ids, decoded)
+        expected = [hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), decoded)]
+        assert [digests[row.doc_id].ids_sha256, digests[row.doc_id].decoded_sha256] == expected
+
+
 def test_language_model_counts_and_sums(spark, texts):
     rows = {x.doc_id: x for x in language_model.score_texts(_frame(spark, texts), held_out=-1).collect()}
     found = [[*(x or "").encode().lower().split(), None] for x in texts]
